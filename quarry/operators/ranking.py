@@ -59,3 +59,31 @@ def head_tail(df: DataFrame, key: str, n: int, end_col: str = "end") -> DataFram
     head = df.orderBy(F.col(key).asc()).limit(n).withColumn(end_col, F.lit("head"))
     tail = df.orderBy(F.col(key).desc()).limit(n).withColumn(end_col, F.lit("tail"))
     return head.unionByName(tail)
+
+
+def top_k_distinct(df: DataFrame, k: int, desc: str, key: str) -> DataFrame:
+    """The k distinct rows with the largest ``desc``, ties by ``key``.
+
+    Exact repeats are dropped only among the best rows: the candidates are
+    the top rows by a limit that grows until it holds k distinct rows, so the
+    table itself is never de-duplicated in full.
+    """
+    order = [F.col(desc).desc_nulls_last(), F.col(key).asc_nulls_last(), *[F.col(c) for c in df.columns]]
+    return _first_distinct(df, order, k)
+
+
+def head_distinct(df: DataFrame, key: str, n: int, descending: bool = False) -> DataFrame:
+    """The n distinct rows with the smallest (or largest) ``key``."""
+    first = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
+    order = [first, *[F.col(c) for c in df.columns if c != key]]
+    return _first_distinct(df, order, n)
+
+
+def _first_distinct(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    limit = n
+    while True:
+        top = df.orderBy(*order).limit(limit)
+        got = top.distinct().count()
+        if got >= n or top.count() < limit:
+            return top.distinct().orderBy(*order).limit(n)
+        limit *= 4
