@@ -10,6 +10,8 @@ plain SQL for DuckDB.
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +22,12 @@ from quarry.operators import encoding, logistic, profile, splits
 from quarry.operators.logistic import LogisticModel, ModelSpec
 from quarry.operators.moments import moment_columns
 from quarry.operators.scaling import fit_array_scaler
+from quarry.session import fresh_output_dir, materialize
+from quarry.sources.files import write_predictions
 from quarry.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 STATS = ["total", "hp", "attack", "defense", "sp_atk", "sp_def", "speed", "generation"]
 BATTLE_STATS = ["hp", "attack", "defense", "sp_atk", "sp_def", "speed"]
 DESCRIBED = ["creature_id", *STATS]
@@ -439,13 +445,74 @@ def legendary_cv_f1(spark: SparkSession, data_dir: str, seed: int = SEED, c: flo
         folded.unpersist()
 
 
+def legendary_holdout_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = SEED
+) -> DataFrame:
+    """End-to-end classifier job; returns (creature_id, label, prediction) of the test rows.
+
+    Features and label, a seeded exact 75/25 split, 5-fold cross-validated
+    accuracy on the train part (scaler refitted per fold), scaler and
+    unpenalised model fitted on train, train and test accuracy. Writes the
+    test predictions with their key (``predictions``, CSV) and the metrics
+    (``metrics``, JSON) below ``output_dir`` (a fresh folder when not given).
+    """
+    out = output_dir or fresh_output_dir(spark, "legendary-holdout")
+    d = len(STATS) + len(type_list(spark, data_dir))
+    split = materialize(splits.train_test_split(feature_rows(spark, data_dir), "creature_id", seed, 0.75))
+    train = split.where(F.col("split") == "train")
+    folded = splits.kfold_assign(train, "creature_id", FOLDS, seed).persist()
+    try:
+        cv_models = cross_validated_models(folded, d, "fold", FOLDS)
+        hits = (F.col("prediction") == F.col("label")).cast("double")
+        cv = (
+            _per_fold_predictions(folded, cv_models, "fold")
+            .where(F.col("fold").isNotNull())
+            .groupBy("fold")
+            .agg(F.avg(hits).alias("accuracy"))
+            .orderBy("fold")
+            .collect()
+        )
+    finally:
+        folded.unpersist()
+    model = _fit_standardized(train, d)
+    scored = split.withColumn("prediction", model.predict("features"))
+    by_split = {r["split"]: r["accuracy"] for r in scored.groupBy("split").agg(F.avg(hits).alias("accuracy")).collect()}
+    test = scored.where(F.col("split") == "test").select("creature_id", "label", "prediction")
+    write_predictions(test, f"{out}/predictions", key="creature_id")
+    fold_scores = [r["accuracy"] for r in cv]
+    metrics = spark.createDataFrame(
+        [(fold_scores, float(np.mean(fold_scores)), by_split.get("train"), by_split.get("test"))],
+        "cv_fold_accuracy array<double>, cv_accuracy double, train_accuracy double, test_accuracy double",
+    )
+    metrics.coalesce(1).write.mode("errorifexists").json(f"{out}/metrics")
+    log.info("cross-validated accuracy %s, train %s, test %s", np.mean(fold_scores), by_split.get("train"), by_split.get("test"))
+    return spark.read.schema("creature_id bigint, prediction double").csv(f"{out}/predictions").join(
+        test.drop("prediction"), "creature_id"
+    ).select("creature_id", "label", "prediction")
+
+
 NOTEBOOK_STEPS = 1200
 NOTEBOOK_LEARNING_RATE = 1.2
 NOTEBOOK_PENALTY = 0.5
 
 
+_DESCENT_RUNS: dict = {}
+
+
 def notebook_descent(spark: SparkSession, data_dir: str, steps: int = NOTEBOOK_STEPS):
-    """Run the penalised fixed-step descent; returns (theta, losses, n, scaled feature rows)."""
+    """Run the penalised fixed-step descent; returns (theta, losses, n, scaled feature rows).
+
+    The run is kept per session, table folder and step count, so the loss
+    history and the accuracy of the same descent share one run.
+    """
+    key = (spark.sparkContext.applicationId, data_dir, steps)
+    if key not in _DESCENT_RUNS:
+        _DESCENT_RUNS.clear()
+        _DESCENT_RUNS[key] = _run_notebook_descent(spark, data_dir, steps)
+    return _DESCENT_RUNS[key]
+
+
+def _run_notebook_descent(spark: SparkSession, data_dir: str, steps: int):
     raw = feature_rows(spark, data_dir, type_counts=True)
     d = len(STATS) + len(type_list(spark, data_dir))
     scaler = fit_array_scaler(raw, "features", d, ddof=0)

@@ -176,3 +176,16 @@ def approx_distinct_review_words(spark: SparkSession, data_dir: str) -> DataFram
     """HyperLogLog++ estimate of the number of distinct non-empty tokens."""
     words = _docs(spark, data_dir).select(F.explode("tokens").alias("word")).where(F.col("word") != "")
     return approx.distinct_estimate(words, "word")
+
+
+def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per review id, one zero-filled tfidf column per vocabulary word (prefixed ``w_``).
+
+    Rows sharing a review_id are copies and give one matrix row. The words
+    are known before the pivot, so no extra job discovers the columns.
+    """
+    docs = _docs(spark, data_dir)
+    vocab = tfidf.vocabulary_idf(docs, VOCABULARY_SIZE)
+    words = [r["word"] for r in vocab.orderBy(F.desc("df"), "word").collect()]
+    long = tfidf.tfidf_long(docs, "review_id", vocab).distinct()
+    return tfidf.tfidf_matrix(long, "review_id", words)
