@@ -49,7 +49,15 @@ def fit_scaler(df: DataFrame, cols: Sequence[str], ddof: int = 1) -> Scaler:
 
 
 def fit_array_scaler(df: DataFrame, features: str, width: int, ddof: int = 1) -> Scaler:
-    """Fit on the elements of an array<double> column (named f0, f1, ...)."""
-    names = [f"f{i}" for i in range(width)]
-    flat = df.select(*[F.col(features)[i].alias(n) for i, n in enumerate(names)])
-    return fit_scaler(flat, names, ddof)
+    """Fit on the elements of an array<double> column (named f0, f1, ...).
+
+    Elements are exploded with their position and aggregated per position,
+    so the plan has two aggregates whatever the width.
+    """
+    std = F.stddev_samp if ddof == 1 else F.stddev_pop
+    long = df.select(F.posexplode(features).alias("j", "v"))
+    stats = {r["j"]: r for r in long.groupBy("j").agg(F.avg("v").alias("m"), std("v").alias("s")).collect()}
+    names = tuple(f"f{i}" for i in range(width))
+    means = tuple(stats[i]["m"] if i in stats else None for i in range(width))
+    stds = tuple(stats[i]["s"] if i in stats else None for i in range(width))
+    return Scaler(names, means, stds)
