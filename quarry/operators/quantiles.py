@@ -29,12 +29,14 @@ def exact_quantiles(
     """One row per group that has values, with one column per named quantile.
 
     NULL and NaN values are skipped; groups without values give no row. Tied
-    values need no tie-break: whichever tied row takes a rank, its value is
-    the same.
+    values are spread over partitions by a row-id tie-break, so one value
+    held by a third of the rows does not land on one task; which tied row
+    takes which rank does not change the result.
     """
     v = F.col(value_col).cast("double")
     vals = df.select(*group_cols, v.alias("_v")).where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked, sizes = exact_rank_with_sizes(vals, ["_v"], group_cols, rank_col="_rank")
+    vals = vals.withColumn("_tb", F.monotonically_increasing_id())
+    ranked, sizes = exact_rank_with_sizes(vals, ["_v", "_tb"], group_cols, rank_col="_rank")
     names = list(probs)
     spots = F.array(
         *[
