@@ -83,51 +83,37 @@ def profile_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> DataFrame:
     """Per numeric column: count, mean, std (sample), min, q25, q50, q75, max.
 
-    Quartiles interpolate between order statistics at p * (count - 1); they
-    are exact unless ``approximate`` asks for ``percentile_approx`` instead.
-    Statistics are NULL for a column without values; std needs two values.
+    The columns are unpivoted into (column_name, value) rows once; moments
+    and extremes are one aggregate per column name, and quartiles
+    interpolate between order statistics at p * (count - 1), exactly unless
+    ``approximate`` asks for ``percentile_approx``. Statistics are NULL for
+    a column without values; std needs two values.
     """
     cols = list(cols)
-    vals = {c: present(df, c).cast("double") for c in cols}
-    stats = df.agg(
-        *[
-            e.alias(f"{k}{i}")
-            for i, c in enumerate(cols)
-            for k, e in (
-                ("n", F.count(vals[c])),
-                ("a", F.avg(vals[c])),
-                ("s", F.stddev_samp(vals[c])),
-                ("lo", F.min(vals[c])),
-                ("hi", F.max(vals[c])),
-            )
-        ]
-    )
-    base = stats.select(
-        _per_column(
-            [
-                (c, [F.col(f"n{i}"), F.col(f"a{i}"), F.col(f"s{i}"), F.col(f"lo{i}"), F.col(f"hi{i}")])
-                for i, c in enumerate(cols)
-            ],
-            ["count", "mean", "std", "min", "max"],
-        )
-    )
     long = df.select(
         F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), vals[c].alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), present(df, c).cast("double").alias("value")) for c in cols])
         )
     )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    v = F.col("value")
+    base = long.groupBy("column_name").agg(
+        F.count(v).alias("count"),
+        F.avg(v).alias("mean"),
+        F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+    )
     if approximate:
         ps = list(QUARTILES.values())
         quart = long.groupBy("column_name").agg(F.percentile_approx("value", ps, 10000).alias("_q"))
-        quart = quart.select(
-            "column_name", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)]
-        )
+        quart = quart.select("column_name", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)])
     else:
         quart = exact_quantiles(long, "value", QUARTILES, ["column_name"])
-    out = base.join(quart, "column_name", "left")
+    out = names.join(base, "column_name", "left").join(quart, "column_name", "left")
     return out.select(
         "column_name",
-        F.col("count").cast("long"),
+        F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),
         "mean",
         "std",
         "min",

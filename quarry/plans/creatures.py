@@ -336,32 +336,25 @@ FROM creatures
 def fold_scalers(feats: DataFrame, d: int, fold: str, k: int, ddof: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per held-out fold, mean and std of each feature over all other rows.
 
-    One aggregate gives (n, mean, population variance) per fold and feature;
-    the k training-set statistics are merged from those small summaries.
+    One aggregate gives (n, mean, population variance) per fold and feature
+    position; the k training-set statistics are merged from those small
+    summaries (count, mean and spread combine exactly).
     """
-    aggs = []
-    for j in range(d):
-        n_, m_, v_ = moment_columns(F.col("features")[j], f"n{j}", f"m{j}", f"v{j}")
-        aggs += [n_, m_, v_]
-    rows = feats.groupBy(F.col(fold).alias("_fold")).agg(*aggs).collect()
+    long = feats.select(F.col(fold).alias("_fold"), F.posexplode("features").alias("j", "v"))
+    rows = long.groupBy("_fold", "j").agg(*moment_columns("v")).collect()
     out = []
     for held in range(k):
         mean = np.zeros(d)
         std = np.zeros(d)
         for j in range(d):
-            parts = [
-                (r[f"n{j}"], r[f"m{j}"], r[f"v{j}"])
-                for r in rows
-                if r["_fold"] != held and r[f"n{j}"]
-            ]
+            parts = [(r["n"], r["mean"], r["variance"]) for r in rows if r["j"] == j and r["_fold"] != held and r["n"]]
             n = sum(p[0] for p in parts)
             if n == 0:
                 continue
             mu = sum(p[0] * p[1] for p in parts) / n
             m2 = sum(p[0] * (p[2] + (p[1] - mu) ** 2) for p in parts)
             mean[j] = mu
-            denom = n - ddof
-            std[j] = np.sqrt(m2 / denom) if denom > 0 else 0.0
+            std[j] = np.sqrt(m2 / (n - ddof)) if n - ddof > 0 else 0.0
         out.append((mean, std))
     return out
 
