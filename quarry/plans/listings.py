@@ -257,3 +257,21 @@ FROM listings GROUP BY room_type
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price quartiles; each is an input price within 1/10000 of n in rank."""
     return approx.quantiles_estimate(_listings(spark, data_dir), "price", {"q25": 0.25, "q50": 0.5, "q75": 0.75})
+
+
+def listings_csv_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Export listings as RFC 4180 CSV with a header and read them back with the fixed schema.
+
+    Names with commas, quotes, Cyrillic or edge blanks come back unchanged;
+    the export goes to a fresh folder unless one is given.
+    """
+    from quarry.session import fresh_output_dir
+    from quarry.sources.files import read_csv, write_csv
+
+    df = _listings(spark, data_dir)
+    target = folder or fresh_output_dir(spark, "listings-csv")
+    write_csv(df, target)
+    return read_csv(spark, target, df.schema, multi_line=True)
+
+
+LISTINGS_CSV_ROUND_TRIP_SQL = "SELECT * FROM listings"

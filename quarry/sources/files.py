@@ -24,7 +24,13 @@ def read_csv(
     mode: str = "FAILFAST",
 ) -> DataFrame:
     """Read CSV files with a header; infer types only when no schema is given."""
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", mode)
+    reader = (
+        spark.read.option("header", True)
+        .option("escape", '"')
+        .option("mode", mode)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     reader = reader.option("multiLine", multi_line)
     if schema is None:
         reader = reader.option("inferSchema", True)
@@ -52,8 +58,18 @@ def write_tsv(df: DataFrame, path: str, overwrite: bool = False, single_file: bo
 
 
 def write_csv(df: DataFrame, path: str, overwrite: bool = False, header: bool = True) -> None:
-    """CSV with RFC 4180 quoting, so commas, quotes and line breaks round-trip."""
-    df.write.mode(_mode(overwrite)).option("header", header).option("escape", '"').csv(path)
+    """CSV with RFC 4180 quoting, so commas, quotes, line breaks and edge blanks round-trip.
+
+    NULL is written as an empty field and the empty string as ``""``.
+    """
+    (
+        df.write.mode(_mode(overwrite))
+        .option("header", header)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_predictions(df: DataFrame, path: str, key: str | None, prediction: str = "prediction", overwrite: bool = False) -> None:

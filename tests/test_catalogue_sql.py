@@ -1,0 +1,15 @@
+"""The SQL-text versions of the artist queries equal the DataFrame jobs."""
+
+from __future__ import annotations
+
+import pytest
+
+from helpers import assert_same_rows
+from quarry.plans import artists, catalogue_sql
+
+
+@pytest.mark.parametrize("name", sorted(catalogue_sql.STATEMENTS))
+def test_sql_text_equals_dataframe_job(spark, sf001, name):
+    got = catalogue_sql.run(spark, sf001, catalogue_sql.STATEMENTS[name]).collect()
+    want = getattr(artists, name)(spark, sf001).collect()
+    assert_same_rows(got, want, ordered=True)
