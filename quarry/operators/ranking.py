@@ -83,7 +83,7 @@ def _first_distinct(df: DataFrame, order: list[Column], n: int) -> DataFrame:
     limit = n
     while True:
         top = df.orderBy(*order).limit(limit)
-        got = top.distinct().count()
-        if got >= n or top.count() < limit:
+        stats = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("distinct")).first()
+        if stats["distinct"] >= n or stats["rows"] < limit:
             return top.distinct().orderBy(*order).limit(n)
         limit *= 4

@@ -11,9 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import approx, moments, profile, ranking
+from quarry.operators import approx, moments, profile, ranking, rowids
 from quarry.operators.quantiles import exact_quantiles
-from quarry.session import materialize
 from quarry.sources.tables import read_table
 
 NUMERIC_COLUMNS = [
@@ -202,14 +201,10 @@ LISTINGS_SORTED_BY_ID_SQL = "SELECT id, host_id, price FROM listings ORDER BY id
 def listing_row_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unique 64-bit row id for every row, repeats included.
 
-    The ids come from ``monotonically_increasing_id``, which depends on the
-    partitioning, so the result is checkpointed: reading it again returns
-    the same ids even after an executor is lost.
+    The id encodes the row's file and its index in that file, so every read
+    of the table gives the same ids without materialising anything.
     """
-    rows = _listings(spark, data_dir).select(
-        F.monotonically_increasing_id().alias("row_id"), "id"
-    )
-    return materialize(rows)
+    return rowids.file_row_ids(_listings(spark, data_dir)).select("row_id", "id")
 
 
 def price_pivot_district_room(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,3 +130,16 @@ def test_percentile_estimate_rank_bound(spark):
         assert row[name] in set(vals)
         assert abs(idx - p * len(vals)) <= 0.01 * len(vals)
     assert not math.isnan(row["q50"])
+
+
+def test_file_row_ids_unique_and_stable(spark, sf001):
+    import os
+
+    from quarry.operators.rowids import file_row_ids
+
+    path = os.path.join(sf001, "listings.parquet")
+    a = file_row_ids(spark.read.parquet(path)).select("row_id", "id")
+    b = file_row_ids(spark.read.parquet(path).repartition(5)).select("row_id", "id")
+    ra, rb = sorted(map(tuple, a.collect())), sorted(map(tuple, b.collect()))
+    assert ra == rb
+    assert len({r for r, _ in ra}) == len(ra) == spark.read.parquet(path).count()
