@@ -84,13 +84,21 @@ def top_cooccurring_pairs(
     only the m most widespread items are paired. If the (m+1)-th item's row
     count is below the k-th best pair count, no pair left out can rank or tie,
     and the answer is exact; otherwise m grows fourfold. Only the m+1 item
-    counts and one number per round reach the driver.
+    counts and the k best pairs of each round reach the driver.
     """
     lists = df.select(F.array_distinct(F.filter(items_col, lambda x: x != "")).alias("_items"))
     lists = lists.persist()
     item_rows = lists.select(F.explode("_items").alias("_item"))
     item_df = item_rows.groupBy("_item").agg(F.count(F.lit(1)).alias("_n")).persist()
     a_name, b_name = f"{item_name}_a", f"{item_name}_b"
+    try:
+        return _widen_until_exact(lists, item_df, k, a_name, b_name, count_name, start)
+    finally:
+        lists.unpersist()
+        item_df.unpersist()
+
+
+def _widen_until_exact(lists, item_df, k, a_name, b_name, count_name, start) -> DataFrame:
     m = start
     while True:
         best = item_df.orderBy(F.desc("_n"), F.asc("_item")).limit(m + 1).collect()
@@ -116,9 +124,7 @@ def top_cooccurring_pairs(
             F.col("_pair.a").alias(a_name), F.col("_pair.b").alias(b_name)
         ).agg(F.count(F.lit(1)).alias(count_name))
         top = counts.orderBy(F.desc(count_name), F.asc(a_name), F.asc(b_name)).limit(k)
-        if complete:
-            return top
-        kth = top.agg(F.min(count_name), F.count(F.lit(1))).first()
-        if kth[1] == k and kth[0] is not None and kth[0] > bound:
-            return top
+        rows = top.collect()
+        if complete or (len(rows) == k and rows[-1][count_name] > bound):
+            return lists.sparkSession.createDataFrame(rows, top.schema)
         m *= 4

@@ -179,3 +179,25 @@ def test_model_save_load_round_trip(spark, scratch):
     single.write().save(f"{scratch}/single")
     loaded = GradientDescentRegressionModel.load(f"{scratch}/single")
     assert loaded.coefficients == single.coefficients and loaded.uid == single.uid
+
+
+def test_notebook_descent_matches_numpy(spark, sf0001):
+    from quarry.plans import creatures
+
+    theta, losses, n, _ = creatures.notebook_descent(spark, sf0001, steps=25)
+    raw = creatures.feature_rows(spark, sf0001, type_counts=True).toPandas()
+    X = np.vstack(raw["features"].to_numpy())
+    y = raw["label"].to_numpy()
+    sd = X.std(axis=0)
+    Z = np.where(sd > 0, (X - X.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)
+    Z = np.hstack([Z, np.ones((len(y), 1))])
+    th = np.zeros(Z.shape[1])
+    want = []
+    for _ in range(25):
+        p = 1 / (1 + np.exp(-Z @ th))
+        th = th - (1.2 / len(y)) * (Z.T @ (p - y) + 0.5 * th)
+        z = Z @ th
+        want.append(np.mean(np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - y * z))
+    assert n == len(y)
+    assert np.allclose(losses, want, rtol=1e-9)
+    assert np.allclose(theta, th, atol=1e-9)
