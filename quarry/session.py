@@ -34,10 +34,14 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint so later reads see the same rows.
+    """Cut lineage by writing the rows as a Parquet table under the checkpoint root.
 
-    Used where a DataFrame holds generated values (row ids, ranks) that must
-    not change if a lost executor forces a recomputation.
+    Used where a DataFrame holds generated values (ranks, split labels) that
+    must not change if a lost executor forces a recomputation. The rows are
+    computed once and written columnar; the returned DataFrame reads them
+    back, so every later use sees exactly the same rows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/quarry-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
