@@ -10,6 +10,7 @@ partial sums, never rows, reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -60,20 +61,42 @@ def to_blocks(
     fold: str | None = None,
     weight: str | None = None,
 ) -> DataFrame:
-    """Pack rows into cached matrix blocks; call ``release`` when done."""
+    """Pack rows into cached matrix blocks; call ``release`` when done.
+
+    The cached blocks are coalesced (without a shuffle) to about Spark's
+    advisory partition size, so a small feature table is not spread over
+    more tasks than its size warrants and a large one keeps many.
+    """
     rows = df.select(
         F.col(features).cast("array<double>").alias("features"),
         F.col(label).cast("double").alias("label"),
         (F.col(fold).cast("int") if fold else F.lit(None).cast("int")).alias("fold"),
         (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("weight"),
     )
-    blocks = rows.mapInPandas(_packer(None), BLOCK_SCHEMA)
-    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-    blocks.count()
-    blocks._quarry_partitions = blocks.rdd.getNumPartitions()
+    packed = rows.mapInPandas(_packer(None), BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
+    size = packed.agg(F.sum(F.length("x") + F.length("y") + F.length("fold") + F.length("w"))).first()[0] or 0
+    current = packed.rdd.getNumPartitions()
+    wanted = max(1, min(current, math.ceil(size / _partition_bytes(packed.sparkSession))))
+    if wanted < current:
+        blocks = packed.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.count()
+        packed.unpersist()
+    else:
+        blocks = packed
+    blocks._quarry_partitions = wanted
     return blocks
 
 
+def _partition_bytes(spark) -> int:
+    """Spark's advisory partition size, the same target AQE uses for shuffles."""
+    value = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = str(value).strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def release(blocks: DataFrame) -> None:
     blocks.unpersist()
 
