@@ -270,3 +270,24 @@ def listings_csv_round_trip(spark: SparkSession, data_dir: str, folder: str | No
 
 
 LISTINGS_CSV_ROUND_TRIP_SQL = "SELECT * FROM listings"
+
+
+def price_quartiles_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact price quartiles per district (interpolated at p * (n - 1)).
+
+    The largest district holds a large share of the rows; the ranks behind
+    the quartiles are range-partitioned on (district, price, row tie-break),
+    so it is spread over many tasks. Districts whose prices are all NULL get
+    NULL quartiles.
+    """
+    df = _listings(spark, data_dir)
+    districts = df.select("neighbourhood_group").distinct()
+    quart = exact_quantiles(df, "price", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, ["neighbourhood_group"])
+    return districts.join(quart, "neighbourhood_group", "left")
+
+
+PRICE_QUARTILES_BY_DISTRICT_SQL = """
+SELECT neighbourhood_group, quantile_cont(price, 0.25) AS q25, quantile_cont(price, 0.5) AS q50,
+       quantile_cont(price, 0.75) AS q75
+FROM listings GROUP BY neighbourhood_group
+"""
