@@ -201,3 +201,38 @@ def test_notebook_descent_matches_numpy(spark, sf0001):
     assert n == len(y)
     assert np.allclose(losses, want, rtol=1e-9)
     assert np.allclose(theta, th, atol=1e-9)
+
+
+def _fixture_points(spark, n, weights, seed):
+    cols = [F.rand(seed + i).alias(f"x{i + 1}") for i in range(3)]
+    df = spark.range(0, n, 1, 4).select(*cols)
+    target = sum(F.col(f"x{i + 1}") * w for i, w in enumerate(weights))
+    return df.withColumn("y", target)
+
+
+def test_estimator_params_round_trip():
+    est = GradientDescentRegression().setLearningRate(0.1).setMaxIter(7).setFeaturesCol("f").setLabelCol("t")
+    assert (est.getLearningRate(), est.getMaxIter(), est.getFeaturesCol(), est.getLabelCol()) == (0.1, 7, "f", "t")
+    default = GradientDescentRegression()
+    assert (default.getLearningRate(), default.getMaxIter(), default.getPredictionCol()) == (3e-4, 101, "prediction")
+
+
+def test_zero_model_scores_every_row_from_features(spark):
+    df = ArrayAssembler(inputCols=["x1", "x2", "x3"]).transform(_fixture_points(spark, 100, [-1.0, 0.0, 1.0], 0))
+    df = df.withColumn("prediction", F.lit(5.0))
+    out = GradientDescentRegressionModel([0.0, 0.0, 0.0], 0.0).transform(df).collect()
+    assert len(out) == 100 and all(r["prediction"] == 0.0 for r in out)
+
+
+def test_fit_returns_model_and_recovers_weights(spark):
+    df = ArrayAssembler(inputCols=["x1", "x2", "x3"]).transform(_fixture_points(spark, 100000, [1.5, 0.3, -0.7], 11))
+    model = GradientDescentRegression(labelCol="y", learningRate=0.3, maxIter=501).fit(df)
+    assert isinstance(model, GradientDescentRegressionModel)
+    assert np.allclose(model.coefficients, [1.5, 0.3, -0.7], atol=1e-5)
+    assert abs(model.intercept) < 1e-5
+
+
+def test_wrong_width_is_rejected(spark):
+    df = spark.createDataFrame([([1.0, 2.0],), ([1.0],)], "features array<double>")
+    with pytest.raises(Exception):
+        GradientDescentRegressionModel([1.0, 1.0], 0.0).transform(df).collect()
