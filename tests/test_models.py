@@ -236,3 +236,46 @@ def test_wrong_width_is_rejected(spark):
     df = spark.createDataFrame([([1.0, 2.0],), ([1.0],)], "features array<double>")
     with pytest.raises(Exception):
         GradientDescentRegressionModel([1.0, 1.0], 0.0).transform(df).collect()
+
+
+def test_fold_scalers_ignore_the_held_out_fold(spark):
+    from quarry.plans.creatures import fold_scalers
+
+    rng = np.random.default_rng(8)
+    X = rng.normal(5, 2, size=(60, 2))
+    folds = [i % 3 if i < 57 else None for i in range(60)]
+    df = spark.createDataFrame([([float(a), float(b)], f) for (a, b), f in zip(X, folds)], "features array<double>, fold int")
+    scalers = fold_scalers(df, 2, "fold", 3)
+    for m in range(3):
+        keep = np.array([f != m for f in folds])
+        mean, std = scalers[m]
+        assert np.allclose(mean, X[keep].mean(axis=0)) and np.allclose(std, X[keep].std(axis=0, ddof=1))
+
+
+def test_cv_accuracy_agrees_with_numpy(spark, sf001):
+    from quarry.operators import splits as sp
+    from quarry.plans import creatures
+
+    got = {r["fold"]: r for r in creatures.legendary_cv_accuracy(spark, sf001).collect()}
+    feats = creatures.feature_rows(spark, sf001)
+    folded = sp.kfold_assign(feats, "creature_id", creatures.FOLDS, creatures.SEED).toPandas()
+    X = np.vstack(folded["features"].to_numpy())
+    y = folded["label"].to_numpy()
+    fold = folded["fold"].to_numpy()
+    n_fold = len(y) // 5
+    accs = []
+    for m in range(5):
+        train = fold != m
+        test = fold == m
+        mu, sd = X[train].mean(axis=0), X[train].std(axis=0, ddof=1)
+        Z = np.where(sd > 0, (X - mu) / np.where(sd > 0, sd, 1.0), 0.0)
+        Za = np.hstack([Z, np.ones((len(y), 1))])
+        th = np.zeros(Za.shape[1])
+        for _ in range(40):
+            p = 0.5 * (1 + np.tanh(0.5 * (Za[train] @ th)))
+            g = Za[train].T @ (p - y[train])
+            H = (Za[train] * (p * (1 - p))[:, None]).T @ Za[train]
+            th -= np.linalg.lstsq(H, g, rcond=None)[0]
+        accs.append(np.mean((Za[test] @ th > 0) == (y[test] == 1)))
+        assert got[m]["n"] == n_fold
+    assert abs(np.mean([got[m]["accuracy"] for m in range(5)]) - np.mean(accs)) <= 0.02
