@@ -279,3 +279,87 @@ def test_cv_accuracy_agrees_with_numpy(spark, sf001):
         accs.append(np.mean((Za[test] @ th > 0) == (y[test] == 1)))
         assert got[m]["n"] == n_fold
     assert abs(np.mean([got[m]["accuracy"] for m in range(5)]) - np.mean(accs)) <= 0.02
+
+
+def _np_logistic(Z, y, l2=0.0, iters=60):
+    Za = np.hstack([Z, np.ones((len(y), 1))])
+    th = np.zeros(Za.shape[1])
+    pen = np.full(Za.shape[1], l2)
+    pen[-1] = 0.0
+    for _ in range(iters):
+        p = 0.5 * (1 + np.tanh(0.5 * (Za @ th)))
+        g = Za.T @ (p - y) + pen * th
+        H = (Za * (p * (1 - p))[:, None]).T @ Za + np.diag(pen)
+        th -= np.linalg.lstsq(H, g, rcond=None)[0]
+    return th
+
+
+def _mean_loss(Z, y, th):
+    z = np.hstack([Z, np.ones((len(y), 1))]) @ th
+    return float(np.mean(np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - y * z))
+
+
+def _standardize(X, ddof):
+    sd = X.std(axis=0, ddof=ddof)
+    return np.where(sd > 0, (X - X.mean(axis=0)) / np.where(sd > 0, sd, 1.0), 0.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_logistic_fit_reaches_minimum(spark, data_root, folder):
+    import os
+
+    from quarry.plans import creatures
+
+    data = os.path.join(data_root, folder)
+    coef = dict(map(tuple, creatures.legendary_logistic_fit(spark, data).collect()))
+    raw = creatures.feature_rows(spark, data).toPandas()
+    X = np.vstack(raw["features"].to_numpy())
+    y = raw["label"].to_numpy()
+    Z = _standardize(X, 1)
+    th = np.array([coef[f"f{i}"] for i in range(X.shape[1])] + [coef["intercept"]])
+    best = _mean_loss(Z, y, _np_logistic(Z, y))
+    assert _mean_loss(Z, y, th) <= best + 1e-6
+
+
+def test_cv_f1_agrees_with_numpy(spark, sf001):
+    from quarry.operators import splits as sp
+    from quarry.operators.scaling import fit_array_scaler
+    from quarry.plans import creatures
+
+    got = creatures.legendary_cv_f1(spark, sf001).collect()
+    raw = creatures.feature_rows(spark, sf001, type_counts=True)
+    folded = sp.stratified_kfold(raw, "creature_id", "label", 5, creatures.SEED).toPandas()
+    X = np.vstack(folded["features"].to_numpy())
+    y = folded["label"].to_numpy()
+    Z = _standardize(X, 0)
+    f1s = []
+    for m in range(5):
+        train, test = folded["fold"].to_numpy() != m, folded["fold"].to_numpy() == m
+        th = _np_logistic(Z[train], y[train], l2=1.0)
+        pred = (np.hstack([Z[test], np.ones((test.sum(), 1))]) @ th > 0).astype(float)
+        tp = np.sum((pred == 1) & (y[test] == 1))
+        denom = 2 * tp + np.sum((pred == 1) & (y[test] == 0)) + np.sum((pred == 0) & (y[test] == 1))
+        f1s.append(2 * tp / denom if denom else 0.0)
+    assert abs(np.mean([r["f1"] for r in got]) - np.mean(f1s)) <= 0.03
+    assert sorted(r["fold"] for r in got) == [0, 1, 2, 3, 4]
+
+
+def test_holdout_accuracy_agrees_with_numpy(spark, sf001, scratch):
+    from quarry.operators import splits as sp
+    from quarry.plans import creatures
+
+    rows = creatures.legendary_holdout_job(spark, sf001, f"{scratch}/job").toPandas()
+    split = sp.train_test_split(creatures.feature_rows(spark, sf001), "creature_id", creatures.SEED, 0.75).toPandas()
+    train = split[split["split"] == "train"]
+    test = split[split["split"] == "test"]
+    assert len(rows) == len(test) and set(rows["creature_id"]) == set(test["creature_id"])
+    Xtr, ytr = np.vstack(train["features"].to_numpy()), train["label"].to_numpy()
+    Xte, yte = np.vstack(test["features"].to_numpy()), test["label"].to_numpy()
+    mu, sd = Xtr.mean(axis=0), Xtr.std(axis=0, ddof=1)
+    scale = lambda X: np.where(sd > 0, (X - mu) / np.where(sd > 0, sd, 1.0), 0.0)
+    th = _np_logistic(scale(Xtr), ytr)
+    want = np.mean((np.hstack([scale(Xte), np.ones((len(yte), 1))]) @ th > 0) == (yte == 1))
+    got = np.mean(rows["prediction"].to_numpy() == rows["label"].to_numpy())
+    assert abs(got - want) <= 0.02
+    metrics = spark.read.json(f"{scratch}/job/metrics").first()
+    assert abs(metrics["test_accuracy"] - got) < 1e-12 and len(metrics["cv_fold_accuracy"]) == 5
