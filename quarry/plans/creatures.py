@@ -21,7 +21,7 @@ from quarry.operators import blocks as blk
 from quarry.operators import encoding, logistic, profile, splits
 from quarry.operators.logistic import LogisticModel, ModelSpec
 from quarry.operators.moments import moment_columns
-from quarry.operators.scaling import fit_array_scaler
+from quarry.operators.scaling import fit_array_scaler, fit_scaler
 from quarry.session import fresh_output_dir, materialize
 from quarry.sources.files import write_predictions
 from quarry.sources.tables import read_table
@@ -217,8 +217,6 @@ def creature_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_creature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight stats z-scored with mean and sample std over unique creatures."""
-    from quarry.operators.scaling import fit_scaler
-
     df = _unique(spark, data_dir)
     scaler = fit_scaler(df, STATS, ddof=1)
     return df.select("creature_id", *[scaler.scaled(c).alias(c) for c in STATS])
