@@ -77,3 +77,14 @@ def test_vocabulary_features_dense(spark):
     assert len(feats) == 5
     assert feats[3.0] == [0.0] * len(words)
     assert feats[2.0][words.index("wifi")] == pytest.approx(0.804719, abs=1e-6)
+
+
+def test_term_frequency_maps_round_trip(spark):
+    docs = _docs(spark)
+    maps = tfidf.term_frequency_maps(docs, "id")
+    by_id = {r["id"]: r["tf"] for r in maps.collect()}
+    assert by_id[0] == pytest.approx({"good": 2 / 3, "hotel": 1 / 3})
+    assert 3 not in by_id
+    long = sorted(map(tuple, tfidf.explode_map(maps, "tf", ["id"]).collect()))
+    want = sorted(map(tuple, tfidf.term_frequency(docs, "id").collect()))
+    assert long == want
