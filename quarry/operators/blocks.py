@@ -116,8 +116,10 @@ Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 def block_sum(blocks: DataFrame, kernel: Kernel, width: int) -> np.ndarray:
     """Sum ``kernel(X, y, fold, w)`` (a length-``width`` vector) over all blocks.
 
-    Each task folds its blocks into one partial vector. A handful of partials
-    is summed on the driver; more are first summed by position in Spark.
+    Each task folds its blocks into one partial vector, shipped as raw
+    float64 bytes. Up to 64 partials are summed on the driver; more are
+    first summed in groups of 64 by a second Spark stage, so the driver
+    never receives more than 64 vectors whatever the partition count.
     """
 
     def run(batches):
@@ -128,17 +130,25 @@ def block_sum(blocks: DataFrame, kernel: Kernel, width: int) -> np.ndarray:
                 acc += kernel(*unpack(row))
                 seen = True
         if seen:
-            yield pd.DataFrame({"v": [acc.tolist()]})
+            yield pd.DataFrame({"v": [acc.tobytes()]})
 
-    partials = blocks.mapInPandas(run, "v array<double>")
+    partials = blocks.mapInPandas(run, "v binary")
     parts = getattr(blocks, "_quarry_partitions", None) or blocks.rdd.getNumPartitions()
-    if parts <= _COLLECT_PARTIALS_UP_TO:
-        rows = partials.collect()
-        return np.sum([np.asarray(r["v"]) for r in rows], axis=0) if rows else np.zeros(width)
-    summed = (
-        partials.select(F.posexplode("v").alias("i", "x")).groupBy("i").agg(F.sum("x").alias("x")).collect()
-    )
-    out = np.zeros(width)
-    for r in summed:
-        out[r["i"]] = r["x"]
-    return out
+    if parts > _COLLECT_PARTIALS_UP_TO:
+        partials = partials.repartition(_COLLECT_PARTIALS_UP_TO).mapInPandas(_add_partials(width), "v binary")
+    rows = partials.collect()
+    return np.sum([np.frombuffer(r["v"], dtype=np.float64) for r in rows], axis=0) if rows else np.zeros(width)
+
+
+def _add_partials(width: int):
+    def add(batches):
+        acc = np.zeros(width)
+        seen = False
+        for pdf in batches:
+            for v in pdf["v"]:
+                acc += np.frombuffer(v, dtype=np.float64)
+                seen = True
+        if seen:
+            yield pd.DataFrame({"v": [acc.tobytes()]})
+
+    return add
