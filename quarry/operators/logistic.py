@@ -201,6 +201,8 @@ def fixed_step_descent(
     for t in range(steps + 1):
         sums = block_sum(blocks, make(theta), d + 2)
         n = int(round(sums[1]))
+        if n == 0:
+            raise ValueError("no rows to descend on")
         if t > 0:
             losses.append(float(sums[0] / n) if n else float("nan"))
         if t == steps:
