@@ -404,8 +404,9 @@ def materialize_small(df: DataFrame) -> DataFrame:
 def legendary_cv_f1(spark: SparkSession, data_dir: str, seed: int = SEED, c: float = 1.0) -> DataFrame:
     """Stratified five-fold F1 of the positive class for L2 (C = 1) logistic regression.
 
-    Features are the notebook's: stats and 0-2 type counts, standardised with
-    the population std over all rows, then one model per held-out fold.
+    Features are those of the penalised descent: stats and 0-2 type counts,
+    standardised with the population std over all rows, then one model per
+    held-out fold.
     """
     raw = feature_rows(spark, data_dir, type_counts=True)
     d = len(STATS) + len(type_list(spark, data_dir))
@@ -482,15 +483,15 @@ def legendary_holdout_job(
     ).select("creature_id", "label", "prediction")
 
 
-NOTEBOOK_STEPS = 1200
-NOTEBOOK_LEARNING_RATE = 1.2
-NOTEBOOK_PENALTY = 0.5
+DESCENT_STEPS = 1200
+DESCENT_LEARNING_RATE = 1.2
+DESCENT_PENALTY = 0.5
 
 
 _DESCENT_RUNS: dict = {}
 
 
-def notebook_descent(spark: SparkSession, data_dir: str, steps: int = NOTEBOOK_STEPS):
+def penalised_descent(spark: SparkSession, data_dir: str, steps: int = DESCENT_STEPS):
     """Run the penalised fixed-step descent; returns (theta, losses, n, scaled feature rows).
 
     The run is kept per session, table folder and step count, so the loss
@@ -499,11 +500,11 @@ def notebook_descent(spark: SparkSession, data_dir: str, steps: int = NOTEBOOK_S
     key = (spark.sparkContext.applicationId, data_dir, steps)
     if key not in _DESCENT_RUNS:
         _DESCENT_RUNS.clear()
-        _DESCENT_RUNS[key] = _run_notebook_descent(spark, data_dir, steps)
+        _DESCENT_RUNS[key] = _run_penalised_descent(spark, data_dir, steps)
     return _DESCENT_RUNS[key]
 
 
-def _run_notebook_descent(spark: SparkSession, data_dir: str, steps: int):
+def _run_penalised_descent(spark: SparkSession, data_dir: str, steps: int):
     raw = feature_rows(spark, data_dir, type_counts=True)
     d = len(STATS) + len(type_list(spark, data_dir))
     scaler = fit_array_scaler(raw, "features", d, ddof=0)
@@ -513,22 +514,22 @@ def _run_notebook_descent(spark: SparkSession, data_dir: str, steps: int):
     blocks = blk.to_blocks(scaled)
     try:
         theta, losses, n = logistic.fixed_step_descent(
-            blocks, d + 1, steps, NOTEBOOK_LEARNING_RATE, NOTEBOOK_PENALTY
+            blocks, d + 1, steps, DESCENT_LEARNING_RATE, DESCENT_PENALTY
         )
     finally:
         blk.release(blocks)
     return theta, losses, n, scaled
 
 
-def legendary_notebook_descent(spark: SparkSession, data_dir: str) -> DataFrame:
+def legendary_penalised_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean log-loss after each of the 1,200 penalised descent steps."""
-    _, losses, _, _ = notebook_descent(spark, data_dir)
+    _, losses, _, _ = penalised_descent(spark, data_dir)
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(losses)], "step int, loss double")
 
 
-def legendary_notebook_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def legendary_penalised_descent_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows used, final loss and training accuracy of the descent's last coefficients."""
-    theta, losses, n, scaled = notebook_descent(spark, data_dir)
+    theta, losses, n, scaled = penalised_descent(spark, data_dir)
     model = LogisticModel(theta[:-1], float(theta[-1]))
     hit = (model.predict(F.slice("features", 1, len(theta) - 1)) == F.col("label")).cast("double")
     acc = scaled.agg(F.avg(hit).alias("accuracy")).first()["accuracy"]
