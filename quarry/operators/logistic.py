@@ -177,13 +177,21 @@ def newton_fit(
 
 
 def fixed_step_descent(
-    blocks: DataFrame, d: int, steps: int, learning_rate: float, l2: float = 0.0
+    blocks: DataFrame,
+    d: int,
+    steps: int,
+    learning_rate: float,
+    l2: float = 0.0,
+    start: Sequence[float] | None = None,
+    tol: float | None = None,
 ) -> tuple[np.ndarray, list[float], int]:
     """Full-batch descent ``theta -= lr / n * (X^T (p - y) + l2 * theta)``, all of theta penalised.
 
-    The features already include any column of ones. Returns the final theta,
-    the mean loss after every step (penalty excluded) and n. Each step is one
-    pass; the loss after step t comes from the pass that takes step t + 1.
+    The features already include any column of ones. Starts at zero or at
+    ``start``; with ``tol`` it stops early once a step changes the mean loss
+    by less than ``tol``. Returns the final theta, the mean loss after every
+    step taken (penalty excluded) and n. Each step is one pass; the loss
+    after step t comes from the pass that takes step t + 1.
     """
 
     def make(theta):
@@ -195,7 +203,7 @@ def fixed_step_descent(
 
         return kernel
 
-    theta = np.zeros(d)
+    theta = np.zeros(d) if start is None else np.asarray(start, dtype=float).copy()
     losses: list[float] = []
     n = 0
     for t in range(steps + 1):
@@ -204,7 +212,9 @@ def fixed_step_descent(
         if n == 0:
             raise ValueError("no rows to descend on")
         if t > 0:
-            losses.append(float(sums[0] / n) if n else float("nan"))
+            losses.append(float(sums[0] / n))
+            if tol is not None and len(losses) > 1 and abs(losses[-2] - losses[-1]) < tol:
+                break
         if t == steps:
             break
         theta = theta - (learning_rate / n) * (sums[2:] + l2 * theta)

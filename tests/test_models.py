@@ -363,3 +363,20 @@ def test_holdout_accuracy_agrees_with_numpy(spark, sf001, scratch):
     assert abs(got - want) <= 0.02
     metrics = spark.read.json(f"{scratch}/job/metrics").first()
     assert abs(metrics["test_accuracy"] - got) < 1e-12 and len(metrics["cv_fold_accuracy"]) == 5
+
+
+def test_descent_start_and_tolerance(spark):
+    df = spark.createDataFrame([([0.0], 1.0), ([1.0], 3.0), ([2.0], 5.0)], "features array<double>, target double")
+    two = GradientDescentRegression(learningRate=0.1, maxIter=2).fit(df)
+    one = GradientDescentRegression(learningRate=0.1, maxIter=1).fit(df)
+    resumed = GradientDescentRegression(learningRate=0.1, maxIter=1, initialCoefficients=[*one.coefficients, one.intercept]).fit(df)
+    assert [*resumed.coefficients, resumed.intercept] == pytest.approx([*two.coefficients, two.intercept], abs=1e-12)
+    logistic_rows = spark.createDataFrame(
+        [([-1.0, 1.0], 0.0), ([0.0, 1.0], 1.0), ([1.0, 1.0], 0.0), ([2.0, 1.0], 1.0)], "features array<double>, label double"
+    )
+    blocks = blk.to_blocks(logistic_rows)
+    try:
+        _, losses, _ = logistic.fixed_step_descent(blocks, 2, 500, 1.2, 0.5, tol=1e-6)
+    finally:
+        blk.release(blocks)
+    assert 1 < len(losses) < 500
