@@ -159,8 +159,9 @@ def creature_type_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CREATURE_TYPE_ONE_HOT_SQL = """
-SELECT c.creature_id, t.type_name, CASE WHEN c.type_1 = t.type_name THEN 1 ELSE 0 END AS flag
-FROM (SELECT DISTINCT creature_id, type_1 FROM creatures) c CROSS JOIN creature_types t
+SELECT creature_id, type_name, CASE WHEN type_1 = type_name THEN 1 ELSE 0 END AS flag
+FROM (SELECT creature_id, type_1, unnest((SELECT list(type_name) FROM creature_types)) AS type_name
+      FROM (SELECT DISTINCT creature_id, type_1 FROM creatures))
 """
 
 
@@ -174,10 +175,11 @@ def creature_type_multi_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CREATURE_TYPE_MULTI_HOT_SQL = """
 SELECT creature_id, type_name, CASE WHEN s > 0 THEN 1 ELSE 0 END AS any_flag, s AS sum_flag FROM (
-  SELECT c.creature_id, t.type_name,
-         CAST((c.type_1 IS NOT DISTINCT FROM t.type_name) AS INTEGER)
-       + CAST((c.type_2 IS NOT DISTINCT FROM t.type_name) AS INTEGER) AS s
-  FROM (SELECT DISTINCT creature_id, type_1, type_2 FROM creatures) c CROSS JOIN creature_types t)
+  SELECT creature_id, type_name,
+         CAST((type_1 IS NOT DISTINCT FROM type_name) AS INTEGER)
+       + CAST((type_2 IS NOT DISTINCT FROM type_name) AS INTEGER) AS s
+  FROM (SELECT creature_id, type_1, type_2, unnest((SELECT list(type_name) FROM creature_types)) AS type_name
+        FROM (SELECT DISTINCT creature_id, type_1, type_2 FROM creatures)))
 """
 
 
