@@ -72,6 +72,7 @@ def test_feed_matches_csv_module(spark, sf001):
 
 
 def test_crafted_lines(spark):
+    # Made-up feed lines for the test, some deliberately malformed.
     header = ",".join(n for n, _ in feed.LISTING_SCHEMA)
     good = '7,"Loft, ""sunny""",9,Ann,Old,Bay,1.5,2.5,Private room,100,2,3,2024-01-31,0.5,10'
     lines = [

@@ -7,6 +7,7 @@ from collections import Counter
 
 from quarry.operators import approx, ranking, tags
 
+# Made-up artists and tag lists for the test.
 ROWS = [
     ("a1", "The Owls", "Russia", "rock;pop", 900),
     ("a2", "DJ  Owl", "Russia", "pop; rock", 900),
