@@ -152,13 +152,21 @@ FROM ({_DOCS_SQL}) GROUP BY Rating
 
 
 def duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, trimmed texts found in two or more rows, with row and id counts."""
+    """Cleaned, trimmed texts found in two or more rows, with row and id counts.
+
+    Texts are first grouped by their SHA-256, so the shuffle over all rows
+    carries 32-byte keys instead of whole texts. Only rows whose hash occurs
+    more than once go on to the exact grouping by the text itself, which
+    also settles any hash collision.
+    """
     df = _reviews(spark, data_dir)
     text = F.regexp_replace(normalize_text("Review"), r"^\s+|\s+$", "")
     rows = df.select("review_id", text.alias("clean_text")).where(
         F.col("clean_text").isNotNull() & (F.col("clean_text") != "")
-    )
-    per_text = rows.groupBy("clean_text").agg(
+    ).withColumn("_h", F.sha2(F.col("clean_text"), 256))
+    repeated = rows.groupBy("_h").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= 2).select("_h")
+    candidates = rows.join(repeated, "_h", "left_semi")
+    per_text = candidates.groupBy("clean_text").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("review_id").alias("n_ids")
     )
     return per_text.where(F.col("n_rows") >= 2)
