@@ -102,3 +102,11 @@ def test_distinct_estimate_close(spark):
     assert abs(est - 12345) <= 0.05 * 12345
     empty = spark.createDataFrame([], "tag string")
     assert approx.distinct_estimate(empty, "tag").first()["estimate"] == 0.0
+
+
+def test_head_tail(spark):
+    df = spark.range(0, 30).withColumnRenamed("id", "k")
+    rows = ranking.head_tail(df, "k", 3).collect()
+    assert sorted((r["end"], r["k"]) for r in rows) == [
+        ("head", 0), ("head", 1), ("head", 2), ("tail", 27), ("tail", 28), ("tail", 29)
+    ]

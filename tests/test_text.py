@@ -88,3 +88,11 @@ def test_term_frequency_maps_round_trip(spark):
     long = sorted(map(tuple, tfidf.explode_map(maps, "tf", ["id"]).collect()))
     want = sorted(map(tuple, tfidf.term_frequency(docs, "id").collect()))
     assert long == want
+
+
+def test_whitespace_tokens_opt_in(spark):
+    from quarry.functions.text import whitespace_tokens
+
+    df = spark.createDataFrame([("  a\tb \n c  ",), ("",), (None,)], "t string")
+    got = [r[0] for r in df.select(whitespace_tokens("t")).collect()]
+    assert got == [["a", "b", "c"], [], []]
