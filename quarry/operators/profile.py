@@ -83,8 +83,8 @@ def profile_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> DataFrame:
     """Per numeric column: count, mean, std (sample), min, q25, q50, q75, max.
 
-    The columns are unpivoted into (column_name, value) rows once; moments
-    and extremes are one aggregate per column name, and quartiles
+    The columns are unpivoted into (column position, value) rows once;
+    moments and extremes are one aggregate per column, and quartiles
     interpolate between order statistics at p * (count - 1), exactly unless
     ``approximate`` asks for ``percentile_approx``. Statistics are NULL for
     a column without values; std needs two values.
@@ -92,12 +92,12 @@ def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> D
     cols = list(cols)
     long = df.select(
         F.inline(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), present(df, c).cast("double").alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(i).alias("_col"), present(df, c).cast("double").alias("value")) for i, c in enumerate(cols)])
         )
     )
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_col int, column_name string")
     v = F.col("value")
-    base = long.groupBy("column_name").agg(
+    base = long.groupBy("_col").agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
@@ -106,11 +106,11 @@ def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> D
     )
     if approximate:
         ps = list(QUARTILES.values())
-        quart = long.groupBy("column_name").agg(F.percentile_approx("value", ps, 10000).alias("_q"))
-        quart = quart.select("column_name", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)])
+        quart = long.groupBy("_col").agg(F.percentile_approx("value", ps, 10000).alias("_q"))
+        quart = quart.select("_col", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)])
     else:
-        quart = exact_quantiles(long, "value", QUARTILES, ["column_name"])
-    out = names.join(base, "column_name", "left").join(quart, "column_name", "left")
+        quart = exact_quantiles(long, "value", QUARTILES, ["_col"])
+    out = F.broadcast(names).join(base, "_col", "left").join(quart, "_col", "left")
     return out.select(
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),

@@ -9,7 +9,8 @@ Both functions give each row its 0-based position in a total order
   keys, identical on every recomputation and under any partitioning.
 - ``exact_rank`` orders rows by arbitrary columns. Rows are range-partitioned
   (Spark samples the bounds), sorted and numbered within each partition,
-  then checkpointed once so that every later read sees the same partitions.
+  then written once as a table under the checkpoint root, so that every
+  later read sees the same partitions.
 
 In both, a table with one row per (bucket, group) holds the counts; its
 running sums are the offsets, and it is small even when one group holds a
@@ -104,9 +105,9 @@ def exact_rank_with_sizes(
     ranged = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
     ranged = ranged.withColumn("_mid", F.monotonically_increasing_id())
     ranged = materialize(
-        ranged.withColumn("_part", F.shiftright("_mid", _POS_BITS)).withColumn(
-            "_pos", F.col("_mid") - F.shiftleft(F.shiftright("_mid", _POS_BITS), _POS_BITS)
-        )
+        ranged.withColumn("_part", F.shiftright("_mid", _POS_BITS))
+        .withColumn("_pos", F.col("_mid") - F.shiftleft(F.shiftright("_mid", _POS_BITS), _POS_BITS))
+        .drop("_mid")
     )
     counts = ranged.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first")
@@ -115,4 +116,4 @@ def exact_rank_with_sizes(
     out = _attach(ranged, offsets, "_part", group_cols)
     out = out.withColumn(rank_col, F.col("_offset") + F.col("_pos") - F.col("_first"))
     sizes = counts.groupBy(*group_cols).agg(F.sum("_cnt").alias("_n"))
-    return out.drop("_mid", "_part", "_pos", "_offset", "_first"), sizes
+    return out.drop("_part", "_pos", "_offset", "_first"), sizes
