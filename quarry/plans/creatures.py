@@ -333,21 +333,28 @@ FROM creatures
 """
 
 
-def fold_scalers(feats: DataFrame, d: int, fold: str, k: int, ddof: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
+def fold_scalers(
+    feats: DataFrame, d: int, fold: str, k: int, ddof: int = 1, with_all: bool = False
+) -> list[tuple[np.ndarray, np.ndarray]]:
     """Per held-out fold, mean and std of each feature over all other rows.
 
     One aggregate gives (n, mean, population variance) per fold and feature
     position; the k training-set statistics are merged from those small
-    summaries (count, mean and spread combine exactly).
+    summaries (count, mean and spread combine exactly). With ``with_all`` a
+    last entry holds the statistics over every row.
     """
     long = feats.select(F.col(fold).alias("_fold"), F.posexplode("features").alias("j", "v"))
     rows = long.groupBy("_fold", "j").agg(*moment_columns("v")).collect()
     out = []
-    for held in range(k):
+    for held in [*range(k), *([None] if with_all else [])]:
         mean = np.zeros(d)
         std = np.zeros(d)
         for j in range(d):
-            parts = [(r["n"], r["mean"], r["variance"]) for r in rows if r["j"] == j and r["_fold"] != held and r["n"]]
+            parts = [
+                (r["n"], r["mean"], r["variance"])
+                for r in rows
+                if r["j"] == j and r["n"] and (held is None or r["_fold"] != held)
+            ]
             n = sum(p[0] for p in parts)
             if n == 0:
                 continue
@@ -446,9 +453,11 @@ def legendary_holdout_job(
 
     Features and label, a seeded exact 75/25 split, 5-fold cross-validated
     accuracy on the train part (scaler refitted per fold), scaler and
-    unpenalised model fitted on train, train and test accuracy. Writes the
-    test predictions with their key (``predictions``, CSV) and the metrics
-    (``metrics``, JSON) below ``output_dir`` (a fresh folder when not given).
+    unpenalised model fitted on train, train and test accuracy. The five
+    fold models and the final model share every pass over the train blocks.
+    Writes the test predictions with their key (``predictions``, CSV) and the
+    metrics (``metrics``, JSON) below ``output_dir`` (a fresh folder when not
+    given).
     """
     out = output_dir or fresh_output_dir(spark, "legendary-holdout")
     d = len(STATS) + len(type_list(spark, data_dir))
@@ -456,7 +465,13 @@ def legendary_holdout_job(
     train = split.where(F.col("split") == "train")
     folded = splits.kfold_assign(train, "creature_id", FOLDS, seed).persist()
     try:
-        cv_models = cross_validated_models(folded, d, "fold", FOLDS)
+        scalers = fold_scalers(folded, d, "fold", FOLDS, with_all=True)
+        blocks = blk.to_blocks(folded, fold="fold")
+        try:
+            specs = [ModelSpec(m, *scalers[m]) for m in range(FOLDS)] + [ModelSpec(None, *scalers[FOLDS])]
+            *cv_models, model = logistic.newton_fit(blocks, d, specs)
+        finally:
+            blk.release(blocks)
         hits = (F.col("prediction") == F.col("label")).cast("double")
         cv = (
             _per_fold_predictions(folded, cv_models, "fold")
@@ -468,7 +483,6 @@ def legendary_holdout_job(
         )
     finally:
         folded.unpersist()
-    model = _fit_standardized(train, d)
     scored = split.withColumn("prediction", model.predict("features"))
     by_split = {r["split"]: r["accuracy"] for r in scored.groupBy("split").agg(F.avg(hits).alias("accuracy")).collect()}
     test = scored.where(F.col("split") == "test").select("creature_id", "label", "prediction")
