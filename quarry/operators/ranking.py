@@ -62,28 +62,58 @@ def head_tail(df: DataFrame, key: str, n: int, end_col: str = "end") -> DataFram
 
 
 def top_k_distinct(df: DataFrame, k: int, desc: str, key: str) -> DataFrame:
-    """The k distinct rows with the largest ``desc``, ties by ``key``.
-
-    Exact repeats are dropped only among the best rows: the candidates are
-    the top rows by a limit that grows until it holds k distinct rows, so the
-    table itself is never de-duplicated in full.
-    """
-    order = [F.col(desc).desc_nulls_last(), F.col(key).asc_nulls_last(), *[F.col(c) for c in df.columns]]
-    return _first_distinct(df, order, k)
+    """The k distinct rows with the largest ``desc``, ties by ``key``; NULL ranks last."""
+    spec = [(desc, True), (key, False)] + [(c, False) for c in df.columns if c not in (desc, key)]
+    return _first_distinct(df, spec, k)
 
 
 def head_distinct(df: DataFrame, key: str, n: int, descending: bool = False) -> DataFrame:
     """The n distinct rows with the smallest (or largest) ``key``."""
-    first = F.col(key).desc_nulls_last() if descending else F.col(key).asc_nulls_last()
-    order = [first, *[F.col(c) for c in df.columns if c != key]]
-    return _first_distinct(df, order, n)
-
-
-def _first_distinct(df: DataFrame, order: list[Column], n: int) -> DataFrame:
-    limit = n
-    while True:
-        top = df.orderBy(*order).limit(limit)
-        stats = top.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(F.struct(*df.columns)).alias("distinct")).first()
-        if stats["distinct"] >= n or stats["rows"] < limit:
-            return top.distinct().orderBy(*order).limit(n)
-        limit *= 4
+    spec = [(key, descending)] + [(c, False) for c in df.columns if c != key]
+    return _first_distinct(df, spec, n)
+
+
+def _after(spec: list[tuple[str, bool]], last) -> Column:
+    """Rows strictly after ``last`` in the lexicographic order ``spec``.
+
+    Matches Spark's default placement of NULL: first when ascending, last
+    when descending.
+    """
+    cond = None
+    same = F.lit(True)
+    for (col, descending), value in zip(spec, last):
+        c = F.col(col)
+        v = F.lit(value)
+        if descending:
+            later = F.lit(False) if value is None else (c < v) | c.isNull()
+        else:
+            later = c.isNotNull() if value is None else c > v
+        step = same & later
+        cond = step if cond is None else cond | step
+        same = same & c.eqNullSafe(v)
+    return cond
+
+
+def _first_distinct(df: DataFrame, spec: list[tuple[str, bool]], n: int) -> DataFrame:
+    """The first n distinct rows in the order ``spec`` (which covers every column).
+
+    Each pass takes the next rows strictly after the last row seen, so
+    repeated rows are stepped over: one top-k pass in the usual case and at
+    most n passes even if a single row is repeated a billion times. Only
+    the n result rows reach the driver.
+    """
+    order = [F.col(c).desc() if d else F.col(c).asc() for c, d in spec]
+    cols = [c for c, _ in spec]
+    found: list = []
+    last = None
+    while len(found) < n:
+        source = df if last is None else df.where(_after(spec, last))
+        rows = source.select(*cols).orderBy(*order).limit(n - len(found)).collect()
+        if not rows:
+            break
+        for r in rows:
+            if not found or tuple(r) != tuple(found[-1]):
+                found.append(r)
+        last = tuple(rows[-1])
+    schema = df.select(*cols).schema
+    return df.sparkSession.createDataFrame(found[:n], schema).select(*df.columns)

@@ -110,3 +110,16 @@ def test_head_tail(spark):
     assert sorted((r["end"], r["k"]) for r in rows) == [
         ("head", 0), ("head", 1), ("head", 2), ("tail", 27), ("tail", 28), ("tail", 29)
     ]
+
+
+def test_distinct_top_rows_step_over_copies(spark):
+    # one row repeated many times ahead of the others
+    rows = [(1, "a", 5.0)] * 500 + [(2, "b", 4.0), (3, "c", None), (3, "c", 7.0), (4, "d", 9.0), (2, "b", 4.0)]
+    df = spark.createDataFrame(rows, "id long, name string, price double").repartition(4)
+    head = [tuple(r) for r in ranking.head_distinct(df, "id", 4).collect()]
+    assert head == [(1, "a", 5.0), (2, "b", 4.0), (3, "c", None), (3, "c", 7.0)]
+    tail = [tuple(r) for r in ranking.head_distinct(df, "id", 3, descending=True).collect()]
+    assert tail == [(4, "d", 9.0), (3, "c", None), (3, "c", 7.0)]
+    priced = df.where("price is not null")
+    top = [tuple(r) for r in ranking.top_k_distinct(priced, 2, "price", "id").collect()]
+    assert top == [(4, "d", 9.0), (3, "c", 7.0)]
