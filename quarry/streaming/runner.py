@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 
@@ -32,22 +33,42 @@ def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_
     return reader.parquet(source)
 
 
-def run_updates(updates: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "update") -> None:
-    """Run a streaming aggregation over all available input, writing changed rows per batch."""
-
+def _batch_writer(output_dir: str):
     def write_batch(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output_dir}/epoch={epoch}")
 
+    return write_batch
+
+
+def run_updates(updates: DataFrame, output_dir: str, checkpoint_dir: str, mode: str = "update") -> None:
+    """Run a streaming aggregation over all available input, writing changed rows per batch."""
     query = (
         updates.writeStream.outputMode(mode)
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(write_batch)
+        .foreachBatch(_batch_writer(output_dir))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
+def start_updates(
+    updates: DataFrame, output_dir: str, checkpoint_dir: str, every: str = "1 minute", mode: str = "update"
+) -> StreamingQuery:
+    """Keep a streaming aggregation running, picking up new files every ``every``.
+
+    Same sink and checkpoint layout as ``run_updates``, so a job can switch
+    between the two and ``latest`` reads either.
+    """
+    return (
+        updates.writeStream.outputMode(mode)
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(_batch_writer(output_dir))
+        .trigger(processingTime=every)
+        .start()
+    )
+
+
 def run_append(rows: DataFrame, output_dir: str, checkpoint_dir: str) -> None:
     """Run a stateless stream (e.g. quarantined lines) into a Parquet folder, exactly once."""
     query = (

@@ -66,3 +66,21 @@ def test_price_moments_stream_equals_batch(spark, sf0001, scratch):
     assert_same_rows(got, want, rel=1e-9)
     rejects = spark.read.parquet(os.path.join(out, "rejects"))
     assert rejects.where(F.col("reason").isNull()).count() == 0
+
+
+def test_long_running_job_picks_up_new_files(spark, sf0001, scratch):
+    from quarry.streaming.runner import latest, read_stream, start_updates
+
+    files = _chunks(spark, sf0001, "artists", scratch, parts=2)
+    incoming = os.path.join(scratch, "incoming")
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    _feed_in(files[:1], incoming)
+    schema = spark.read.parquet(files[0]).schema
+    query = start_updates(jobs.tag_count_updates(read_stream(spark, incoming, schema)), out, ckpt, every="1 second")
+    try:
+        query.processAllAvailable()
+        _feed_in(files[1:], incoming)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(latest(spark, out, ["tag"], ["cnt"]).collect(), artists.tag_counts(spark, sf0001).collect())
