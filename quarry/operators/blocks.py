@@ -152,3 +152,19 @@ def _add_partials(width: int):
             yield pd.DataFrame({"v": [acc.tobytes()]})
 
     return add
+
+
+def block_moments(blocks: DataFrame, d: int, ddof: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Per-feature mean and standard deviation over all cached blocks.
+
+    Two passes: the means first, then the sums of squared deviations from
+    them, which avoids the cancellation of a one-pass sum of squares.
+    """
+    sums = block_sum(blocks, lambda X, y, f, w: np.concatenate([X.sum(axis=0), [X.shape[0]]]), d + 1)
+    n = sums[-1]
+    if n == 0:
+        return np.zeros(d), np.zeros(d)
+    mean = sums[:d] / n
+    spread = block_sum(blocks, lambda X, y, f, w: ((X - mean) ** 2).sum(axis=0), d)
+    std = np.sqrt(spread / (n - ddof)) if n - ddof > 0 else np.zeros(d)
+    return mean, std

@@ -273,11 +273,10 @@ def legendary_loss_gradient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_standardized(feats: DataFrame, d: int, ddof: int = 1, l2: float = 0.0) -> LogisticModel:
-    scaler = fit_array_scaler(feats, "features", d, ddof=ddof)
-    mean = np.array([m if m is not None else 0.0 for m in scaler.means])
-    std = np.array([s if s is not None else 0.0 for s in scaler.stds])
+    """Standardise with statistics of the cached blocks, then fit one model on them."""
     blocks = blk.to_blocks(feats)
     try:
+        mean, std = blk.block_moments(blocks, d, ddof)
         return logistic.newton_fit(blocks, d, [ModelSpec(None, mean, std)], l2=l2)[0]
     finally:
         blk.release(blocks)
@@ -419,13 +418,12 @@ def legendary_cv_f1(spark: SparkSession, data_dir: str, seed: int = SEED, c: flo
     """
     raw = feature_rows(spark, data_dir, type_counts=True)
     d = len(STATS) + len(type_list(spark, data_dir))
-    scaler = fit_array_scaler(raw, "features", d, ddof=0)
-    scaled = raw.select("creature_id", scaler.scaled_array("features").alias("features"), "label")
-    folded = splits.stratified_kfold(scaled, "creature_id", "label", FOLDS, seed).persist()
+    folded = splits.stratified_kfold(raw, "creature_id", "label", FOLDS, seed).persist()
     try:
         blocks = blk.to_blocks(folded, fold="fold")
         try:
-            specs = [ModelSpec(m) for m in range(FOLDS)]
+            mean, std = blk.block_moments(blocks, d, ddof=0)
+            specs = [ModelSpec(m, mean, std) for m in range(FOLDS)]
             models = logistic.newton_fit(blocks, d, specs, l2=1.0 / c)
         finally:
             blk.release(blocks)
