@@ -96,3 +96,15 @@ def test_whitespace_tokens_opt_in(spark):
     df = spark.createDataFrame([("  a\tb \n c  ",), ("",), (None,)], "t string")
     got = [r[0] for r in df.select(whitespace_tokens("t")).collect()]
     assert got == [["a", "b", "c"], [], []]
+
+
+def test_review_matrix_equals_pivot_of_long_form(spark, sf001):
+    from quarry.plans import reviews
+
+    m = reviews.review_tfidf_matrix(spark, sf001).toPandas().set_index("review_id")
+    long = reviews.review_tfidf_long(spark, sf001).toPandas().drop_duplicates()
+    wide = long.pivot_table(index="review_id", columns="word", values="tfidf", aggfunc="first").fillna(0.0)
+    wide.columns = ["w_" + c for c in wide.columns]
+    wide = wide.reindex(columns=m.columns).fillna(0.0).reindex(m.index)
+    assert m.shape[1] == 100 and len(m) == long["review_id"].nunique()
+    assert float((m - wide).abs().max().max()) < 1e-12
