@@ -184,18 +184,26 @@ def fixed_step_descent(
     l2: float = 0.0,
     start: Sequence[float] | None = None,
     tol: float | None = None,
+    mean: np.ndarray | None = None,
+    std: np.ndarray | None = None,
+    append_ones: bool = False,
 ) -> tuple[np.ndarray, list[float], int]:
     """Full-batch descent ``theta -= lr / n * (X^T (p - y) + l2 * theta)``, all of theta penalised.
 
-    The features already include any column of ones. Starts at zero or at
-    ``start``; with ``tol`` it stops early once a step changes the mean loss
-    by less than ``tol``. Returns the final theta, the mean loss after every
+    Features are standardised with ``mean``/``std`` when given (constant
+    columns become 0) and get a trailing column of ones with
+    ``append_ones``; ``d`` counts the columns after both. Starts at zero or
+    at ``start``; with ``tol`` it stops early once a step changes the mean
+    loss by less than ``tol``. Returns the final theta, the mean loss after every
     step taken (penalty excluded) and n. Each step is one pass; the loss
     after step t comes from the pass that takes step t + 1.
     """
 
     def make(theta):
         def kernel(X, y, fold, w):
+            X = _standardize(X, mean, std)
+            if append_ones:
+                X = np.hstack([X, np.ones((X.shape[0], 1))])
             z = X @ theta
             p = _expit(z)
             loss = np.sum(np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - y * z)

@@ -21,7 +21,7 @@ from quarry.operators import blocks as blk
 from quarry.operators import encoding, logistic, profile, splits
 from quarry.operators.logistic import LogisticModel, ModelSpec
 from quarry.operators.moments import moment_columns
-from quarry.operators.scaling import fit_array_scaler, fit_scaler
+from quarry.operators.scaling import fit_scaler
 from quarry.session import fresh_output_dir, materialize
 from quarry.sources.files import write_predictions
 from quarry.sources.tables import read_table
@@ -506,7 +506,7 @@ _DESCENT_RUNS: dict = {}
 
 
 def penalised_descent(spark: SparkSession, data_dir: str, steps: int = DESCENT_STEPS):
-    """Run the penalised fixed-step descent; returns (theta, losses, n, scaled feature rows).
+    """Run the penalised fixed-step descent; returns (theta, losses, n, feature rows, model).
 
     The run is kept per session, table folder and step count, so the loss
     history and the accuracy of the same descent share one run.
@@ -521,30 +521,26 @@ def penalised_descent(spark: SparkSession, data_dir: str, steps: int = DESCENT_S
 def _run_penalised_descent(spark: SparkSession, data_dir: str, steps: int):
     raw = feature_rows(spark, data_dir, type_counts=True)
     d = len(STATS) + len(type_list(spark, data_dir))
-    scaler = fit_array_scaler(raw, "features", d, ddof=0)
-    scaled = raw.select(
-        F.concat(scaler.scaled_array("features"), F.array(F.lit(1.0))).alias("features"), "label"
-    )
-    blocks = blk.to_blocks(scaled)
+    blocks = blk.to_blocks(raw)
     try:
+        mean, std = blk.block_moments(blocks, d, ddof=0)
         theta, losses, n = logistic.fixed_step_descent(
-            blocks, d + 1, steps, DESCENT_LEARNING_RATE, DESCENT_PENALTY
+            blocks, d + 1, steps, DESCENT_LEARNING_RATE, DESCENT_PENALTY, mean=mean, std=std, append_ones=True
         )
     finally:
         blk.release(blocks)
-    return theta, losses, n, scaled
+    return theta, losses, n, raw, LogisticModel(theta[:-1], float(theta[-1]), mean, std)
 
 
 def legendary_penalised_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean log-loss after each of the 1,200 penalised descent steps."""
-    _, losses, _, _ = penalised_descent(spark, data_dir)
+    _, losses, _, _, _ = penalised_descent(spark, data_dir)
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(losses)], "step int, loss double")
 
 
 def legendary_penalised_descent_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows used, final loss and training accuracy of the descent's last coefficients."""
-    theta, losses, n, scaled = penalised_descent(spark, data_dir)
-    model = LogisticModel(theta[:-1], float(theta[-1]))
-    hit = (model.predict(F.slice("features", 1, len(theta) - 1)) == F.col("label")).cast("double")
-    acc = scaled.agg(F.avg(hit).alias("accuracy")).first()["accuracy"]
+    _, losses, n, rows, model = penalised_descent(spark, data_dir)
+    hit = (model.predict("features") == F.col("label")).cast("double")
+    acc = rows.agg(F.avg(hit).alias("accuracy")).first()["accuracy"]
     return spark.createDataFrame([(n, losses[-1] if losses else None, acc)], "n bigint, final_loss double, accuracy double")

@@ -184,7 +184,7 @@ def test_model_save_load_round_trip(spark, scratch):
 def test_penalised_descent_matches_numpy(spark, sf0001):
     from quarry.plans import creatures
 
-    theta, losses, n, _ = creatures.penalised_descent(spark, sf0001, steps=25)
+    theta, losses, n, _, _ = creatures.penalised_descent(spark, sf0001, steps=25)
     raw = creatures.feature_rows(spark, sf0001, type_counts=True).toPandas()
     X = np.vstack(raw["features"].to_numpy())
     y = raw["label"].to_numpy()

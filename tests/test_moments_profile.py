@@ -143,3 +143,18 @@ def test_file_row_ids_unique_and_stable(spark, sf001):
     ra, rb = sorted(map(tuple, a.collect())), sorted(map(tuple, b.collect()))
     assert ra == rb
     assert len({r for r, _ in ra}) == len(ra) == spark.read.parquet(path).count()
+
+
+def test_array_scaler_matches_numpy(spark):
+    from quarry.operators.scaling import fit_array_scaler
+
+    rng = np.random.default_rng(4)
+    X = rng.normal(3, 2, size=(50, 3))
+    X[:, 2] = 7.0
+    df = spark.createDataFrame([([float(v) for v in x],) for x in X], "features array<double>")
+    for ddof in (0, 1):
+        sc = fit_array_scaler(df, "features", 3, ddof=ddof)
+        assert np.allclose(sc.means, X.mean(axis=0)) and np.allclose(sc.stds, X.std(axis=0, ddof=ddof))
+        scaled = np.array([r[0] for r in df.select(sc.scaled_array("features")).collect()])
+        assert np.allclose(scaled[:, :2], (X[:, :2] - X[:, :2].mean(axis=0)) / X[:, :2].std(axis=0, ddof=ddof))
+        assert np.all(scaled[:, 2] == 0.0)
