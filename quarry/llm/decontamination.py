@@ -1,13 +1,13 @@
 """Benchmark passages in training documents, found with a positional index.
 
 1. A pass over the documents counts how often each benchmark word occurs.
-2. Every benchmark window (13 consecutive words, or a shorter item whole) gets
-   its rarest words as anchors, each with its offset in the window.
+2. Every benchmark window (13 consecutive words, or a shorter item whole) marks
+   its rarest words as anchors.
 3. A second pass stores the postings of anchor words: document and position.
-   Postings shifted back by their offsets meet at the start of a window. Where
-   all anchors of a window meet exactly, the phrase is a candidate; where they
-   meet within a few words, it is a proximity match.
-4. The candidate places are compared with the whole window in the text.
+   The position of a posting less that of the anchor in its item is where the
+   item would start. Anchors that agree on it propose an exact phrase; anchors
+   that agree within a few words are a proximity match.
+4. Each proposed place is compared with the item word by word.
 
 NULL and empty texts or items have no words and match nothing. Every input row
 gives one output row, also where ids repeat or are NULL. Texts are read whole.
@@ -24,7 +24,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 from pyspark.sql.window import Window
 
 from quarry.llm.bits import bit_table, may_contain
-from quarry.llm.words import LETTERS, blocks, hash_words, ngrams, phrase_hashes, ragged
+from quarry.llm.words import LETTERS, blocks, hash_words, ragged
 from quarry.session import materialize
 
 WINDOW = 13
@@ -32,23 +32,11 @@ ANCHORS = 3
 NEAR_WORDS = 4
 
 
-def _benchmark_windows(size: int):
-    def windows(batches):
-        for batch in blocks(batches):
-            words = hash_words(batch.column("text"), LETTERS)
-            grams = ngrams(words, size)
-            lengths = np.minimum(np.repeat(words.counts, grams.counts), size)
-            starts = np.repeat(words.rows[:-1], grams.counts) + ragged(np.zeros(len(grams.counts), np.int64), grams.counts)
-            terms = pa.ListArray.from_arrays(
-                pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                pa.array(words.hashes[ragged(starts, lengths)].view(np.int64)),
-            )
-            items = batch.column("item").take(pa.array(np.repeat(np.arange(len(batch)), grams.counts)))
-            yield pa.RecordBatch.from_arrays(
-                [items, pa.array(grams.hashes.view(np.int64)), terms], ["item", "window", "terms"]
-            )
-
-    return windows
+def _item_words(batches):
+    for batch in blocks(batches):
+        words = hash_words(batch.column("text"), LETTERS)
+        terms = pa.ListArray.from_arrays(pa.array(words.rows, pa.int32()), pa.array(words.hashes.view(np.int64)))
+        yield pa.RecordBatch.from_arrays([batch.column("item"), terms], ["item", "terms"])
 
 
 def _count_words(known):
@@ -79,45 +67,63 @@ def _postings(known):
     return index
 
 
-def anchors(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``(window, term, offset, n_anchors)``: each window's words that are rarest in ``docs``."""
-    terms = windows.select("window", F.posexplode("terms").alias("offset", "term"))
+def anchors(texts: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``(item, place, term, enough)``: words of items that are among the rarest of a window.
+
+    ``enough`` is the least number of anchors that a matching window has.
+    """
+    terms = items.select("item", F.size("terms").alias("size"), F.posexplode("terms").alias("place", "term"))
     known = bit_table(terms.select("term").distinct())
-    counts = docs.select("text").mapInArrow(_count_words(known), "term bigint, n bigint")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("n"))
-    of_window = Window.partitionBy("window")
+    counts = texts.select("text").mapInArrow(_count_words(known), "term bigint, n bigint")
+    last = F.greatest(F.col("size") - window, F.lit(0))
+    first = F.greatest(F.col("place") - window + 1, F.lit(0))
+    starts = F.sequence(first, F.least("place", last))
+    rarest = Window.partitionBy("item", "start").orderBy("n", "place")
     return (
-        terms.join(counts, "term")
-        .withColumn("rank", F.row_number().over(of_window.orderBy("n", "offset")))
+        terms.join(counts.groupBy("term").agg(F.sum("n").alias("n")), "term", "left")
+        .fillna(0, ["n"])
+        .withColumn("start", F.explode(starts))
+        .withColumn("rank", F.row_number().over(rarest))
         .where(F.col("rank") <= ANCHORS)
-        .select("window", "term", "offset", F.count("*").over(of_window).alias("n_anchors"))
+        .select("item", "place", "term", F.least("size", F.lit(ANCHORS)).alias("enough"))
+        .distinct()
     )
 
 
-def _verify(columns: list[str], text_col: str):
-    """Compare candidate places with the text; count the words inside matches."""
+def _verify(columns: list[str], text_col: str, window: int):
+    """Compare proposed places with the text; count the words inside matching windows."""
 
     def verify(batches):
         for batch in blocks(batches, text_col):
             words = hash_words(batch.column(text_col), LETTERS)
             places = batch.column("_places")
-            lengths = pa.compute.fill_null(pa.compute.list_value_length(places), 0).to_numpy(zero_copy_only=False)
+            per_row = pa.compute.fill_null(pa.compute.list_value_length(places), 0).to_numpy(zero_copy_only=False)
             flat = places.flatten()
-            row = np.repeat(np.arange(len(batch)), lengths)
-            start, size, window = (flat.field(i).to_numpy(zero_copy_only=False) for i in range(3))
-            end = start + size + words.rows[row]
-            start = start + words.rows[row]
-            fits = (start >= words.rows[row]) & (end <= words.rows[row + 1])
-            found = np.flatnonzero(fits)
-            same = phrase_hashes(words.hashes, start[found], size[found]).view(np.int64) == window[found]
-            found = found[same]
+            row = np.repeat(np.arange(len(batch)), per_row)
+            begin, terms = flat.field(0).to_numpy(zero_copy_only=False), flat.field(2)
+            size = pa.compute.list_value_length(terms).to_numpy(zero_copy_only=False).astype(np.int64)
+            place = np.repeat(np.arange(len(row)), size)
+            at = ragged(begin + words.rows[row], size)
+            inside = (at >= words.rows[row][place]) & (at < words.rows[row + 1][place])
+            same = np.zeros(len(at), bool)
+            same[inside] = words.hashes.view(np.int64)[at[inside]] == terms.flatten().to_numpy()[inside]
+            # a window matches if all of its words do
+            agree = np.concatenate([[0], np.cumsum(same)])
+            ends = np.cumsum(size)
+            need = np.minimum(size, window)
+            starts = ragged(ends - size, size - need + 1)
+            of = np.repeat(np.arange(len(size)), size - need + 1)
+            full = agree[starts + need[of]] - agree[starts] == need[of]
+            starts, of = starts[full], of[full]
             cover = np.zeros(len(words.hashes) + 1, np.int64)
-            np.add.at(cover, start[found], 1)
-            np.add.at(cover, end[found], -1)
+            if len(starts):
+                np.add.at(cover, at[starts], 1)
+                np.add.at(cover, at[starts] + need[of], -1)
             hit = np.concatenate([[0], np.cumsum(np.cumsum(cover[:-1]) > 0)])
+            found = np.unique(of)
             matched = pa.ListArray.from_arrays(
                 pa.array(np.searchsorted(row[found], np.arange(len(batch) + 1)), pa.int32()),
-                flat.field(3).take(pa.array(found)),
+                flat.field(1).take(pa.array(found)),
             )
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in columns]
@@ -137,41 +143,36 @@ def find_benchmark_passages(
 
     ``benchmark`` has the columns ``item_id`` and ``text``.
     """
-    added = ["n_words", "n_hit", "items", "near_items"]
-    docs = docs.drop(*[c for c in added if c not in (id_col, text_col)])
+    docs = docs.drop("n_words", "n_hit", "items", "near_items")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    windows = materialize(
-        benchmark.select(F.col("item_id").cast("string").alias("item"), "text").mapInArrow(
-            _benchmark_windows(window), "item string, window bigint, terms array<bigint>"
-        )
-    )
-    phrases = windows.groupBy("window").agg(F.first("terms").alias("terms"), F.collect_set("item").alias("items"))
-    marks = materialize(anchors(texts, phrases))
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
+    items = items.mapInArrow(_item_words, "item string, terms array<bigint>").where(F.size("terms") > 0)
+    # equal texts are searched once, for all their ids
+    items = items.groupBy("terms").agg(F.collect_set("item").alias("items"))
+    items = materialize(items.select(F.xxhash64("terms").alias("item"), "terms", "items"))
+    marks = materialize(anchors(texts, items, window))
     known = bit_table(marks.select("term").distinct())
     id_type = docs.schema[id_col].dataType.simpleString()
     postings = texts.mapInArrow(_postings(known), f"term bigint, id {id_type}, position bigint")
-    meets = materialize(
-        postings.join(marks, "term").select("id", "window", (F.col("position") - F.col("offset")).alias("start"), "offset", "n_anchors")
-    )
-    complete = F.count_distinct("offset") == F.first("n_anchors")
-    exact = meets.groupBy("id", "window", "start").agg(complete.alias("all")).where("all")
-    cell = F.floor(F.col("start") / NEAR_WORDS)
-    near = meets.withColumn("cell", F.explode(F.array(cell, cell + 1)))
-    near = near.groupBy("id", "window", "cell").agg(complete.alias("all")).where("all")
-    # a window that also occurs exactly is no proximity match
-    near = (
-        near.select("id", "window", F.lit(0).alias("exact"))
-        .union(exact.select("id", "window", F.lit(1)))
-        .groupBy("id", "window").agg(F.max("exact").alias("exact")).where("exact = 0")
+    begin = F.col("position") - F.col("place")
+    meets = postings.join(marks, "term").select("id", "item", begin.alias("begin"), "place", "enough")
+    agree = F.count_distinct("place") >= F.first("enough")
+    cell = F.floor(F.col("begin") / NEAR_WORDS)
+    close = (
+        meets.withColumn("cell", F.explode(F.array(cell, cell + 1)))
+        .groupBy("id", "item", "cell")
+        .agg(agree.alias("agree"), F.collect_set(F.struct("begin", "place")).alias("meets"), F.first("enough").alias("enough"))
+        .where("agree")
     )
-    place = F.struct("start", F.size("terms").cast("bigint").alias("size"), "window", "items")
-    none = F.lit(None).cast("array<string>")
+    begins = F.array_distinct(F.transform("meets", lambda m: m["begin"]))
+    exact = F.filter(begins, lambda b: F.size(F.filter("meets", lambda m: m["begin"] == b)) >= F.col("enough"))
+    close = close.groupBy("id", "item").agg(F.array_distinct(F.flatten(F.collect_list(exact))).alias("begins"))
+    places = F.transform("begins", lambda b: F.struct(b.alias("begin"), F.col("items").alias("items"), F.col("terms").alias("terms")))
+    near = F.when(F.size("begins") == 0, F.col("items"))
     found = (
-        exact.join(phrases, "window").select("id", place.alias("place"), none.alias("near"))
-        .unionByName(near.join(phrases, "window").select("id", F.col("items").alias("near")), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.collect_list("place").alias("_places"), F.array_distinct(F.flatten(F.collect_set("near"))).alias("_near"))
-        .withColumnRenamed("id", "_id")
+        close.join(items, "item")
+        .groupBy(F.col("id").alias("_id"))
+        .agg(F.flatten(F.collect_list(places)).alias("_places"), F.array_distinct(F.flatten(F.collect_set(near))).alias("_near"))
     )
     joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
     passed = [*docs.columns, "_near"]
@@ -179,7 +180,7 @@ def find_benchmark_passages(
     schema.add("n_words", LongType()).add("n_hit", LongType())
     schema.add("_matched", ArrayType(ArrayType(StringType())))
     none = F.array().cast("array<string>")
-    return joined.mapInArrow(_verify(passed, text_col), schema).select(
+    return joined.mapInArrow(_verify(passed, text_col, window), schema).select(
         *docs.columns, "n_words", "n_hit",
         F.sort_array(F.array_distinct(F.flatten("_matched"))).alias("items"),
         F.sort_array(F.coalesce("_near", none)).alias("near_items"),

@@ -41,7 +41,7 @@ STEP = 1.25
 FILTER_BITS = 26
 PROBES = 6
 END = 0x5EED0FE2D
-#: Tokens that a counting task gathers before it sums them up.
+#: Keys that a counting task gathers before it sums them up.
 PART = 4_000_000
 
 
@@ -104,24 +104,27 @@ def _bigrams(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(0xC2B2AE3D27D4EB4F) + second)
 
 
-def _sum_parts(batches, take):
-    """``take`` gives (keys, companions, tokens seen); yields each part's sums."""
-    keys, others, seen = [], [], 0
+def _sum_up(batches, take):
+    """Occurrences per key over a whole task: (keys, companions, counts, tokens seen).
 
-    def part():
-        key, first, n = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
-        return key, np.concatenate(others)[first], n, seen
+    ``take`` gives keys, companions and the number of tokens of one block. Sums
+    are formed every ``PART`` keys, so memory follows the distinct keys.
+    """
+    parts, fresh, seen = [], 0, 0
+
+    def merge():
+        keys, others, counts = (np.concatenate(x) for x in zip(*parts))
+        key, first, of = np.unique(keys, return_index=True, return_inverse=True)
+        return key, others[first], np.bincount(of, counts).astype(np.int64)
 
     for batch in blocks(batches):
-        key, other, n = take(_tokens(batch.column("text")))
-        keys.append(key)
-        others.append(other)
-        seen += n
-        if seen >= PART:
-            yield part()
-            keys, others, seen = [], [], 0
+        keys, others, n = take(_tokens(batch.column("text")))
+        parts.append((keys, others, np.ones(len(keys), np.int64)))
+        fresh, seen = fresh + len(keys), seen + n
+        if fresh >= PART:
+            parts, fresh = [merge()], 0
     if seen:
-        yield part()
+        yield *merge(), seen
 
 
 def _table(**columns: np.ndarray) -> pa.RecordBatch:
@@ -129,7 +132,7 @@ def _table(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_words(batches):
-    for key, _, n, _ in _sum_parts(batches, lambda t: (t.hashes, t.hashes, len(t.hashes))):
+    for key, _, n, _ in _sum_up(batches, lambda t: (t.hashes, t.hashes, len(t.hashes))):
         yield _table(term=key, n=n)
 
 
@@ -147,7 +150,7 @@ def _count_bigrams(model, candidates=None):
                 grams, at = grams[kept], at[kept]
             return grams, tokens.hashes[at], len(tokens.hashes)
 
-        for gram, first, n, seen in _sum_parts(batches, take):
+        for gram, first, n, seen in _sum_up(batches, take):
             kept = n >= SHARE * seen if candidates is None else slice(None)
             yield _table(gram=gram[kept], first=first[kept], n=n[kept])
 

@@ -133,11 +133,3 @@ def add_ends(words: Words, mark: int) -> Words:
     hashes[np.arange(len(words.hashes)) + words.row_of()] = words.hashes
     return Words(hashes, words.rows + np.arange(len(words.rows)))
 
-
-def phrase_hashes(hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The hash that ``ngrams`` gives to the words ``start`` up to ``start + size``."""
-    total = np.zeros(len(starts), np.uint64)
-    for j in range(int(sizes.max()) if len(sizes) else 0):
-        there = np.flatnonzero(sizes > j)
-        total[there] += hashes[starts[there] + j] * _PLACE[j % 256]
-    return mix(total + sizes.astype(np.uint64))
