@@ -14,7 +14,7 @@ import re
 import numpy as np
 
 #: Characters with the Unicode property White_Space.
-SPACES = r"\t-\r \x85\xa0  -     　"
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Pieces kept per worker; all are dropped when there are more.
 KEPT = 500_000

@@ -133,3 +133,11 @@ def add_ends(words: Words, mark: int) -> Words:
     hashes[np.arange(len(words.hashes)) + words.row_of()] = words.hashes
     return Words(hashes, words.rows + np.arange(len(words.rows)))
 
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` words from each start, from prefix sums."""
+    power, inverse = _power_tables(max(len(hashes), 1))
+    total = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * power[: len(hashes)], out=total[1:])
+    return mix((total[starts + size] - total[starts]) * inverse[starts])
