@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-BITS = 24
+BITS = 26
 _MASK = np.uint64((1 << BITS) - 1)
 
 
@@ -28,7 +28,7 @@ def _tables(batches):
 def bit_table(hashes: DataFrame) -> Broadcast:
     """Broadcast bit table of the one non-NULL bigint column of ``hashes``.
 
-    The driver receives one table of 2 MB from each of at most 16 tasks.
+    The driver receives one table of 8 MB from each of at most 16 tasks.
     """
     total = np.zeros(1 << (BITS - 3), np.uint8)
     for row in hashes.coalesce(16).mapInArrow(_tables, "bits binary").toLocalIterator():

@@ -16,9 +16,10 @@ turns this into equality of short keys:
   shingles, and at last its single shingles. Sets that link always share a key
   at the first of these levels where either of them has enough.
 
-Documents that share a key are compared exactly, first with the least and the
-greatest document of the key; pairs that these links leave in different
-components are compared one by one.
+Documents that share a key are compared exactly: each first with the least document
+that it shares a key with. Where this leaves the documents of a key in different
+components, they are compared with its least and greatest document, and at last
+with each other.
 
 NULL and empty texts have no shingles and link with nothing; a text of fewer than
 five words is one shingle. Repeated rows and copies link. A row with a NULL id is
@@ -42,6 +43,11 @@ SHINGLE = 5
 SAMPLE = 10_000
 COMMON = 0.003
 
+#: Bits of a key, and bytes of a shingle in a stored set. Equal keys of different
+#: segments only cost a comparison.
+KEY_BITS = 48
+SHINGLE_BYTES = 5
+
 #: Least set size of each band: a set links at most with the bands beside its own.
 BANDS = [1]
 while BANDS[-1] < 2**40:
@@ -92,7 +98,7 @@ def _segments(row, part, h, need, n_rows):
 
 def _keys(total, salt, band, level):
     tag = mix(salt * np.uint64(8) + np.uint64(level) + (band.astype(np.uint64) << np.uint64(40)))
-    return mix(total + tag)
+    return mix(total + tag) >> np.uint64(64 - KEY_BITS)
 
 
 def join_keys(sets: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -158,18 +164,36 @@ def _emit_keys(common, shared=None):
 
 
 def _emit_sets(wanted):
+    """Shingle sets of the wanted documents, each shingle cut to its first bytes."""
+
     def emit(batches):
         for batch in blocks(batches):
             there = pa.array(may_contain(wanted.value, batch.column("mark").to_numpy().view(np.uint64)))
             batch = batch.filter(there)
             if len(batch):
                 sets = shingle_sets(batch.column("text"))
-                shingles = pa.ListArray.from_arrays(pa.array(sets.rows, pa.int32()), pa.array(sets.hashes.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column("id"), shingles], ["id", "shingles"])
+                data = sets.hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
+                cuts = (sets.rows * SHINGLE_BYTES).tolist()
+                packed = pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("id"), packed], ["id", "shingles"])
 
     return emit
 
 
+def _similar(batches):
+    """The pairs whose sets overlap enough, counted exactly."""
+    for batch in batches:
+        sets = [batch.column(c).to_pylist() for c in ("set_a", "set_b")]
+        keep = []
+        for a, b in zip(*(map(lambda x: np.frombuffer(x, f"V{SHINGLE_BYTES}"), side) for side in sets)):
+            small = np.zeros((len(a) + len(b), 8), np.uint8)
+            small[:, :SHINGLE_BYTES] = np.concatenate([a, b]).view(np.uint8).reshape(-1, SHINGLE_BYTES)
+            merged = np.sort(small.view(np.uint64).ravel())
+            both = int((merged[1:] == merged[:-1]).sum())
+            keep.append(100 * both >= 75 * (len(merged) - both))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+
 def _all_shingles(batches):
     for batch in blocks(batches):
         yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("text")).hashes.view(np.int64))], ["shingle"])
@@ -186,19 +210,12 @@ def common_shingles(texts: DataFrame, n_texts: int) -> np.ndarray:
     return np.sort(found.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
 
 
-def _verify(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+def _verify(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose sets are similar enough."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    wanted = bit_table(ends.select(F.xxhash64("id")))
-    sets = texts.select("id", "text", F.xxhash64("id").alias("mark"))
-    id_type = texts.schema["id"].dataType.simpleString()
-    sets = sets.mapInArrow(_emit_sets(wanted), f"id {id_type}, shingles array<bigint>")
-    sets = materialize(sets.join(ends, "id", "left_semi"))
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    joined = pairs.join(side("a"), "a").join(side("b"), "b")
-    similar = 100 * both >= 75 * (F.size("set_a") + F.size("set_b") - both)
-    return materialize(joined.where(similar).select("a", "b").distinct())
+    first = side("a").join(pairs.select("a").distinct(), "a", "left_semi")
+    joined = pairs.join(first, "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+    return materialize(joined.mapInArrow(_similar, joined.select("a", "b").schema).distinct())
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -220,28 +237,39 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = f"key bigint, id {id_type}"
     keys = known.mapInArrow(_emit_keys(common), schema).groupBy("key").count()
     keys = materialize(keys.where("count > 1").select("key"))
-    members = known.mapInArrow(_emit_keys(common, bit_table(keys)), schema).join(keys, "key").distinct()
-    ends = members.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low <> high")
-    members = materialize(members.join(ends, "key"))
-    pairs = members.select(F.explode(F.array("low", "high")).alias("a"), F.col("id").alias("b"))
-    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = materialize(pairs.distinct())
-    links = materialize(links.unionByName(_verify(known, pairs)))
+    dealt = known.mapInArrow(_emit_keys(common, bit_table(keys)), schema).repartition("key")
+    least, most = F.min("id").alias("low"), F.max("id").alias("high")
+    owners = dealt.groupBy("key").agg(least, most, F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
+    # of keys with the same documents, one is enough
+    owners = owners.where("low <> high").groupBy("low", "high", "n", "who").agg(F.min("key").alias("key"))
+    members = materialize(dealt.join(owners.select("key", "low", "high"), "key"))
+    wanted = bit_table(members.select(F.xxhash64("id")).distinct())
+    sets = known.select("id", "text", F.xxhash64("id").alias("mark"))
+    sets = materialize(sets.mapInArrow(_emit_sets(wanted), f"id {id_type}, shingles binary"))
+
+    def compare(pairs: DataFrame, tried: DataFrame | None) -> DataFrame:
+        pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        return materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+
+    tried = compare(members.groupBy(F.col("id").alias("b")).agg(F.min("low").alias("a")), None)
+    links = materialize(links.unionByName(_verify(sets, tried)))
     found = materialize(components(links))
-
-    # keys whose documents are still apart: compare the pairs that the first step left out
-    placed = members.join(found, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), F.count("*").alias("n"))
-    placed = placed.join(apart.where("x <> y and n > 2").select("key"), "key")
-    placed = placed.join(profile.groupBy("id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")), "id")
-    other = placed.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "least", "most")])
-    left = placed.join(other, "key").where(
-        "id < id_b and component <> component_b and 4 * most >= 3 * least_b and 4 * most_b >= 3 * least"
-    )
-    left = left.select(F.col("id").alias("a"), F.col("id_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    left = materialize(left)
-    if not left.isEmpty():
-        found = components(links.unionByName(_verify(known, left)))
+    sizes = profile.groupBy("id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    # keys whose documents are still apart: first against the key's ends, then every pair left
+    for every_pair in (False, True):
+        placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        placed = materialize(placed.join(apart.select("key"), "key").join(sizes, "id"))
+        other = placed.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "least", "most")])
+        near = "component <> component_b and 4 * most >= 3 * least_b and 4 * most_b >= 3 * least"
+        one = placed if every_pair else placed.where("id = low or id = high")
+        pairs = one.join(other, "key").where(near).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+        pairs = compare(pairs, tried)
+        if pairs.isEmpty():
+            continue
+        tried = tried.unionByName(pairs)
+        links = materialize(links.unionByName(_verify(sets, pairs)))
+        found = materialize(components(links))
     return profile.select("id", "n_shingles").join(found, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )
