@@ -51,13 +51,15 @@ def _misra_gries(capacity: int, col: str):
 
 
 def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters, lowering all by the next count."""
+    """Keep at most ``capacity`` counters, lowering all by the next count.
+
+    Counters that reach zero stay: their items may still rank if all are rare.
+    """
     if len(counts) <= capacity:
         return counts
     ordered = counts.sort_values(ascending=False, kind="mergesort")
     cut = ordered.iloc[capacity]
-    kept = ordered.iloc[:capacity] - cut
-    return kept[kept > 0]
+    return ordered.iloc[:capacity] - cut
 
 
 def heavy_hitters(

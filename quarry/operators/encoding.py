@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ranks import exact_rank
 
+#: Categories that become columns, by default; each widens every row.
 MAX_VOCABULARY = 10000
 
 
@@ -35,11 +36,13 @@ def label_codes(df: DataFrame, col: str, name: str = "category", index: str = "i
     return ranked.select(name, F.col(index).cast("int"))
 
 
-def vocabulary_list(vocab: DataFrame, value: str, order: str | None = None) -> list[str]:
-    """Bring a category list to the driver; refuses lists beyond ``MAX_VOCABULARY``."""
-    rows = vocab.select(value, *([order] if order else [])).limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"vocabulary of {value} has more than {MAX_VOCABULARY} entries")
+def vocabulary_list(
+    vocab: DataFrame, value: str, order: str | None = None, max_size: int = MAX_VOCABULARY
+) -> list[str]:
+    """Bring a category list to the driver; raises if it has more than ``max_size`` entries."""
+    rows = vocab.select(value, *([order] if order else [])).limit(max_size + 1).collect()
+    if len(rows) > max_size:
+        raise ValueError(f"vocabulary of {value} has more than {max_size} entries")
     if order:
         rows = sorted(rows, key=lambda r: r[1])
     return [r[0] for r in rows]

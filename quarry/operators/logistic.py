@@ -127,7 +127,7 @@ def newton_fit(
     A model stops when half its Newton decrement, which estimates how far
     the loss still is above the minimum, drops below ``tol`` per row. On
     separable data the loss only approaches 0, and the fit stops as soon as
-    it is that close.
+    it is that close. Raises if a model has not converged after ``max_iter`` passes.
     """
     k = d + 1
     pen = np.full(k, l2)
@@ -167,6 +167,8 @@ def newton_fit(
                 done[m] = True
             else:
                 thetas[m] = theta - step
+    if not all(done):
+        raise RuntimeError(f"{done.count(False)} of {len(specs)} models have not converged after {max_iter} passes")
     models = []
     for m, spec in enumerate(specs):
         theta = prev[m][1] if prev[m] is not None else thetas[m]

@@ -29,6 +29,14 @@ def top_k(df: DataFrame, k: int, desc: Sequence, asc: Sequence = ()) -> DataFram
     return df.orderBy(*order).limit(k)
 
 
+def ranked_top_k(df: DataFrame, k: int, desc: Sequence, asc: Sequence = ()) -> DataFrame:
+    """``top_k`` with a first column ``rank``, 1 to k; only k rows are numbered."""
+    order = [c.desc_nulls_last() for c in _as_cols(desc)]
+    order += [c.asc_nulls_last() for c in _as_cols(asc)]
+    rank = F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank")
+    return top_k(df, k, desc, asc).select(rank, *df.columns)
+
+
 def top_k_per_group(
     df: DataFrame,
     group: Sequence,

@@ -22,7 +22,7 @@ def split_items(col: str | Column, sep: str = ";") -> Column:
 
 def clean_item(item: Column, trim: bool = False, fold_case: bool = False) -> Column:
     if trim:
-        item = F.trim(item)
+        item = F.regexp_replace(item, r"(?U)^\s+|\s+$", "")
     if fold_case:
         item = F.lower(item)
     return item

@@ -50,33 +50,34 @@ GROUP BY tag
 
 def top_ten_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent non-empty tags, ties by tag."""
-    return ranking.top_k(tag_counts(spark, data_dir), 10, ["cnt"], ["tag"])
+    return ranking.ranked_top_k(tag_counts(spark, data_dir), 10, ["cnt"], ["tag"])
 
 
 TOP_TEN_TAGS_SQL = f"""
-SELECT tag, cnt FROM ({TAG_COUNTS_SQL}) ORDER BY cnt DESC, tag LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY cnt DESC, tag) AS INTEGER) AS rank, tag, cnt
+FROM ({TAG_COUNTS_SQL}) ORDER BY cnt DESC, tag LIMIT 10
 """
 
 
 def top_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The single most frequent non-empty tag with its count."""
-    return ranking.top_k(tag_counts(spark, data_dir), 1, ["cnt"], ["tag"])
+    return ranking.top_k(tag_counts(spark, data_dir), 1, ["cnt"], ["tag"]).withColumnRenamed("tag", "top_tag")
 
 
 TOP_TAG_SQL = f"""
-SELECT tag, cnt FROM ({TAG_COUNTS_SQL}) ORDER BY cnt DESC, tag LIMIT 1
+SELECT tag AS top_tag, cnt FROM ({TAG_COUNTS_SQL}) ORDER BY cnt DESC, tag LIMIT 1
 """
 
 
 def top_tags_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent tags after trimming blanks and folding case."""
+    """The ten most frequent tags after trimming white space and folding case."""
     counts = tags.item_counts(_artists(spark, data_dir), "tags_lastfm", trim=True, fold_case=True)
-    return ranking.top_k(counts, 10, ["cnt"], ["tag"])
+    return ranking.ranked_top_k(counts, 10, ["cnt"], ["tag"])
 
 
 TOP_TAGS_NORMALISED_SQL = """
-SELECT tag, count(*) AS cnt
-FROM (SELECT lower(trim(unnest(string_split(tags_lastfm, ';')))) AS tag FROM artists)
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, tag) AS INTEGER) AS rank, tag, count(*) AS cnt
+FROM (SELECT lower(regexp_replace(unnest(string_split(tags_lastfm, ';')), '^\\s+|\\s+$', '', 'g')) AS tag FROM artists)
 WHERE tag <> ''
 GROUP BY tag ORDER BY cnt DESC, tag LIMIT 10
 """
@@ -84,18 +85,14 @@ GROUP BY tag ORDER BY cnt DESC, tag LIMIT 10
 
 def max_scrobbles_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag: the highest play count among artists carrying it, and how many carry it."""
-    rows = tags.explode_items(
-        _artists(spark, data_dir), "tags_lastfm", ["mbid", "scrobbles_lastfm"], "tag"
-    )
-    return rows.groupBy("tag").agg(
-        F.max("scrobbles_lastfm").alias("max_scrobbles"),
-        F.count_distinct("mbid").alias("n_artists"),
-    )
+    own = F.array_distinct(tags.split_items("tags_lastfm"))
+    rows = _artists(spark, data_dir).select("scrobbles_lastfm", F.explode(own).alias("tag")).where("tag <> ''")
+    return rows.groupBy("tag").agg(F.max("scrobbles_lastfm").alias("max_scrobbles"), F.count("*").alias("n_artists"))
 
 
 MAX_SCROBBLES_PER_TAG_SQL = """
-SELECT tag, max(scrobbles_lastfm) AS max_scrobbles, count(DISTINCT mbid) AS n_artists
-FROM (SELECT mbid, scrobbles_lastfm, unnest(string_split(tags_lastfm, ';')) AS tag
+SELECT tag, max(scrobbles_lastfm) AS max_scrobbles, count(*) AS n_artists
+FROM (SELECT scrobbles_lastfm, unnest(list_distinct(string_split(tags_lastfm, ';'))) AS tag
       FROM artists)
 WHERE tag <> ''
 GROUP BY tag
@@ -118,7 +115,8 @@ FROM artists GROUP BY country_mb
 
 def top_tags_by_country(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The k most frequent tags among the artists of each catalogue country."""
-    rows = tags.explode_items(_artists(spark, data_dir), "tags_lastfm", ["country_mb"], "tag")
+    known = _artists(spark, data_dir).where(F.col("country_mb").isNotNull())
+    rows = tags.explode_items(known, "tags_lastfm", ["country_mb"], "tag")
     counts = rows.groupBy("country_mb", "tag").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = ranking.top_k_per_group(counts, ["country_mb"], k, ["cnt"], ["tag"])
     return ranked.select("country_mb", F.col("rank").cast("int"), "tag", "cnt")
@@ -129,7 +127,8 @@ SELECT country_mb, CAST(rank AS INTEGER) AS rank, tag, cnt FROM (
   SELECT country_mb, tag, cnt,
          row_number() OVER (PARTITION BY country_mb ORDER BY cnt DESC, tag) AS rank
   FROM (SELECT country_mb, tag, count(*) AS cnt
-        FROM (SELECT country_mb, unnest(string_split(tags_lastfm, ';')) AS tag FROM artists)
+        FROM (SELECT country_mb, unnest(string_split(tags_lastfm, ';')) AS tag FROM artists
+              WHERE country_mb IS NOT NULL)
         WHERE tag <> '' GROUP BY country_mb, tag))
 WHERE rank <= 3
 """
@@ -150,25 +149,23 @@ def top_artists_of_top_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Among artists carrying any of the ten top tags, the ten names with the most plays.
 
     One global list, not one per tag. Namesakes merge: a name's play count is
-    the highest among the artists carrying it.
+    the highest among the artists carrying it. Artists without a name form one
+    group; names without a play count rank last.
     """
     rows = _top_tag_rows(spark, data_dir, ["artist_lastfm", "scrobbles_lastfm"])
-    per_name = (
-        rows.where(F.col("artist_lastfm").isNotNull() & F.col("scrobbles_lastfm").isNotNull())
-        .groupBy("artist_lastfm")
-        .agg(F.max("scrobbles_lastfm").alias("scrobbles"))
-    )
-    return ranking.top_k(per_name, 10, ["scrobbles"], ["artist_lastfm"])
+    per_name = rows.groupBy("artist_lastfm").agg(F.max("scrobbles_lastfm").alias("scrobbles"))
+    return ranking.ranked_top_k(per_name, 10, ["scrobbles"], ["artist_lastfm"])
 
 
 TOP_ARTISTS_OF_TOP_TAGS_SQL = f"""
 WITH top_tags AS (SELECT tag FROM ({TAG_COUNTS_SQL}) ORDER BY cnt DESC, tag LIMIT 10),
      rows AS (SELECT artist_lastfm, scrobbles_lastfm,
                      unnest(string_split(tags_lastfm, ';')) AS tag FROM artists)
-SELECT artist_lastfm, max(scrobbles_lastfm) AS scrobbles
-FROM rows JOIN top_tags USING (tag)
-WHERE artist_lastfm IS NOT NULL AND scrobbles_lastfm IS NOT NULL
-GROUP BY artist_lastfm ORDER BY scrobbles DESC, artist_lastfm LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY scrobbles DESC NULLS LAST, artist_lastfm NULLS LAST) AS INTEGER) AS rank,
+       artist_lastfm, scrobbles
+FROM (SELECT artist_lastfm, max(scrobbles_lastfm) AS scrobbles
+      FROM rows JOIN top_tags USING (tag) GROUP BY artist_lastfm)
+ORDER BY rank LIMIT 10
 """
 
 
@@ -202,11 +199,11 @@ WHERE rank <= 3
 def top_scrobbled_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every artist whose play count equals the catalogue maximum; ties kept."""
     df = _artists(spark, data_dir).select("mbid", "artist_lastfm", "scrobbles_lastfm")
-    return ranking.argmax_rows(df, "scrobbles_lastfm")
+    return ranking.argmax_rows(df, "scrobbles_lastfm").drop("scrobbles_lastfm")
 
 
 TOP_SCROBBLED_ARTISTS_SQL = """
-SELECT mbid, artist_lastfm, scrobbles_lastfm FROM artists
+SELECT mbid, artist_lastfm FROM artists
 WHERE scrobbles_lastfm IN (SELECT max(scrobbles_lastfm) FROM artists)
 """
 
@@ -240,11 +237,11 @@ def top_name_words_by_country(
     df = _artists(spark, data_dir).where(F.col("country_mb") == country)
     words = df.select(F.explode(F.split(F.lower("artist_lastfm"), " ", -1)).alias("word"))
     counts = words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    return ranking.top_k(counts, k, ["cnt"], ["word"])
+    return ranking.ranked_top_k(counts, k, ["cnt"], ["word"]).withColumnRenamed("word", "top_word")
 
 
 TOP_NAME_WORDS_BY_COUNTRY_SQL = """
-SELECT word, count(*) AS cnt
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, word) AS INTEGER) AS rank, word AS top_word, count(*) AS cnt
 FROM (SELECT unnest(string_split(lower(artist_lastfm), ' ')) AS word
       FROM artists WHERE country_mb = 'Russia')
 WHERE word <> ''
@@ -261,14 +258,16 @@ def tag_pair_cooccurrence(spark: SparkSession, data_dir: str, k: int = 100) -> D
     the candidate set grows until that bound proves the answer exact.
     """
     lists = _artists(spark, data_dir).select(tags.split_items("tags_lastfm").alias("items"))
-    return tags.top_cooccurring_pairs(lists, "items", k, item_name="tag", count_name="n_artists")
+    pairs = tags.top_cooccurring_pairs(lists, "items", k, item_name="tag", count_name="n_artists")
+    return ranking.ranked_top_k(pairs, k, ["n_artists"], ["tag_a", "tag_b"])
 
 
 TAG_PAIR_COOCCURRENCE_SQL = """
 WITH t AS (SELECT DISTINCT mbid, tag
            FROM (SELECT mbid, unnest(string_split(tags_lastfm, ';')) AS tag FROM artists)
            WHERE tag <> '')
-SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_artists
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, a.tag, b.tag) AS INTEGER) AS rank, 
+       a.tag AS tag_a, b.tag AS tag_b, count(*) AS n_artists
 FROM t a JOIN t b ON a.mbid = b.mbid AND a.tag < b.tag
 GROUP BY a.tag, b.tag ORDER BY n_artists DESC, tag_a, tag_b LIMIT 100
 """

@@ -502,23 +502,8 @@ DESCENT_LEARNING_RATE = 1.2
 DESCENT_PENALTY = 0.5
 
 
-_DESCENT_RUNS: dict = {}
-
-
 def penalised_descent(spark: SparkSession, data_dir: str, steps: int = DESCENT_STEPS):
-    """Run the penalised fixed-step descent; returns (theta, losses, n, feature rows, model).
-
-    The run is kept per session, table folder and step count, so the loss
-    history and the accuracy of the same descent share one run.
-    """
-    key = (spark.sparkContext.applicationId, data_dir, steps)
-    if key not in _DESCENT_RUNS:
-        _DESCENT_RUNS.clear()
-        _DESCENT_RUNS[key] = _run_penalised_descent(spark, data_dir, steps)
-    return _DESCENT_RUNS[key]
-
-
-def _run_penalised_descent(spark: SparkSession, data_dir: str, steps: int):
+    """Run the penalised fixed-step descent; returns (theta, losses, n, feature rows, model)."""
     raw = feature_rows(spark, data_dir, type_counts=True)
     d = len(STATS) + len(type_list(spark, data_dir))
     blocks = blk.to_blocks(raw)

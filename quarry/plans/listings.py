@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import approx, moments, profile, ranking, rowids
 from quarry.operators.quantiles import exact_quantiles
-from quarry.session import fresh_output_dir
+from quarry.session import fresh_output_dir, materialize
 from quarry.sources.files import read_csv, write_csv
 from quarry.sources.tables import read_table
 
@@ -65,7 +65,7 @@ FROM listings GROUP BY neighbourhood_group
 
 def merge_price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall price moments merged from the per-district summaries alone."""
-    return moments.merge_moments(price_moments_by_district(spark, data_dir))
+    return moments.merge_moments(materialize(price_moments_by_district(spark, data_dir)))
 
 
 MERGE_PRICE_MOMENTS_SQL = LISTING_PRICE_MEAN_VARIANCE_SQL
@@ -156,24 +156,26 @@ GROUP BY host_id HAVING count(DISTINCT id) >= 2
 
 def top_hosts_by_listings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k hosts with the most distinct listings, ties by host id."""
-    return ranking.top_k(_listings_per_host(spark, data_dir), k, ["n_listings"], ["host_id"])
+    return ranking.ranked_top_k(_listings_per_host(spark, data_dir), k, ["n_listings"], ["host_id"])
 
 
 TOP_HOSTS_BY_LISTINGS_SQL = """
-SELECT host_id, count(DISTINCT id) AS n_listings FROM listings
+SELECT CAST(row_number() OVER (ORDER BY count(DISTINCT id) DESC, host_id) AS INTEGER) AS rank, 
+       host_id, count(DISTINCT id) AS n_listings FROM listings
 GROUP BY host_id ORDER BY n_listings DESC, host_id LIMIT 10
 """
 
 
 def top_listings_by_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k most expensive listings (each listing once), ties by id."""
-    rows = _listings(spark, data_dir).select("id", "name", "price").where(F.col("price").isNotNull())
-    return ranking.top_k_distinct(rows, k, "price", "id")
+    rows = _listings(spark, data_dir).select("id", "price").where(F.col("price").isNotNull())
+    return ranking.ranked_top_k(ranking.top_k_distinct(rows, k, "price", "id"), k, ["price"], ["id"])
 
 
 TOP_LISTINGS_BY_PRICE_SQL = """
-SELECT DISTINCT id, name, price FROM listings WHERE price IS NOT NULL
-ORDER BY price DESC, id LIMIT 10
+SELECT CAST(row_number() OVER (ORDER BY price DESC, id) AS INTEGER) AS rank, id, price
+FROM (SELECT DISTINCT id, price FROM listings WHERE price IS NOT NULL)
+ORDER BY rank LIMIT 10
 """
 
 
@@ -280,9 +282,10 @@ def price_quartiles_by_district(spark: SparkSession, data_dir: str) -> DataFrame
     NULL quartiles.
     """
     df = _listings(spark, data_dir)
-    districts = df.select("neighbourhood_group").distinct()
+    districts = df.select(F.col("neighbourhood_group").alias("_district")).distinct()
     quart = exact_quantiles(df, "price", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, ["neighbourhood_group"])
-    return districts.join(quart, "neighbourhood_group", "left")
+    same = F.col("_district").eqNullSafe(F.col("neighbourhood_group"))
+    return districts.join(quart, same, "left").select(F.col("_district").alias("neighbourhood_group"), "q25", "q50", "q75")
 
 
 PRICE_QUARTILES_BY_DISTRICT_SQL = """

@@ -118,7 +118,8 @@ WHERE rank <= 3
 def top_words_by_rating(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten most used non-empty words in the reviews of each rating."""
     docs = _docs(spark, data_dir)
-    words = docs.select("Rating", F.explode("tokens").alias("word")).where(F.col("word") != "")
+    words = docs.select("Rating", F.explode("tokens").alias("word"))
+    words = words.where((F.col("word") != "") & F.col("Rating").isNotNull())
     counts = words.groupBy(F.col("Rating").alias("rating"), "word").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = ranking.top_k_per_group(counts, ["rating"], k, ["cnt"], ["word"])
     return ranked.select("rating", F.col("rank").cast("int"), "word", "cnt")
@@ -129,7 +130,7 @@ SELECT rating, CAST(rank AS INTEGER) AS rank, word, cnt FROM (
   SELECT rating, word, cnt, row_number() OVER (PARTITION BY rating ORDER BY cnt DESC, word) AS rank
   FROM (SELECT Rating AS rating, word, count(*) AS cnt
         FROM (SELECT Rating, unnest(tokens) AS word FROM ({_DOCS_SQL}))
-        WHERE word <> '' GROUP BY Rating, word))
+        WHERE word <> '' AND Rating IS NOT NULL GROUP BY Rating, word))
 WHERE rank <= 10
 """
 

@@ -83,5 +83,14 @@ def assert_same_rows(spark_rows, expected_rows, rel=1e-9, abs_tol=1e-9, ordered=
         assert rows_close(g, e, rel, abs_tol), f"{g} != {e}"
 
 
+def duck_columns(data_dir: str, sql: str) -> list[str]:
+    con = duck(data_dir)
+    try:
+        return [d[0] for d in con.execute(sql).description]
+    finally:
+        con.close()
+
+
 def assert_matches_sql(df, data_dir, sql, rel=1e-9, abs_tol=1e-9, ordered=False):
+    assert df.columns == duck_columns(data_dir, sql)
     assert_same_rows(df.collect(), duck_rows(data_dir, sql), rel, abs_tol, ordered)

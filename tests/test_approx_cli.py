@@ -63,3 +63,10 @@ def test_cli_lists_and_runs_jobs(spark, sf0001, scratch, capsys):
     assert "top_artists_of_top_tags" in listed and "review_tfidf_long" in listed
     assert cli.main(["top_tag", sf0001, "--output", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").collect() == artists.top_tag(spark, sf0001).collect()
+
+
+def test_heavy_hitters_on_equally_frequent_values(spark):
+    from quarry.operators import approx
+
+    df = spark.range(10000).selectExpr("cast(id as string) AS tag")
+    assert approx.heavy_hitters(df, "tag", 10).count() == 10

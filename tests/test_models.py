@@ -380,3 +380,10 @@ def test_descent_start_and_tolerance(spark):
     finally:
         blk.release(blocks)
     assert 1 < len(losses) < 500
+
+
+def test_unconverged_fit_raises(spark):
+    rows = [([float(i % 7)], float(i % 3 == 0)) for i in range(60)]
+    blocks = blk.to_blocks(spark.createDataFrame(rows, "features array<double>, label double"))
+    with pytest.raises(RuntimeError, match="not converged"):
+        logistic.newton_fit(blocks, 1, [ModelSpec()], max_iter=1)
