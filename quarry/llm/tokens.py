@@ -8,6 +8,7 @@ joined together are the text's ids.
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 
@@ -17,7 +18,7 @@ import numpy as np
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 #: Pieces kept per worker; all are dropped when there are more.
-KEPT = 500_000
+KEPT = 1_500_000
 
 
 class Tokenizer:
@@ -46,18 +47,19 @@ class Tokenizer:
         """Ids of each text; NULL counts as empty."""
         if len(self.slots) > KEPT:
             self.forget()
-        pieces = [PIECE.findall(t) if t else [] for t in texts]
-        new = {p for x in pieces for p in x if p not in self.slots}
+        pieces, cuts = [], [0]
+        for text in texts:
+            pieces += PIECE.findall(text) if text else []
+            cuts.append(len(pieces))
+        at = np.fromiter(map(self.slots.get, pieces, itertools.repeat(-1)), np.int64, len(pieces))
+        new = np.flatnonzero(at < 0).tolist()
         if new:
-            self.learn(list(new))
-        out = []
-        for x in pieces:
-            at = np.fromiter(map(self.slots.__getitem__, x), np.int64, len(x))
-            size = self.starts[at + 1] - self.starts[at]
-            ends = np.cumsum(size)
-            shift = np.repeat(self.starts[at] - (ends - size), size)
-            out.append(self.ids[np.arange(len(shift)) + shift])
-        return out
+            self.learn(list({pieces[i] for i in new}))
+            at[new] = [self.slots[pieces[i]] for i in new]
+        size = self.starts[at + 1] - self.starts[at]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], size)]
+        return [ids[ends[i] : ends[j]] for i, j in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=2)
