@@ -47,6 +47,8 @@ COMMON = 0.003
 #: segments only cost a comparison.
 KEY_BITS = 48
 SHINGLE_BYTES = 5
+#: Parts of the hash range whose shingle counts tell most unlike sets apart.
+PARTS = 256
 
 #: Least set size of each band: a set links at most with the bands beside its own.
 BANDS = [1]
@@ -175,11 +177,27 @@ def _emit_sets(wanted):
                 data = sets.hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
                 cuts = (sets.rows * SHINGLE_BYTES).tolist()
                 packed = pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
-                yield pa.RecordBatch.from_arrays([batch.column("id"), packed], ["id", "shingles"])
+                part = sets.row_of() * PARTS + (sets.hashes >> np.uint64(56)).astype(np.int64)
+                counts = np.bincount(part, minlength=len(batch) * PARTS).astype("<u4").reshape(-1, PARTS)
+                counts = pa.array([c.tobytes() for c in counts], pa.binary())
+                yield pa.RecordBatch.from_arrays([batch.column("id"), packed, counts], ["id", "shingles", "counts"])
 
     return emit
 
 
+def _may_link(batches):
+    """Drop pairs whose counts alone differ by more than linked sets can."""
+    for batch in batches:
+        for begin in range(0, len(batch), 10_000):
+            some = batch.slice(begin, 10_000)
+            a, b = (
+                np.frombuffer(b"".join(some.column(c).to_pylist()), "<u4").reshape(-1, PARTS).astype(np.int64)
+                for c in ("set_a", "set_b")
+            )
+            near = 7 * np.abs(a - b).sum(axis=1) <= a.sum(axis=1) + b.sum(axis=1)
+            yield some.select(["a", "b"]).filter(pa.array(near))
+
+
 def _similar(batches):
     """The pairs whose sets overlap enough, counted exactly."""
     for batch in batches:
@@ -211,11 +229,19 @@ def common_shingles(texts: DataFrame, n_texts: int) -> np.ndarray:
 
 
 def _verify(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets are similar enough."""
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}"))
-    first = side("a").join(pairs.select("a").distinct(), "a", "left_semi")
-    joined = pairs.join(first, "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
-    return materialize(joined.mapInArrow(_similar, joined.select("a", "b").schema).distinct())
+    """The pairs ``(a, b)`` whose sets are similar enough.
+
+    Counts by part of the hash range rule out most pairs before whole sets move.
+    """
+
+    def compare(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
+        side = lambda c: sets.select(F.col("id").alias(c), F.col(column).alias(f"set_{c}"))
+        joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+        return materialize(joined.mapInArrow(test, pairs.select("a", "b").schema).distinct())
+
+    close = compare(pairs, sets, "counts", _may_link)
+    ends = close.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    return compare(close, sets.join(ends, "id", "left_semi"), "shingles", _similar)
 
 
 def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -245,7 +271,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     members = materialize(dealt.join(owners.select("key", "low", "high"), "key"))
     wanted = bit_table(members.select(F.xxhash64("id")).distinct())
     sets = known.select("id", "text", F.xxhash64("id").alias("mark"))
-    sets = materialize(sets.mapInArrow(_emit_sets(wanted), f"id {id_type}, shingles binary"))
+    sets = materialize(sets.mapInArrow(_emit_sets(wanted), f"id {id_type}, shingles binary, counts binary"))
 
     def compare(pairs: DataFrame, tried: DataFrame | None) -> DataFrame:
         pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
