@@ -289,7 +289,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         other = placed.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "least", "most")])
         near = "component <> component_b and 4 * most >= 3 * least_b and 4 * most_b >= 3 * least"
         one = placed if every_pair else placed.where("id = low or id = high")
-        pairs = one.join(other, "key").where(near).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
+        pairs = one.join(other, "key").where(near + " and id < id_b" * every_pair).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
         pairs = compare(pairs, tried)
         if pairs.isEmpty():
             continue
