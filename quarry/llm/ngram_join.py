@@ -18,8 +18,9 @@ turns this into equality of short keys:
 
 Documents that share a key are compared exactly: each first with the least document
 that it shares a key with. Where this leaves the documents of a key in different
-components, they are compared with its least and greatest document, and at last
-with each other.
+components, they are compared with its least and greatest document. Those of keys
+that are still apart meet once more by their rarest shingles: documents that only
+share a common passage do not become pairs there.
 
 NULL and empty texts have no shingles and link with nothing; a text of fewer than
 five words is one shingle. Repeated rows and copies link. A row with a NULL id is
@@ -165,6 +166,17 @@ def _emit_keys(common, shared=None):
     return emit
 
 
+def _pack(hashes: np.ndarray) -> np.ndarray:
+    """Each shingle cut to its first bytes."""
+    return np.ascontiguousarray(hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]).view(f"V{SHINGLE_BYTES}").ravel()
+
+
+def _unpack(packed: np.ndarray) -> np.ndarray:
+    wide = np.zeros((len(packed), 8), np.uint8)
+    wide[:, :SHINGLE_BYTES] = np.ascontiguousarray(packed).view(np.uint8).reshape(-1, SHINGLE_BYTES)
+    return wide.view(np.uint64).ravel()
+
+
 def _emit_sets(wanted):
     """Shingle sets of the wanted documents, each shingle cut to its first bytes."""
 
@@ -174,7 +186,7 @@ def _emit_sets(wanted):
             batch = batch.filter(there)
             if len(batch):
                 sets = shingle_sets(batch.column("text"))
-                data = sets.hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES].tobytes()
+                data = _pack(sets.hashes).tobytes()
                 cuts = (sets.rows * SHINGLE_BYTES).tolist()
                 packed = pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
                 part = sets.row_of() * PARTS + (sets.hashes >> np.uint64(56)).astype(np.int64)
@@ -204,14 +216,33 @@ def _similar(batches):
         sets = [batch.column(c).to_pylist() for c in ("set_a", "set_b")]
         keep = []
         for a, b in zip(*(map(lambda x: np.frombuffer(x, f"V{SHINGLE_BYTES}"), side) for side in sets)):
-            small = np.zeros((len(a) + len(b), 8), np.uint8)
-            small[:, :SHINGLE_BYTES] = np.concatenate([a, b]).view(np.uint8).reshape(-1, SHINGLE_BYTES)
-            merged = np.sort(small.view(np.uint64).ravel())
+            merged = np.sort(_unpack(np.concatenate([a, b])))
             both = int((merged[1:] == merged[:-1]).sum())
             keep.append(100 * both >= 75 * (len(merged) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _rarest(common):
+    """The shingles of each set of which a linked set has at least one among its own.
+
+    In an order that all sets share, common ones last, linked sets meet before either
+    has fewer shingles left than they must have in common. ``rest`` is what is left.
+    """
+
+    def emit(batches):
+        for batch in blocks(batches, "shingles"):
+            for doc_id, data in zip(batch.column("id"), batch.column("shingles").to_pylist()):
+                h = _unpack(np.frombuffer(data, f"V{SHINGLE_BYTES}"))
+                n = len(h)
+                h = h[np.argsort(np.isin(h, often), kind="stable")][: n - (3 * n + 3) // 4 + 1]
+                rest = n - np.arange(len(h))
+                columns = [pa.array([doc_id.as_py()] * len(h), doc_id.type), h.view(np.int64), np.full(len(h), n), rest]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "shingle", "n", "rest"])
+
+    often = _unpack(_pack(common.value))
+    return emit
+
+
 def _all_shingles(batches):
     for batch in blocks(batches):
         yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("text")).hashes.view(np.int64))], ["shingle"])
@@ -280,22 +311,27 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     tried = compare(members.groupBy(F.col("id").alias("b")).agg(F.min("low").alias("a")), None)
     links = materialize(links.unionByName(_verify(sets, tried)))
     found = materialize(components(links))
-    sizes = profile.groupBy("id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    # keys whose documents are still apart: first against the key's ends, then every pair left
-    for every_pair in (False, True):
-        placed = members.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        placed = materialize(placed.join(apart.select("key"), "key").join(sizes, "id"))
-        other = placed.select("key", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "least", "most")])
-        near = "component <> component_b and 4 * most >= 3 * least_b and 4 * most_b >= 3 * least"
-        one = placed if every_pair else placed.where("id = low or id = high")
-        pairs = one.join(other, "key").where(near + " and id < id_b" * every_pair).select(F.col("id").alias("a"), F.col("id_b").alias("b"))
-        pairs = compare(pairs, tried)
-        if pairs.isEmpty():
-            continue
-        tried = tried.unionByName(pairs)
-        links = materialize(links.unionByName(_verify(sets, pairs)))
-        found = materialize(components(links))
+
+    def apart(rows: DataFrame, by: str) -> DataFrame:
+        """The rows of groups whose documents are in different components, each with the least of these."""
+        rows = rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        groups = rows.groupBy(by).agg(F.min("component").alias("first"), F.max("component").alias("last"))
+        return materialize(rows.join(groups.where("first <> last").select(by, "first"), by))
+
+    split = apart(members, "key")
+    tried_too = compare(split.select(F.col("low").alias("a"), F.col("id").alias("b")).union(split.select("id", "high")), tried)
+    links = materialize(links.unionByName(_verify(sets, tried_too)))
+    found = materialize(components(links))
+    left = apart(split.select("key", "id"), "key").select("id").distinct()
+    schema = f"id {id_type}, shingle bigint, n bigint, rest bigint"
+    rarest = apart(sets.join(left, "id", "left_semi").select("id", "shingles").mapInArrow(_rarest(common), schema), "shingle")
+    other = rarest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "rest")])
+    pairs = rarest.where("component <> first").join(other, "shingle").where(
+        "component <> component_b and 7 * least(rest, rest_b) >= 3 * (n + n_b) and (component_b = first or id < id_b)"
+    )
+    pairs = compare(pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b")), tried.unionByName(tried_too))
+    links = materialize(links.unionByName(_verify(sets, pairs)))
+    found = materialize(components(links))
     return profile.select("id", "n_shingles").join(found, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )

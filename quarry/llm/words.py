@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 
 BLOCK_BYTES = 2_000_000
 
@@ -134,7 +135,6 @@ def add_ends(words: Words, mark: int) -> Words:
     return Words(hashes, words.rows + np.arange(len(words.rows)))
 
 
-
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the ``size`` words from each start, from prefix sums."""
     power, inverse = _power_tables(max(len(hashes), 1))

@@ -56,9 +56,8 @@ def test_linked_sets_always_share_a_key():
         assert all(keys[i] & keys[j] for i, j in pairs)
 
 
-def test_groups_match_brute_force(spark):
-    docs = list(enumerate(corpus(2)))
-    docs += [(1000, None), (1001, ""), (1002, " \n"), (None, docs[3][1]), (5, docs[9][1]), (7, docs[7][1]), (1003, docs[20][1].upper())]
+def expected_groups(docs):
+    """``(id, set size, least linked id)`` by comparing all pairs."""
     sets = [(i, shingles(t)) for i, t in docs]
     root = {i: i for i, _ in docs if i is not None}
 
@@ -72,7 +71,13 @@ def test_groups_match_brute_force(spark):
             if i is not None and j is not None and i != j and linked(a, b):
                 x, y = sorted((find(i), find(j)))
                 root[y] = x
-    expected = sorted(((i, len(s), None if i is None else find(i)) for i, s in sets), key=repr)
+    return sorted(((i, len(s), None if i is None else find(i)) for i, s in sets), key=repr)
+
+
+def test_groups_match_brute_force(spark):
+    docs = list(enumerate(corpus(2)))
+    docs += [(1000, None), (1001, ""), (1002, " \n"), (None, docs[3][1]), (5, docs[9][1]), (7, docs[7][1]), (1003, docs[20][1].upper())]
+    expected = expected_groups(docs)
     table = spark.createDataFrame([(*d, 0) for d in docs], "doc_id long, text string, component long").repartition(4)
     assert sorted([tuple(r) for r in ngram_join.link_documents(table).collect()], key=repr) == expected
     kept = ngram_join.keep_one_of_each(table)
@@ -80,5 +85,22 @@ def test_groups_match_brute_force(spark):
     assert sorted([r.doc_id for r in kept.collect()], key=repr) == sorted({i for i, _, c in expected if i == c}, key=repr)
 
 
+def test_many_versions_of_one_text(spark):
+    """Versions of a text, from equal to too different, whose links form chains and islands."""
+    rng = random.Random(5)
+    texts = [[f"t{i}" for i in range(150)]]
+    for _ in range(250):
+        text = list(rng.choice(texts))
+        for _ in range(rng.randrange(9)):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(10**6)}"
+        texts.append(text[: rng.choice([150, 150, 140, 125])])
+    docs = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    rng.shuffle(docs)
+    expected = expected_groups(docs)
+    assert 10 < len({c for _, _, c in expected}) < 200
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted([tuple(r) for r in ngram_join.link_documents(table).collect()], key=repr) == expected
+
+
 def test_empty_table(spark):
     assert ngram_join.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
