@@ -294,7 +294,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     schema = f"key bigint, id {id_type}"
     keys = known.mapInArrow(_emit_keys(common), schema).groupBy("key").count()
     keys = materialize(keys.where("count > 1").select("key"))
-    dealt = known.mapInArrow(_emit_keys(common, bit_table(keys)), schema).repartition("key")
+    dealt = materialize(known.mapInArrow(_emit_keys(common, bit_table(keys)), schema))
     least, most = F.min("id").alias("low"), F.max("id").alias("high")
     owners = dealt.groupBy("key").agg(least, most, F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
     # of keys with the same documents, one is enough
