@@ -19,8 +19,9 @@ turns this into equality of short keys:
 Documents that share a key are compared exactly: each first with the least document
 that it shares a key with. Where this leaves the documents of a key in different
 components, they are compared with its least and greatest document. Those of keys
-that are still apart meet once more by their rarest shingles: documents that only
-share a common passage do not become pairs there.
+that are still apart are compared in pairs where a key has few documents. Elsewhere they
+meet once more by their rarest shingles, so that documents which only share a common
+passage do not become pairs.
 
 NULL and empty texts have no shingles and link with nothing; a text of fewer than
 five words is one shingle. Repeated rows and copies link. A row with a NULL id is
@@ -48,6 +49,8 @@ COMMON = 0.003
 #: segments only cost a comparison.
 KEY_BITS = 48
 SHINGLE_BYTES = 5
+#: Documents of a key that may meet in pairs; those of larger keys meet by rare shingles.
+FEW = 8
 #: Parts of the hash range whose shingle counts tell most unlike sets apart.
 PARTS = 256
 
@@ -299,7 +302,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     owners = dealt.groupBy("key").agg(least, most, F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
     # of keys with the same documents, one is enough
     owners = owners.where("low <> high").groupBy("low", "high", "n", "who").agg(F.min("key").alias("key"))
-    members = materialize(dealt.join(owners.select("key", "low", "high"), "key"))
+    members = materialize(dealt.join(owners.select("key", "low", "high", F.col("n").alias("docs")), "key"))
     wanted = bit_table(members.select(F.xxhash64("id")).distinct())
     sets = known.select("id", "text", F.xxhash64("id").alias("mark"))
     sets = materialize(sets.mapInArrow(_emit_sets(wanted), f"id {id_type}, shingles binary, counts binary"))
@@ -312,25 +315,33 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = materialize(links.unionByName(_verify(sets, tried)))
     found = materialize(components(links))
 
+    sizes = profile.groupBy("id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+
     def apart(rows: DataFrame, by: str) -> DataFrame:
         """The rows of groups whose documents are in different components, each with the least of these."""
         rows = rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
         groups = rows.groupBy(by).agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        return materialize(rows.join(groups.where("first <> last").select(by, "first"), by))
+        return materialize(rows.join(groups.where("first <> last").select(by, "first"), by).join(sizes, "id"))
+
+    def across(one: DataFrame, rows: DataFrame, by: str, test: str = "true") -> DataFrame:
+        """Pairs of a group's documents that are in different components and near in size."""
+        other = rows.select(by, *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != by])
+        near = "component <> component_b and 4 * most >= 3 * least_b and 4 * most_b >= 3 * least"
+        return one.join(other, by).where(f"{near} and {test}").select(F.col("id").alias("a"), F.col("id_b").alias("b"))
 
     split = apart(members, "key")
-    tried_too = compare(split.select(F.col("low").alias("a"), F.col("id").alias("b")).union(split.select("id", "high")), tried)
-    links = materialize(links.unionByName(_verify(sets, tried_too)))
+    ends = compare(across(split.where("id = low or id = high"), split, "key"), tried)
+    links = materialize(links.unionByName(_verify(sets, ends)))
     found = materialize(components(links))
-    left = apart(split.select("key", "id"), "key").select("id").distinct()
+    split = apart(split.select("key", "id", "docs"), "key")
+    few = split.where(F.col("docs") <= FEW)
+    many = split.where(F.col("docs") > FEW).select("id").distinct()
     schema = f"id {id_type}, shingle bigint, n bigint, rest bigint"
-    rarest = apart(sets.join(left, "id", "left_semi").select("id", "shingles").mapInArrow(_rarest(common), schema), "shingle")
-    other = rarest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("id", "component", "n", "rest")])
-    pairs = rarest.where("component <> first").join(other, "shingle").where(
-        "component <> component_b and 7 * least(rest, rest_b) >= 3 * (n + n_b) and (component_b = first or id < id_b)"
-    )
-    pairs = compare(pairs.select(F.col("id").alias("a"), F.col("id_b").alias("b")), tried.unionByName(tried_too))
-    links = materialize(links.unionByName(_verify(sets, pairs)))
+    rarest = sets.join(many, "id", "left_semi").select("id", "shingles").mapInArrow(_rarest(common), schema)
+    rarest = apart(materialize(rarest), "shingle")
+    enough = "7 * least(rest, rest_b) >= 3 * (n + n_b) and (component_b = first or id < id_b)"
+    pairs = across(few, few, "key", "id < id_b").union(across(rarest.where("component <> first"), rarest, "shingle", enough))
+    links = materialize(links.unionByName(_verify(sets, compare(pairs, tried.unionByName(ends)))))
     found = materialize(components(links))
     return profile.select("id", "n_shingles").join(found, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
