@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from quarry.session import materialize
 
 ROW_BITS = 40
+#: File lists up to this length are broadcast, so that no row moves.
+BROADCAST_FILES = 100_000
 
 
 def file_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
@@ -27,6 +29,8 @@ def file_row_ids(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     located = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = located.select("_file").distinct()
     numbered = files.withColumn("_file_no", F.row_number().over(Window.orderBy("_file")) - 1)
+    if len(df.inputFiles()) <= BROADCAST_FILES:
+        numbered = F.broadcast(numbered)
     out = located.join(numbered, "_file")
     row_id = F.shiftleft(F.col("_file_no").cast("long"), ROW_BITS) + F.col("_row")
     return out.withColumn(id_col, row_id).drop("_file", "_row", "_file_no")

@@ -79,52 +79,33 @@ def top_cooccurring_pairs(
     """The k unordered pairs of distinct items found together in the most rows.
 
     ``df`` has one row per key with an array of items (repeats and empty
-    items allowed; each pair counts once per row). Exact, without forming
-    every pair: a pair occurs in at most as many rows as its rarer item, so
-    only the m most widespread items are paired. If the (m+1)-th item's row
-    count is below the k-th best pair count, no pair left out can rank or tie,
-    and the answer is exact; otherwise m grows fourfold. Only the m+1 item
-    counts and the k best pairs of each round reach the driver.
+    items allowed; each pair counts once per row). A pair occurs in at most as
+    many rows as its rarer item. So the k-th best pair among the ``start`` most
+    widespread items gives a bound, and only items found in at least that many
+    rows can be part of the answer. The driver receives the k best pairs alone.
     """
-    lists = df.select(F.array_distinct(F.filter(items_col, lambda x: x != "")).alias("_items"))
-    lists = lists.persist()
-    item_rows = lists.select(F.explode("_items").alias("_item"))
-    item_df = item_rows.groupBy("_item").agg(F.count(F.lit(1)).alias("_n")).persist()
-    a_name, b_name = f"{item_name}_a", f"{item_name}_b"
+    names = [f"{item_name}_a", f"{item_name}_b"]
+    lists = df.select(F.array_distinct(F.filter(items_col, lambda x: x != "")).alias("_items")).persist()
+    items = lists.select(F.explode("_items").alias("_item")).groupBy("_item").agg(F.count("*").alias("_n")).persist()
     try:
-        return _widen_until_exact(lists, item_df, k, a_name, b_name, count_name, start)
+        widest = items.orderBy(F.desc("_n"), "_item").limit(start)
+        rows = _best_pairs(lists, widest, k, names, count_name).collect()
+        bound = rows[-1][count_name] if len(rows) == k else 1
+        best = _best_pairs(lists, items.where(F.col("_n") >= bound), k, names, count_name)
+        return df.sparkSession.createDataFrame(best.collect(), best.schema)
     finally:
         lists.unpersist()
-        item_df.unpersist()
-
-
-def _widen_until_exact(lists, item_df, k, a_name, b_name, count_name, start) -> DataFrame:
-    m = start
-    while True:
-        best = item_df.orderBy(F.desc("_n"), F.asc("_item")).limit(m + 1).collect()
-        complete = len(best) <= m
-        candidates = [r["_item"] for r in best[:m]]
-        bound = 0 if complete else best[m]["_n"]
-        cand = F.array(*[F.lit(c) for c in candidates]) if candidates else F.array().cast("array<string>")
-        kept = F.array_sort(F.array_intersect("_items", cand))
-        pairs = lists.select(kept.alias("_kept")).select(
-            F.explode(
-                F.flatten(
-                    F.transform(
-                        "_kept",
-                        lambda x, i: F.transform(
-                            F.slice("_kept", i + 2, F.greatest(F.size("_kept") - i - 1, F.lit(0))),
-                            lambda y: F.struct(x.alias("a"), y.alias("b")),
-                        ),
-                    )
-                )
-            ).alias("_pair")
-        )
-        counts = pairs.groupBy(
-            F.col("_pair.a").alias(a_name), F.col("_pair.b").alias(b_name)
-        ).agg(F.count(F.lit(1)).alias(count_name))
-        top = counts.orderBy(F.desc(count_name), F.asc(a_name), F.asc(b_name)).limit(k)
-        rows = top.collect()
-        if complete or (len(rows) == k and rows[-1][count_name] > bound):
-            return lists.sparkSession.createDataFrame(rows, top.schema)
-        m *= 4
+        items.unpersist()
+
+
+def _best_pairs(lists: DataFrame, items: DataFrame, k: int, names: list[str], count_name: str) -> DataFrame:
+    """The k pairs of the given items that occur in the most lists."""
+    rows = lists.withColumn("_row", F.monotonically_increasing_id()).select("_row", F.explode("_items").alias("_item"))
+    kept = rows.join(items, "_item", "left_semi").groupBy("_row").agg(F.array_sort(F.collect_set("_item")).alias("_kept"))
+
+    def with_later(x: Column, i: Column) -> Column:
+        return F.transform(F.slice("_kept", i + 2, F.size("_kept")), lambda y: F.struct(x.alias("a"), y.alias("b")))
+
+    pairs = kept.select(F.explode(F.flatten(F.transform("_kept", with_later))).alias("_pair"))
+    counts = pairs.groupBy(*[F.col(f"_pair.{c}").alias(n) for c, n in zip("ab", names)]).agg(F.count("*").alias(count_name))
+    return counts.orderBy(F.desc(count_name), *names).limit(k)

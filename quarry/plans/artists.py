@@ -254,8 +254,7 @@ def tag_pair_cooccurrence(spark: SparkSession, data_dir: str, k: int = 100) -> D
 
     A pair is counted once per artist however often its tags repeat. A pair
     can occur on at most as many artists as its rarer tag, so pairs are only
-    formed among tags whose artist count can still reach the k-th best pair;
-    the candidate set grows until that bound proves the answer exact.
+    formed among tags whose artist count can still reach the k-th best pair.
     """
     lists = _artists(spark, data_dir).select(tags.split_items("tags_lastfm").alias("items"))
     pairs = tags.top_cooccurring_pairs(lists, "items", k, item_name="tag", count_name="n_artists")
@@ -273,6 +272,38 @@ GROUP BY a.tag, b.tag ORDER BY n_artists DESC, tag_a, tag_b LIMIT 100
 """
 
 
+def similar_artists(spark: SparkSession, data_dir: str, name: str = "The Lanterns", k: int = 10) -> DataFrame:
+    """The k other artists whose tag sets are most like those of ``name`` (Jaccard similarity).
+
+    Namesakes of ``name`` pool their tags. Ties go to the higher play count, then by mbid.
+    """
+    own = F.array_distinct(F.filter(tags.split_items("tags_lastfm"), lambda t: t != ""))
+    rows = _artists(spark, data_dir).select("mbid", "artist_lastfm", "scrobbles_lastfm", own.alias("tags"))
+    named = F.col("artist_lastfm").eqNullSafe(F.lit(name))
+    wanted = rows.where(named).select(F.explode("tags").alias("tag")).distinct()
+    n_wanted = wanted.agg(F.count("*")).scalar()
+    others = rows.where(~named).withColumn("n_tags", F.size("tags")).withColumn("tag", F.explode("tags"))
+    shared = others.join(wanted, "tag").groupBy("mbid", "artist_lastfm", "scrobbles_lastfm", "n_tags").agg(F.count("*").alias("both"))
+    scored = shared.withColumn("similarity", F.col("both") / (F.col("n_tags") + n_wanted - F.col("both")))
+    best = ranking.ranked_top_k(scored, k, ["similarity", "scrobbles_lastfm"], ["mbid"])
+    return best.select("rank", "mbid", "artist_lastfm", "similarity")
+
+
+SIMILAR_ARTISTS_SQL = """
+WITH a AS (SELECT mbid, artist_lastfm, scrobbles_lastfm,
+                  list_distinct(list_filter(string_split(tags_lastfm, ';'), lambda t: t <> '')) AS tags FROM artists),
+     s AS (SELECT list(DISTINCT tag) AS wanted
+           FROM (SELECT unnest(tags) AS tag FROM a WHERE artist_lastfm = 'The Lanterns')),
+     c AS (SELECT mbid, artist_lastfm, scrobbles_lastfm, len(list_intersect(tags, wanted)) AS n_shared,
+                  len(tags) AS n_tags, len(wanted) AS n_wanted
+           FROM a, s WHERE artist_lastfm IS DISTINCT FROM 'The Lanterns'),
+     j AS (SELECT *, n_shared / (n_tags + n_wanted - n_shared) AS similarity FROM c WHERE n_shared > 0)
+SELECT CAST(row_number() OVER (ORDER BY similarity DESC, scrobbles_lastfm DESC NULLS LAST, mbid) AS INTEGER) AS rank,
+       mbid, artist_lastfm, similarity
+FROM j ORDER BY rank LIMIT 10
+"""
+
+
 def approx_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct non-empty tags."""
     rows = tags.explode_items(_artists(spark, data_dir), "tags_lastfm", [], "tag")

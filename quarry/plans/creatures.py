@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import binary_label, row_sum
@@ -332,6 +332,45 @@ FROM creatures
 """
 
 
+def legendary_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, precision, recall, F1 and ROC area of the given model, in one row.
+
+    Rows are first counted per score. A score is a function of the whole-number stat
+    total, so the running count for the ROC area only sees one row per possible total.
+    """
+    rows = _creatures(spark, data_dir).select(_given_score().alias("z"), binary_label("legendary").alias("label"))
+    scores = rows.groupBy("z").agg(F.count_if(F.expr("label = 1")).alias("pos"), F.count_if(F.expr("label = 0")).alias("neg"))
+    lower = Window.orderBy("z").rowsBetween(Window.unboundedPreceding, -1)
+    scores = scores.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    total = lambda x: F.coalesce(F.sum(x), F.lit(0))
+    hit = F.coalesce(F.col("z") > 0, F.lit(False))
+    counts = scores.agg(
+        total(F.when(hit, F.col("pos"))).alias("tp"), total(F.when(hit, F.col("neg"))).alias("fp"),
+        total(F.when(~hit, F.col("pos"))).alias("fn"), total(F.when(~hit, F.col("neg"))).alias("tn"),
+        F.sum(F.col("pos") * (F.col("below") + F.col("neg") / 2)).alias("wins"),
+    )
+    tp, fp, fn, tn = (F.col(c) for c in ("tp", "fp", "fn", "tn"))
+    share = lambda part, whole: F.when(whole > 0, part / whole).otherwise(0.0)
+    pairs = (tp + fn).cast("double") * (fp + tn)
+    return counts.select(
+        (tp + fp + fn + tn).alias("n"), "tp", "fp", "fn", "tn",
+        share(tp, tp + fp).alias("precision"), share(tp, tp + fn).alias("recall"),
+        share(2 * tp, 2 * tp + fp + fn).alias("f1"), F.when(pairs > 0, F.col("wins") / pairs).alias("auc"),
+    )
+
+
+LEGENDARY_CLASSIFIER_REPORT_SQL = """
+WITH r AS (SELECT 0.02::DOUBLE * total - 12 AS z, coalesce(legendary = 'True', false) AS y FROM creatures),
+     c AS (SELECT count(*) AS n, count(*) FILTER (z > 0 AND y) AS tp, count(*) FILTER (z > 0 AND NOT y) AS fp,
+                  count(*) FILTER (z <= 0 AND y) AS fn, count(*) FILTER (z <= 0 AND NOT y) AS tn FROM r),
+     a AS (SELECT avg(CASE WHEN p.z > q.z THEN 1.0 WHEN p.z = q.z THEN 0.5 ELSE 0.0 END) AS auc
+           FROM r p JOIN r q ON p.y AND NOT q.y)
+SELECT c.*, coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall,
+       coalesce(2 * tp / nullif(2 * tp + fp + fn, 0), 0) AS f1, auc
+FROM c, a
+"""
+
+
 def fold_scalers(
     feats: DataFrame, d: int, fold: str, k: int, ddof: int = 1, with_all: bool = False
 ) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -253,6 +253,30 @@ FROM listings GROUP BY room_type
 """
 
 
+def listing_price_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
+    """Listings priced more than ``limit`` standard deviations from the mean of their district and room type.
+
+    ``deviation`` is negative for cheap listings. Groups with one single price have no outliers.
+    """
+    group = ["neighbourhood_group", "room_type"]
+    priced = _listings(spark, data_dir).select("id", *group, "price").where("price is not null and not isnan(price)")
+    priced = priced.dropDuplicates(["id"])
+    usual = priced.groupBy(*group).agg(F.avg("price").alias("mean"), F.stddev_pop("price").alias("std"))
+    deviation = (F.col("price") - F.col("mean")) / F.col("std")
+    far = priced.join(usual.where("std > 0"), group).withColumn("deviation", deviation)
+    return far.where(F.abs("deviation") > limit).select("id", *group, "price", "deviation")
+
+
+LISTING_PRICE_OUTLIERS_SQL = """
+WITH l AS (SELECT DISTINCT id, neighbourhood_group, room_type, price FROM listings
+           WHERE price IS NOT NULL AND NOT isnan(price)),
+     g AS (SELECT neighbourhood_group, room_type, avg(price) AS mean, stddev_pop(price) AS std
+           FROM l GROUP BY ALL HAVING stddev_pop(price) > 0)
+SELECT id, neighbourhood_group, room_type, price, (price - mean) / std AS deviation
+FROM l JOIN g USING (neighbourhood_group, room_type) WHERE abs((price - mean) / std) > 3
+"""
+
+
 def approx_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate price quartiles; each is an input price within 1/10000 of n in rank."""
     return approx.quantiles_estimate(_listings(spark, data_dir), "price", {"q25": 0.25, "q50": 0.5, "q75": 0.75})

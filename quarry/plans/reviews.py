@@ -8,14 +8,21 @@ queries for DuckDB over a view named ``reviews``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import NORMALIZE_SQL, TOKENS_SQL, normalize_text, space_tokens
-from quarry.operators import approx, ranking, tfidf
+from quarry.operators import approx, logistic, ranking, splits, tfidf
+from quarry.operators import blocks as blk
+from quarry.session import fresh_output_dir, materialize
 from quarry.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 VOCABULARY_SIZE = 100
+SEARCH_PHRASES = ("Quiet, clean room", "rude staff", "wi-fi and parking")
 
 
 def _reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,3 +206,75 @@ def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = spark.createDataFrame(vocab_rows, "word string, df bigint, idf double")
     long = tfidf.tfidf_long(docs, "review_id", vocab).distinct()
     return tfidf.tfidf_matrix(long, "review_id", [r["word"] for r in vocab_rows])
+
+
+def review_search_job(
+    spark: SparkSession, data_dir: str, phrases=SEARCH_PHRASES, k: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """The k reviews that match each search phrase best, by the summed TF-IDF of its words.
+
+    Word frequencies are stored as one map per review row in ``word-frequencies`` below
+    ``output_dir`` (a fresh folder when not given), and the phrases are answered from there.
+    """
+    stored = f"{output_dir or fresh_output_dir(spark, 'review-search')}/word-frequencies"
+    docs = _docs(spark, data_dir)
+    tfidf.term_frequency_maps(docs, "review_id").write.parquet(stored)
+    asked = spark.createDataFrame([(p,) for p in dict.fromkeys(phrases)], "phrase string")
+    words = F.array_distinct(space_tokens(normalize_text("phrase")))
+    terms = asked.select("phrase", F.explode(words).alias("word")).where("word <> ''")
+    # the phrases are the caller's own short list, so their words fit in a broadcast
+    hits = tfidf.explode_map(spark.read.parquet(stored), "tf", ["review_id"])
+    hits = hits.join(F.broadcast(terms.select("word").distinct()), "word")
+    idf = hits.groupBy("word").agg(F.log(F.lit(float(docs.count())) / F.count("*")).alias("idf"))
+    scored = (
+        hits.dropDuplicates(["review_id", "word"])
+        .join(F.broadcast(terms.join(idf, "word")), "word")
+        .groupBy("phrase", "review_id")
+        .agg(F.round(F.sum(F.col("tf") * F.col("idf")), 9).alias("score"))
+    )
+    ranked = ranking.top_k_per_group(scored.where("score > 0"), ["phrase"], k, ["score"], ["review_id"])
+    return ranked.select("phrase", F.col("rank").cast("int"), "review_id", "score")
+
+
+_PHRASE_TOKENS = TOKENS_SQL.format(c=NORMALIZE_SQL.format(c="phrase"))
+
+REVIEW_SEARCH_JOB_SQL = f"""
+WITH p AS (SELECT unnest({list(SEARCH_PHRASES)}) AS phrase),
+     q AS (SELECT DISTINCT phrase, unnest({_PHRASE_TOKENS}) AS word FROM p),
+     s AS (SELECT phrase, review_id, round(sum(tf * ln((SELECT count(*) FROM reviews) / df)), 9) AS score
+           FROM q JOIN (SELECT DISTINCT * FROM ({REVIEW_TERM_FREQUENCY_SQL})) USING (word)
+                  JOIN ({REVIEW_DOCUMENT_FREQUENCY_SQL}) USING (word)
+           WHERE word <> '' GROUP BY phrase, review_id),
+     r AS (SELECT *, row_number() OVER (PARTITION BY phrase ORDER BY score DESC, review_id) AS rank FROM s WHERE score > 0)
+SELECT phrase, CAST(rank AS INTEGER) AS rank, review_id, score FROM r WHERE rank <= 10
+"""
+
+
+def review_sentiment_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 42) -> DataFrame:
+    """Learn good (rating 4 or 5) from poor reviews by their words; score the held-out quarter.
+
+    Vocabulary, IDF and scaling come from the training reviews alone. The model is an
+    L2-penalised logistic regression (C = 1). Train and test accuracy are written as JSON to
+    ``accuracy`` below ``output_dir``, a fresh folder when not given.
+    """
+    rated = _reviews(spark, data_dir).where("Rating is not null").dropDuplicates(["review_id"])
+    good = F.when(F.col("Rating") >= 4, 1.0).otherwise(0.0)
+    docs = rated.select("review_id", good.alias("label"), space_tokens(normalize_text("Review")).alias("tokens"))
+    docs = materialize(splits.train_test_split(docs, "review_id", seed, 0.75))
+    vocab = tfidf.vocabulary_idf(docs.where("split = 'train'"), VOCABULARY_SIZE).collect()
+    keep = ["review_id", "label", "split"]
+    rows = tfidf.vocabulary_features(docs, "tokens", [r["word"] for r in vocab], [r["idf"] for r in vocab], keep)
+    rows = materialize(rows)
+    blocks = blk.to_blocks(rows.where("split = 'train'"))
+    try:
+        mean, std = blk.block_moments(blocks, len(vocab))
+        model = logistic.newton_fit(blocks, len(vocab), [logistic.ModelSpec(None, mean, std)], l2=1.0)[0]
+    finally:
+        blk.release(blocks)
+    scored = rows.select(*keep, model.probability("features").alias("probability"))
+    scored = scored.withColumn("prediction", F.when(F.col("probability") > 0.5, 1.0).otherwise(0.0))
+    accuracy = scored.groupBy("split").agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+    path = f"{output_dir or fresh_output_dir(spark, 'review-sentiment')}/accuracy"
+    accuracy.write.json(path)
+    log.info("accuracy: %s", spark.read.json(path).collect())
+    return scored.where("split = 'test'").drop("split")

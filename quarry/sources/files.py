@@ -43,7 +43,7 @@ def read_lines(spark: SparkSession, path: str, split_tabs: bool = False) -> Data
     """Text files as one row per line (``value``), or as an array of tab-separated fields."""
     lines = spark.read.text(path)
     if split_tabs:
-        return lines.select(F.split(F.rtrim(F.col("value")), "\t", -1).alias("fields"))
+        return lines.select(F.split("value", "\t", -1).alias("fields"))
     return lines
 
 
