@@ -1,18 +1,19 @@
-"""Bigram language-model scores with counts held in a log-frequency Bloom filter.
+"""Bigram language-model scores from the exact counts of all training words and bigrams.
 
-Word counts cover all training documents. Words and bigrams that make up at
-least ``SHARE`` of all training tokens are frequent; there can be at most
-``1 / SHARE`` of either, whatever the corpus holds, so they fit in broadcast
-data. A bigram's count is rounded down to a power of ``STEP`` and stored as that
-many memberships: the filter holds (bigram, 1) up to (bigram, level), and
-scoring probes the levels in turn until one is missing. The probability of a
-word after ``v`` is::
+The probability of a word after ``v`` is::
 
-    (1 - DISCOUNT) * count(v, w) / count(v) + (the mass this leaves) * unigram(w)
+    DISCOUNT * unigram(w) + (1 - DISCOUNT) * count(v, w) / count(v)
 
-Words that are not frequent occur in no stored bigram, so their part of a score
-is their unigram probability. It needs exact counts of unboundedly many words
-and comes from a join; as these words are rare, no key of that join is hot.
+and ``unigram(w)`` at the start of a text or after a word that training never saw.
+
+Words and bigrams that make up at least ``SHARE`` of all tokens are frequent;
+there can be at most ``1 / SHARE`` of either, whatever the corpus holds, so their
+counts are broadcast. All other words and bigrams go to shards: a rare word to
+that of its hash together with the bigrams it is part of, a rare bigram of
+frequent words to that of its own. A shard counts what occurs in training texts
+and scores it at once. The number of shards follows the number of tokens, and
+since its words and bigrams are rare, none fills a shard. Where both words of a
+bigram are rare, the count of the first comes from a join.
 
 A frequent bigram is frequent in at least one part of the corpus. A first pass
 proposes the bigrams that are frequent in some part, a second counts those.
@@ -31,62 +32,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.bits import bit_table, may_contain
-from quarry.llm.words import Words, add_ends, blocks, hash_words, mix, ragged
+from quarry.llm.words import Words, add_ends, blocks, hash_words, mix
 from quarry.session import materialize
 
 SHARE = 1e-6
 SMOOTHING = 0.1
 DISCOUNT = 0.2
-STEP = 1.25
-FILTER_BITS = 26
-PROBES = 6
 END = 0x5EED0FE2D
 #: Keys that a counting task gathers before it sums them up.
 PART = 4_000_000
+#: Tokens of the corpus for each shard.
+SHARD_TOKENS = 4_000_000
+#: What a rare word's shard gets: the word at the start of a text, after another word, or before a frequent one.
+FIRST, AFTER, BEFORE = range(3)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Position of each wanted value in sorted keys, -1 for others."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
 
 
 @dataclass
 class Model:
-    """Frequent words with counts, the mass of their stored bigrams, and the filter."""
+    """Frequent words and bigrams with their training counts; a last count of 0 stands for all others."""
 
     words: np.ndarray
     counts: np.ndarray
-    mass: np.ndarray
-    filter: np.ndarray
+    grams: np.ndarray
+    gram_counts: np.ndarray
     tokens: int
     types: int
-    floor: float
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each frequent word, -1 for others."""
-        if not len(self.words):
-            return np.full(len(hashes), -1)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at, -1)
-
-    def bigram_counts(self, grams: np.ndarray) -> np.ndarray:
-        """Rounded counts from repeated membership probes; 0 for bigrams not stored."""
-        level = np.zeros(len(grams), np.int64)
-        alive = np.arange(len(grams))
-        while len(alive):
-            places = _places(grams[alive], level[alive] + 1)
-            there = np.ones(len(alive), bool)
-            for p in places:
-                there &= (self.filter[p >> 3] >> (p & 7).astype(np.uint8)) & 1 > 0
-            alive = alive[there]
-            level[alive] += 1
-        return np.where(level > 0, self.floor * STEP ** (level - 1.0), 0.0)
+        return _find(self.words, hashes)
 
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.types + 1))
 
+    def odds(self, both: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """Bigram part over unigram part of a word's probability, times the count of the word before."""
+        return (1 - DISCOUNT) / DISCOUNT * both / self.unigram(second)
 
-def _places(grams: np.ndarray, level: np.ndarray) -> list[np.ndarray]:
-    """Filter positions of (bigram, level)."""
-    h = mix(grams + level.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    step = (h >> np.uint64(32)) | np.uint64(1)
-    mask = np.uint64((1 << FILTER_BITS) - 1)
-    return [((h + np.uint64(i) * step) & mask).astype(np.int64) for i in range(PROBES)]
+    def gain(self, both: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """What a bigram's count adds to the log10 probability of its second word."""
+        return np.log10(1 + self.odds(both, second) / np.maximum(first, 1))
 
 
 def _tokens(text: pa.Array) -> Words:
@@ -101,26 +94,29 @@ def _pairs(tokens: Words) -> np.ndarray:
 
 
 def _bigrams(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0xC2B2AE3D27D4EB4F) + second)
+    """One distinct key for each pair of positions of frequent words."""
+    return mix((first.astype(np.uint64) << np.uint64(32)) | second.astype(np.uint64))
 
 
 def _sum_up(batches, take):
-    """Occurrences per key over a whole task: (keys, companions, counts, tokens seen).
+    """Occurrences per key over a whole task: (keys, those in training texts, all, tokens seen).
 
-    ``take`` gives keys, companions and the number of tokens of one block. Sums
-    are formed every ``PART`` keys, so memory follows the distinct keys.
+    ``take`` gives the keys of one block's tokens and their positions. Sums are
+    formed every ``PART`` keys, so memory follows the distinct keys.
     """
     parts, fresh, seen = [], 0, 0
 
     def merge():
-        keys, others, counts = (np.concatenate(x) for x in zip(*parts))
-        key, first, of = np.unique(keys, return_index=True, return_inverse=True)
-        return key, others[first], np.bincount(of, counts).astype(np.int64)
+        keys, trained, counts = (np.concatenate(x) for x in zip(*parts))
+        key, of = np.unique(keys, return_inverse=True)
+        return key, np.bincount(of, trained).astype(np.int64), np.bincount(of, counts).astype(np.int64)
 
     for batch in blocks(batches):
-        keys, others, n = take(_tokens(batch.column("text")))
-        parts.append((keys, others, np.ones(len(keys), np.int64)))
-        fresh, seen = fresh + len(keys), seen + n
+        tokens = _tokens(batch.column("text"))
+        keys, at = take(tokens)
+        trained = ~batch.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+        parts.append((keys, np.repeat(trained, tokens.counts)[at].astype(np.int64), np.ones(len(keys), np.int64)))
+        fresh, seen = fresh + len(keys), seen + len(tokens.hashes)
         if fresh >= PART:
             parts, fresh = [merge()], 0
     if seen:
@@ -132,96 +128,157 @@ def _table(**columns: np.ndarray) -> pa.RecordBatch:
 
 
 def _count_words(batches):
-    for key, _, n, _ in _sum_up(batches, lambda t: (t.hashes, t.hashes, len(t.hashes))):
-        yield _table(term=key, n=n)
+    for key, n, uses, _ in _sum_up(batches, lambda t: (t.hashes, slice(None))):
+        yield _table(term=key, n=n, uses=uses)
 
 
-def _count_bigrams(model, candidates=None):
+def _count_bigrams(model, share, candidates=None):
     def count(batches):
-        known = Model.find
-
         def take(tokens: Words):
-            at = _pairs(tokens)
-            frequent = known(model.value, tokens.hashes) >= 0
-            at = at[frequent[at] & frequent[at + 1]]
-            grams = _bigrams(tokens.hashes[at], tokens.hashes[at + 1])
+            at, pair = model.value.find(tokens.hashes), _pairs(tokens)
+            pair = pair[(at[pair] >= 0) & (at[pair + 1] >= 0)]
+            grams = _bigrams(at[pair], at[pair + 1])
             if candidates is not None:
                 kept = may_contain(candidates.value, grams)
-                grams, at = grams[kept], at[kept]
-            return grams, tokens.hashes[at], len(tokens.hashes)
+                grams, pair = grams[kept], pair[kept]
+            return grams, pair
 
-        for gram, first, n, seen in _sum_up(batches, take):
-            kept = n >= SHARE * seen if candidates is None else slice(None)
-            yield _table(gram=gram[kept], first=first[kept], n=n[kept])
+        for gram, n, uses, seen in _sum_up(batches, take):
+            kept = uses >= share * seen if candidates is None else slice(None)
+            yield _table(gram=gram[kept], n=n[kept], uses=uses[kept])
 
     return count
 
 
-def _numpy(df: DataFrame) -> list[np.ndarray]:
-    table = df.toArrow()
-    return [c.to_numpy() for c in table.columns]
-
-
-def train(texts: DataFrame) -> tuple[Model, DataFrame]:
-    """Fit a model on the column ``text``; also the exact counts ``(term, n)`` of all words."""
-    spark = texts.sparkSession
-    words = texts.mapInArrow(_count_words, "term bigint, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    words = materialize(words)
-    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    floor = max(SHARE * total, 1.0)
-    term, n = _numpy(words.where(F.col("n") >= floor))
-    term = term.view(np.uint64)
-    order = np.argsort(term)
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    model = Model(term[order], n[order], np.zeros(len(term)), bits, total, types, floor)
-    shared = spark.sparkContext.broadcast(model)
-    schema = "gram bigint, first bigint, n bigint"
-    proposed = texts.mapInArrow(_count_bigrams(shared), schema).select("gram").distinct()
-    counted = texts.mapInArrow(_count_bigrams(shared, bit_table(proposed)), schema)
-    counted = counted.groupBy("gram").agg(F.first("first").alias("first"), F.sum("n").alias("n"))
-    gram, first, n = _numpy(counted.where(F.col("n") >= floor))
-    level = 1 + np.floor(np.log(n / floor) / np.log(STEP) + 1e-9).astype(np.int64)
-    rounded = floor * STEP ** (level - 1.0)
-    grams = np.repeat(gram.view(np.uint64), level)
-    for place in _places(grams, 1 + ragged(np.zeros(len(level), np.int64), level)):
-        np.bitwise_or.at(bits, place >> 3, (1 << (place & 7)).astype(np.uint8))
-    if len(gram):
-        at = model.find(first.view(np.uint64))
-        mass = np.bincount(at, rounded, len(model.words)) * (1 - DISCOUNT) / model.counts
-        model.mass = np.minimum(mass, 1 - DISCOUNT)
-    return model, words
-
-
-def _score(shared):
-    def score(batches):
+def _frequent(counts: DataFrame, key: str, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted keys with at least ``floor`` uses, and their training counts with a 0 at the end."""
+    table = counts.where(F.col("uses") >= floor).select(key, "n").toArrow()
+    keys, n = (c.to_numpy() for c in table.columns)
+    keys = keys.view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], np.append(n[order], 0)
+
+
+def train(texts: DataFrame) -> tuple[Model, DataFrame, int]:
+    """Counts from the columns ``text`` and ``held_out``: frequent ones, ``(term, n, uses)`` of all words, and all tokens."""
+    sums = [F.sum("n").alias("n"), F.sum("uses").alias("uses")]
+    words = materialize(texts.mapInArrow(_count_words, "term bigint, n bigint, uses bigint").groupBy("term").agg(*sums))
+    none = F.lit(0)
+    tokens, types, uses = words.agg(F.coalesce(F.sum("n"), none), F.count_if(F.col("n") > 0), F.coalesce(F.sum("uses"), none)).first()
+    floor = max(SHARE * uses, 1.0)
+    model = Model(*_frequent(words, "term", floor), np.empty(0, np.uint64), np.zeros(1, np.int64), tokens, types)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    schema = "gram bigint, n bigint, uses bigint"
+    proposed = texts.mapInArrow(_count_bigrams(shared, SHARE), schema).select("gram").distinct()
+    counted = texts.mapInArrow(_count_bigrams(shared, SHARE, bit_table(proposed)), schema).groupBy("gram").agg(*sums)
+    model.grams, model.gram_counts = _frequent(counted, "gram", floor)
+    return model, words, uses
+
+
+PACKED = ["texts", "lengths", "trained", "keys", "others", "roles"]
+
+
+def _pack(shard: np.ndarray, row: np.ndarray, n: np.ndarray, trained: np.ndarray, *columns: np.ndarray):
+    """One row for each shard: its entries, and the texts they come from with the number of entries of each."""
+    order = np.lexsort((row, shard))
+    shard, row = shard[order], row[order]
+    run = np.flatnonzero(np.r_[True, (np.diff(shard) != 0) | (np.diff(row) != 0)][: len(row)])
+    length = np.diff(np.append(run, len(row))).astype(np.uint32)
+    begin = np.flatnonzero(np.r_[True, np.diff(shard) != 0][: len(row)])
+    cut = lambda x, at: [part.tobytes() for part in np.split(x, at[1:])] if len(at) else []
+    of_run = np.searchsorted(run, begin)
+    packed = [cut(x, of_run) for x in (n[row[run]], length, trained[row[run]])] + [cut(c[order], begin) for c in columns]
+    packed += [[None] * len(begin)] * (len(PACKED) - len(packed))
+    return shard[begin], [pa.array(x, pa.binary()) for x in packed]
+
+
+def _deal(shared, shards: int):
+    """For each text, what frequent words and bigrams say of it; all others packed by shard."""
+
+    def deal(batches):
         model = shared.value
         for batch in blocks(batches):
             tokens = _tokens(batch.column("text"))
-            at = model.find(tokens.hashes)
-            known = at >= 0
-            base = np.where(known, model.unigram(model.counts[at] if len(model.counts) else 0), 1.0)
-            # a word's own probability stays 1 here if it is not frequent: the join adds it
-            own = base.copy()
+            h, at, row = tokens.hashes, model.find(tokens.hashes), tokens.row_of()
+            n = batch.column("row").field("n").to_numpy()
+            trained = ~batch.column("row").field("held_out").to_numpy(zero_copy_only=False).astype(bool)
+            count = model.counts[at]
+            base = np.where(at >= 0, np.log10(model.unigram(count)), 0.0)
+            gain = np.zeros(len(h))
             pair = _pairs(tokens)
-            pair = pair[known[pair]]
-            before = at[pair]
-            own[pair + 1] *= 1 - model.mass[before]
-            both = known[pair + 1]
-            pair, before = pair[both], before[both]
-            count = model.bigram_counts(_bigrams(tokens.hashes[pair], tokens.hashes[pair + 1]))
-            own[pair + 1] += (1 - DISCOUNT) * np.minimum(count / model.counts[before], 1) if len(pair) else 0
-            rare = np.flatnonzero(~known)
-            sums = lambda x: np.add.reduceat(x, tokens.rows[:-1])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("row"), pa.array(tokens.counts), pa.array(sums(known.astype(np.int64))),
-                    pa.array(sums(np.log10(base))), pa.array(sums(np.log10(own))),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.searchsorted(rare, tokens.rows), pa.int32()), pa.array(tokens.hashes[rare].view(np.int64))
-                    ),
-                ],
-                ["row", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
+            before = pair[(at[pair] < 0) & (at[pair + 1] >= 0)]
+            pair = pair[(at[pair] >= 0) & (at[pair + 1] >= 0)]
+            gram = _find(model.grams, _bigrams(at[pair], at[pair + 1]))
+            gain[pair + 1] = model.gain(model.gram_counts[gram], count[pair], count[pair + 1])
+            sums = lambda x: pa.array(np.add.reduceat(x, tokens.rows[:-1]))
+            none = [pa.nulls(len(batch), pa.binary())] * len(PACKED)
+            own = [batch.column("row"), pa.array(tokens.counts), sums((count > 0).astype(np.int64)), sums(base), sums(gain)]
+            names = ["shard", "row", "n_tokens", "n_known", "base", "gain", *PACKED]
+            yield pa.RecordBatch.from_arrays([pa.array(n % shards), *own, *none], names)
+
+            pair = pair[gram < 0]
+            keys = (at[pair].astype(np.uint64) << np.uint64(32)) | at[pair + 1].astype(np.uint64)
+            plain = _pack((mix(keys) % np.uint64(shards)).astype(np.int64), row[pair], n, trained, keys)
+            rare = np.flatnonzero(at < 0)
+            role = np.where(rare == tokens.rows[row[rare]], FIRST, AFTER)
+            key = np.r_[h[rare], h[before]]
+            other = np.r_[np.where(role == FIRST, np.uint64(0), h[rare - 1]), h[before + 1]]
+            role = np.r_[role, np.full(len(before), BEFORE)].astype(np.uint8)
+            shard = -1 - (key % np.uint64(shards)).astype(np.int64)
+            for shard, packed in (plain, _pack(shard, row[np.r_[rare, before]], n, trained, key, other, role)):
+                empty = [pa.nulls(len(shard), c.type) for c in own]
+                yield pa.RecordBatch.from_arrays([pa.array(shard), *empty, *packed], names)
+
+    return deal
+
+
+def _score(shared):
+    """Sums for each text over the words and bigrams of one shard."""
+
+    def score(table: pa.Table) -> pa.Table:
+        model = shared.value
+        whole = table.filter(pa.compute.is_valid(table.column("row")))
+        packed = table.filter(pa.compute.is_valid(table.column("keys")))
+        read = lambda c, kind: np.frombuffer(b"".join(x or b"" for x in packed.column(c).to_pylist()), kind)
+        length = read("lengths", np.uint32)
+        text, trained = np.repeat(read("texts", np.int64), length), np.repeat(read("trained", bool), length)
+        key, other, role = read("keys", np.uint64), read("others", np.uint64), read("roles", np.uint8)
+
+        def counts(keys, which):
+            _, of = np.unique(keys, return_inverse=True)
+            return np.bincount(of, which)[of] if len(of) else np.zeros(0)
+
+        open_ = np.empty(0, np.int64)
+        if len(other):
+            both = counts(mix(key * np.uint64(0xC2B2AE3D27D4EB4F) + other) + role, trained)
+            count, at = counts(key, trained & (role != BEFORE)), model.find(other)
+            known = (count > 0) & (role != BEFORE)
+            base = np.where(role != BEFORE, np.log10(model.unigram(count)), 0.0)
+            first = np.where(role == BEFORE, count, model.counts[at])
+            second = np.where(role == BEFORE, model.counts[at], count)
+            both[role == FIRST] = 0
+            gain = model.gain(both, first, second)
+            open_ = np.flatnonzero((at < 0) & (both > 0))
+            gain[open_] = 0
+            odds, context = model.odds(both, second)[open_], other[open_].view(np.int64)
+        else:
+            first, second = (key >> np.uint64(32)).astype(np.int64), (key & np.uint64(0xFFFFFFFF)).astype(np.int64)
+            gain = model.gain(counts(key, trained), model.counts[first], model.counts[second])
+            known = base = np.zeros(len(key))
+            odds, context = np.empty(0), open_
+        texts, of = np.unique(text, return_inverse=True)
+        sums = [np.bincount(of, x, len(texts)) for x in (known, base, gain)]
+        n = pa.compute.struct_field(whole.column("row"), "n")
+        names = ["row", "n", "n_tokens", "n_known", "base", "gain", "context", "odds"]
+        kinds = [table.schema.field("row").type, *[pa.int64()] * 3, pa.float64(), pa.float64(), pa.int64(), pa.float64()]
+        make = lambda size, **c: pa.table([pa.array(c[k], t) if isinstance(c.get(k), np.ndarray) else c.get(k, pa.nulls(size, t)) for k, t in zip(names, kinds)], names)
+        return pa.concat_tables(
+            [
+                make(len(whole), n=n, **{c: whole.column(c) for c in ("row", "n_tokens", "n_known", "base", "gain")}),
+                make(len(texts), n=texts, n_known=sums[0].astype(np.int64), base=sums[1], gain=sums[2]),
+                make(len(open_), n=text[open_], context=context, odds=odds),
+            ]
+        )
 
     return score
 
@@ -232,33 +289,26 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     The model learns from the documents where ``held_out`` is false. ``base_score``
     is the smoothed unigram model, ``score`` the bigram model.
     """
+    # a document with an unknown mark takes no part in training
+    held_out = F.coalesce(held_out, F.lit(True))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), held_out.alias("held_out"))
-    model, words = train(texts.where("not held_out").select("text"))
+    model, words, tokens = train(texts.select("text", "held_out"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = texts.select(F.struct("id", "held_out", F.monotonically_increasing_id().alias("n")).alias("row"), "text")
-    row_type = rows.schema["row"].dataType.simpleString()
-    scored = materialize(
-        rows.mapInArrow(
-            _score(shared),
-            f"row {row_type}, n_tokens bigint, n_known bigint, base_score double, score double, rare array<bigint>",
-        )
-    )
-    total = model.tokens + SMOOTHING * (model.types + 1)
-    rare = scored.select(F.col("row.n").alias("n_row"), F.explode("rare").alias("term"))
-    rare = (
-        rare.groupBy("n_row", "term").agg(F.count("*").alias("times"))
-        .join(words, "term", "left")
-        .groupBy("n_row")
-        .agg(
-            F.sum(F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / total)).alias("rare_score"),
-            F.sum(F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("rare_known"),
-        )
-    )
-    more = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.join(rare, F.col("row.n") == F.col("n_row"), "left").select(
-        F.col("row.id").alias(id_col), "row.held_out", "n_tokens", (F.col("n_known") + more("rare_known")).alias("n_known"),
-        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
-        (F.col("base_score") + more("rare_score")).alias("base_score"), (F.col("score") + more("rare_score")).alias("score"),
+    sums = f"row {rows.schema['row'].dataType.simpleString()}, n_tokens bigint, n_known bigint, base double, gain double"
+    dealt = rows.mapInArrow(_deal(shared, 1 + tokens // SHARD_TOKENS), f"shard bigint, {sums}, " + ", ".join(f"{c} binary" for c in PACKED))
+    parts = dealt.groupBy("shard").applyInArrow(_score(shared), sums.replace(", n_tokens", ", n bigint, n_tokens", 1) + ", context bigint, odds double")
+    parts = materialize(parts)
+    rest = parts.where("context is not null").select("n", "context", "odds")
+    rest = rest.join(words.select("term", F.col("n").alias("before")), F.col("context") == F.col("term"))
+    rest = rest.select("n", F.lit(0).cast("bigint").alias("n_known"), F.lit(0.0).alias("base"), F.log10(1 + F.col("odds") / F.col("before")).alias("gain"))
+    total = parts.where("context is null").select("n", "n_known", "base", "gain").unionByName(rest)
+    total = total.groupBy("n").agg(*[F.sum(c).alias(c) for c in ("n_known", "base", "gain")])
+    # every known word but the end mark is followed by one that is discounted
+    contexts = F.col("n_known") - int(model.tokens > 0)
+    return parts.where("row is not null").select("row", "n", "n_tokens").join(total, "n").select(
+        F.col("row.id").alias(id_col), "row.held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        F.col("base").alias("base_score"), (F.col("base") + F.col("gain") + contexts * float(np.log10(DISCOUNT))).alias("score"),
     )
 
 

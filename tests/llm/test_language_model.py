@@ -1,4 +1,4 @@
-"""Model scores: exact unigram part, filter counts, and held-out gain."""
+"""Model scores: exact unigram and bigram parts, and held-out gain."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,15 +53,39 @@ def test_bigrams_predict_held_out_text_better(scored):
     assert all(r.score < 0 for r in scored[1])
 
 
-def test_filter_returns_rounded_counts(spark):
-    model, exact = lm.train(spark.createDataFrame([("a b " * 100 + "c d",), (None,)], "text string"))
-    hashes = lm._tokens(__import__("pyarrow").array(["a b a c d"])).hashes
-    got = model.bigram_counts(lm._bigrams(hashes[:-1], hashes[1:]))
-    assert 100 / lm.STEP < got[0] <= 100 and 99 / lm.STEP < got[1] <= 99
-    assert got[2] == 0 and got[3] == 1
+def test_frequent_bigrams_have_exact_counts(spark):
+    texts = spark.createDataFrame([("a b " * 100 + "c d", False), (None, False), ("a b", True)], "text string, held_out boolean")
+    model, exact, _ = lm.train(texts)
+    at = model.find(lm._tokens(pa.array(["a b a c d"])).hashes)
+    got = model.gram_counts[lm._find(model.grams, lm._bigrams(at[:-1], at[1:]))]
+    assert got.tolist() == [100, 99, 0, 1, 1]
     assert exact.count() == 5
 
 
+@pytest.mark.parametrize("share", [1e-6, 0.004, 0.03, 0.9])
+def test_every_bigram_counts_whatever_its_share(spark, monkeypatch, share):
+    rng = random.Random(4)
+    monkeypatch.setattr(lm, "SHARE", share)
+    monkeypatch.setattr(lm, "SHARD_TOKENS", 500)
+    docs = [(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(rng.randrange(40)))) for i in range(150)]
+    docs += [(150, None), (151, docs[3][1]), (152, "new words w1 new words")]
+    held = lambda i: i % 5 == 2
+    ones, twos = Counter(), Counter()
+    for i, t in docs:
+        if not held(i):
+            ones.update(words(t))
+            twos.update(zip(words(t), words(t)[1:]))
+    uni = lambda w: (ones[w] + 0.1) / (sum(ones.values()) + 0.1 * (len(ones) + 1))
+
+    def score(w):
+        after = lambda a, b: 0.2 * uni(b) + 0.8 * twos[a, b] / ones[a] if ones[a] else uni(b)
+        return math.log10(uni(w[0])) + sum(math.log10(after(a, b)) for a, b in zip(w, w[1:]))
+
+    table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: r.score for r in lm.score_texts(table, F.col("doc_id") % 5 == 2).collect()}
+    assert got == pytest.approx({i: score(words(t)) for i, t in docs})
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert lm.score_texts(docs, F.lit(False)).count() == 0
