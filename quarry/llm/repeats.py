@@ -104,9 +104,11 @@ def _extend(key, table):
         start = np.flatnonzero(np.r_[True, np.diff(way[order]) != 0])
         size = np.diff(np.append(start, len(order)))
         apart = mark[order][start] != mark[order][start + size - 1]
+        # a settled suffix stands for several documents
+        apart |= np.logical_or.reduceat(settled[order], start)
         repeated = np.zeros(len(at), bool)
         repeated[order] = np.repeat(apart, size)
-        repeated = (repeated | settled) & (way != 0)
+        repeated &= way != 0
         left[repeated] = i
         right[repeated & (right == STRIDE)] = i
     found = pa.array(left >= 0)

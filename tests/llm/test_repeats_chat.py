@@ -36,6 +36,15 @@ def test_repeats_match_brute_force(spark):
     assert repeats.find_repeats(table.limit(0)).count() == 0
 
 
+def test_second_place_of_a_shared_passage(spark):
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    passage = words("p", 60)
+    shared = f"{words('a', 30)} {passage} {words('b', 30)}"
+    docs = [(1, f"{shared} {words('c', 30)} {passage} {words('d', 30)}"), (2, shared)]
+    found = repeats.find_repeats(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)).collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == {1: [(0, 120), (150, 210)], 2: [(0, 120)]}
+
+
 def test_chat_windows_say_each_turn_once(spark):
     # invented chat turns, some with control strings on purpose
     rng = random.Random(2)
