@@ -9,7 +9,10 @@ documents are extended to the left and right: each of the ``STRIDE`` ways to lay
 ``LEAST_WORDS`` words over the suffix is sorted and compared with its neighbours.
 
 Suffixes that a task sees several times with equal surroundings are settled there;
-one of them goes on, so that a passage in very many documents makes no large group.
+one of them goes on. Suffixes whose head is in more than ``COMMON`` places are not
+grouped: a task gives each window of ``LEAST_WORDS`` words around them once for a block
+of texts, and those of several documents are found by an aggregate and a join. So a
+passage in very many documents makes no large group, whatever stands around it.
 
 NULL, empty and short texts repeat nothing. Rows that share an id are one document:
 a passage has to occur under two ids. Texts are read whole.
@@ -32,6 +35,8 @@ HEAD = LEAST_WORDS - STRIDE + 1
 GROUP = 8
 #: Suffixes that are sorted together in one group, about.
 BUCKET_ROWS = 200_000
+#: Most places of a head whose suffixes are sorted in one group.
+COMMON = 10_000
 
 
 def suffixes(words: Words) -> np.ndarray:
@@ -57,13 +62,15 @@ def _heads(batches):
         yield pa.RecordBatch.from_arrays([pa.array(run_hashes(words.hashes, at, HEAD).view(np.int64)), marks], ["head", "mark"])
 
 
-def _surroundings(shared, buckets: int):
+def _surroundings(shared, common, buckets: int):
     def emit(batches):
         for batch in blocks(batches):
             words = hash_words(batch.column("text"))
             at = suffixes(words)
             head = run_hashes(words.hashes, at, HEAD)
             keep = may_contain(shared.value, head)
+            if common is not None:
+                keep &= ~may_contain(common.value, head)
             at, head = at[keep], head[keep]
             row = np.searchsorted(words.rows, at, "right") - 1
             ways = np.zeros((len(at), STRIDE), np.uint64)
@@ -92,6 +99,53 @@ def _surroundings(shared, buckets: int):
     return emit
 
 
+def _windows(common):
+    """Windows around suffixes with common heads, and the spans that several documents of a block share."""
+
+    def emit(batches):
+        for batch in blocks(batches):
+            words = hash_words(batch.column("text"))
+            at = suffixes(words)
+            at = at[may_contain(common.value, run_hashes(words.hashes, at, HEAD))]
+            row = np.searchsorted(words.rows, at, "right") - 1
+            start = at[:, None] - np.arange(STRIDE)
+            fits = (start >= words.rows[row][:, None]) & (start + LEAST_WORDS <= words.rows[row + 1][:, None])
+            start = np.unique(start[fits])
+            row = np.searchsorted(words.rows, start, "right") - 1
+            window = run_hashes(words.hashes, start, LEAST_WORDS)
+            mark = batch.column("mark").to_numpy()[row]
+            _, first, of = np.unique(window, return_index=True, return_inverse=True)
+            settled = np.zeros(len(first), bool)
+            np.logical_or.at(settled, of, mark != mark[first][of])
+            settled = settled[of]
+            goes_on = ~settled
+            goes_on[first] = True
+            on, done = np.flatnonzero(goes_on), np.flatnonzero(settled)
+            breaks = (np.diff(start[done]) != 1) | (np.diff(row[done]) != 0)
+            begin, last = done[np.r_[True, breaks][: len(done)]], done[np.r_[breaks, True][: len(done)]]
+            of_row = words.rows[row]
+            for i, j, name in ((on, on, pa.array(window[on].view(np.int64))), (begin, last, pa.nulls(len(begin), pa.int64()))):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        name, batch.column("id").take(pa.array(row[i])), pa.array(mark[i]), pa.array(settled[i]),
+                        pa.array(start[i] - of_row[i]), pa.array(start[j] - of_row[j] + LEAST_WORDS),
+                    ],
+                    ["window", "id", "mark", "settled", "start", "end"],
+                )
+
+    return emit
+
+
+def _common_spans(texts: DataFrame, common, id_type: str) -> DataFrame:
+    """``(id, start, end)`` of the repeated windows around common heads."""
+    schema = f"window bigint, id {id_type}, mark bigint, settled boolean, start bigint, end bigint"
+    near = materialize(texts.mapInArrow(_windows(common), schema))
+    windows = near.where("window is not null")
+    repeated = windows.groupBy("window").agg(F.min("mark").alias("a"), F.max("mark").alias("b"), F.max("settled").alias("s"))
+    open_ = windows.where("not settled").join(repeated.where("a <> b or s").select("window"), "window")
+    return near.where("window is null").select("id", "start", "end").unionByName(open_.select("id", "start", "end"))
+
+
 def _extend(key, table):
     """The stretch of each suffix that another document repeats."""
     mark, at = table.column("mark").to_numpy(), table.column("at").to_numpy()
@@ -126,10 +180,15 @@ def find_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     heads = texts.select("text", "mark").mapInArrow(_heads, "head bigint, mark bigint")
     heads = heads.groupBy("head").agg(F.min("mark").alias("a"), F.max("mark").alias("b"), F.count("*").alias("n"))
     heads = materialize(heads.where("a <> b").select("head", "n"))
-    buckets = 1 + (heads.agg(F.sum("n")).first()[0] or 0) // BUCKET_ROWS
+    often = F.col("n") > COMMON
+    grouped, n_common = heads.agg(F.sum(F.when(~often, F.col("n"))), F.count_if(often)).first()
+    buckets = 1 + (grouped or 0) // BUCKET_ROWS
+    common = bit_table(heads.where(often).select("head")) if n_common else None
     schema = f"bucket bigint, id {id_type}, mark bigint, at bigint, settled boolean, ways array<bigint>"
-    near = texts.mapInArrow(_surroundings(bit_table(heads.select("head")), buckets), schema)
+    near = texts.mapInArrow(_surroundings(bit_table(heads.select("head")), common, buckets), schema)
     spans = near.groupBy("bucket").applyInArrow(_extend, f"id {id_type}, start bigint, end bigint")
+    if n_common:
+        spans = spans.unionByName(_common_spans(texts, common, id_type))
     span = F.struct("start", "end")
 
     def join(done, s):

@@ -5,10 +5,14 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
+
 from quarry.llm import chat, repeats
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("common", [repeats.COMMON, 5, 0])
+def test_repeats_match_brute_force(spark, monkeypatch, common):
+    monkeypatch.setattr(repeats, "COMMON", common)
     rng = random.Random(9)
     word = lambda: f"w{rng.randrange(5000)}"
     passages = [[word() for _ in range(n)] for n in (49, 50, 51, 70, 200)]
@@ -36,6 +40,21 @@ def test_repeats_match_brute_force(spark):
     assert repeats.find_repeats(table.limit(0)).count() == 0
 
 
+def test_common_passage_makes_no_large_group(spark, monkeypatch):
+    extend = repeats._extend
+
+    def small(key, table):
+        assert len(table) <= 100
+        return extend(key, table)
+
+    monkeypatch.setattr(repeats, "_extend", small)
+    monkeypatch.setattr(repeats, "COMMON", 50, raising=False)
+    passage = " ".join(f"p{i}" for i in range(55))
+    docs = [(i, f"a{i} b{i} {passage} c{i} d{i}") for i in range(300)]
+    found = repeats.find_repeats(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc_id: [tuple(p) for p in r.passages] for r in found} == {i: [(2, 57)] for i, _ in docs}
+
+
 def test_second_place_of_a_shared_passage(spark):
     words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
     passage = words("p", 60)
