@@ -144,7 +144,9 @@ def find_benchmark_passages(
     ``benchmark`` has the columns ``item_id`` and ``text``.
     """
     docs = docs.drop("n_words", "n_hit", "items", "near_items")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # rows that share an id but not a text are told apart
+    key = F.xxhash64(id_col, F.coalesce(F.col(text_col), F.lit("")))
+    texts = docs.select(key.alias("id"), F.col(text_col).alias("text"))
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     items = items.mapInArrow(_item_words, "item string, terms array<bigint>").where(F.size("terms") > 0)
     # equal texts are searched once, for all their ids
@@ -152,8 +154,7 @@ def find_benchmark_passages(
     items = materialize(items.select(F.xxhash64("terms").alias("item"), "terms", "items"))
     marks = materialize(anchors(texts, items, window))
     known = bit_table(marks.select("term").distinct())
-    id_type = docs.schema[id_col].dataType.simpleString()
-    postings = texts.mapInArrow(_postings(known), f"term bigint, id {id_type}, position bigint")
+    postings = texts.mapInArrow(_postings(known), "term bigint, id bigint, position bigint")
     begin = F.col("position") - F.col("place")
     meets = postings.join(marks, "term").select("id", "item", begin.alias("begin"), "place", "enough")
     agree = F.count_distinct("place") >= F.first("enough")
@@ -168,22 +169,22 @@ def find_benchmark_passages(
     exact = F.filter(begins, lambda b: F.size(F.filter("meets", lambda m: m["begin"] == b)) >= F.col("enough"))
     close = close.groupBy("id", "item").agg(F.array_distinct(F.flatten(F.collect_list(exact))).alias("begins"))
     places = F.transform("begins", lambda b: F.struct(b.alias("begin"), F.col("items").alias("items"), F.col("terms").alias("terms")))
-    near = F.when(F.size("begins") == 0, F.col("items"))
     found = (
         close.join(items, "item")
         .groupBy(F.col("id").alias("_id"))
-        .agg(F.flatten(F.collect_list(places)).alias("_places"), F.array_distinct(F.flatten(F.collect_set(near))).alias("_near"))
+        .agg(F.flatten(F.collect_list(places)).alias("_places"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("_near"))
     )
-    joined = docs.join(found, F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
+    joined = docs.join(found, key == F.col("_id"), "left").drop("_id")
     passed = [*docs.columns, "_near"]
     schema = joined.select(*passed).schema
     schema.add("n_words", LongType()).add("n_hit", LongType())
     schema.add("_matched", ArrayType(ArrayType(StringType())))
     none = F.array().cast("array<string>")
+    matched = F.flatten("_matched")
     return joined.mapInArrow(_verify(passed, text_col, window), schema).select(
         *docs.columns, "n_words", "n_hit",
-        F.sort_array(F.array_distinct(F.flatten("_matched"))).alias("items"),
-        F.sort_array(F.coalesce("_near", none)).alias("near_items"),
+        F.sort_array(F.array_distinct(matched)).alias("items"),
+        F.sort_array(F.array_except(F.coalesce("_near", none), matched)).alias("near_items"),
     )
 
 

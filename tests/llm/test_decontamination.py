@@ -77,6 +77,17 @@ def test_scattered_anchors_are_near_matches(spark):
     assert {r.doc_id: (r["items"], r.near_items) for r in found.collect()} == {1: ([], ["7"]), 2: (["7"], []), 3: ([], [])}
 
 
+def test_replaced_words_are_near_matches(spark):
+    # the replaced words are common elsewhere, so others are the anchors
+    phrase = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu"
+    docs = [(1, phrase.replace("kappa", "other")), (2, phrase), (2, "kappa mu " * 5), (2, phrase.replace("mu", "other"))]
+    found = decontamination.find_benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(7, phrase)], "item_id long, text string")
+    )
+    got = {r.text: (r["items"], r.near_items) for r in found.collect()}
+    assert [got[t] for _, t in docs] == [([], ["7"]), (["7"], []), ([], []), ([], ["7"])]
+
+
 @pytest.mark.parametrize("empty", ["docs", "benchmark"])
 def test_empty_tables(spark, empty):
     docs = spark.createDataFrame([] if empty == "docs" else [(1, "a b")], "doc_id long, text string")
