@@ -84,14 +84,17 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             begin = end
 
 
-def hash_words(text: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
-    """Hash every word of a string column; NULL texts have none."""
+def find_words(text: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(data, starts, ends, rows)``: the column's bytes, where its words lie there, and each row's first word.
+
+    NULL texts have no words.
+    """
     text = pa.compute.fill_null(text.cast(pa.large_string()), "")
     edges = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
     data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[edges[0] : edges[-1]]
     edges = edges - edges[0]
     if not len(data):
-        return Words(np.empty(0, np.uint64), np.zeros(len(edges), np.int64))
+        return data, np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(edges), np.int64)
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = is_word[data]
     first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
@@ -99,11 +102,16 @@ def hash_words(text: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
     first[cuts] = inside[cuts + 1]
     last[cuts - 1] = inside[cuts]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return data, starts, ends, np.searchsorted(starts, edges)
+
+
+def hash_words(text: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
+    """Hash every word of a string column; NULL texts have none."""
+    data, starts, ends, rows = find_words(text, is_word)
     power, inverse = _power_tables(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[: len(data)], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
-    return Words(hashes, np.searchsorted(starts, edges))
+    return Words(mix((total[ends] - total[starts]) * inverse[starts]), rows)
 
 
 def ngrams(words: Words, size: int) -> Words:
