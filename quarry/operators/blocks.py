@@ -168,3 +168,30 @@ def block_moments(blocks: DataFrame, d: int, ddof: int = 1) -> tuple[np.ndarray,
     spread = block_sum(blocks, lambda X, y, f, w: ((X - mean) ** 2).sum(axis=0), d)
     std = np.sqrt(spread / (n - ddof)) if n - ddof > 0 else np.zeros(d)
     return mean, std
+
+
+def fold_moments(blocks: DataFrame, d: int, k: int, ddof: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Mean and standard deviation of each feature over all rows outside fold 0, 1, ... k - 1, and over all rows.
+
+    One pass sums every fold's values and squares, both around one row of the table, which
+    keeps the sums small; the rows outside a fold are the total without that fold's sums.
+    """
+    some = blocks.select("n", "d", F.expr(f"substring(x, 1, {8 * d})").alias("x")).first()
+    if some is None:
+        return [(np.zeros(d), np.zeros(d))] * (k + 1)
+    centre = np.frombuffer(some["x"], dtype=np.float64)
+
+    def kernel(X, y, fold, w):
+        Z = X - centre
+        member = (fold == np.arange(-1, k)[:, None]).astype(float)
+        return (member @ np.hstack([np.ones((len(Z), 1)), Z, Z * Z])).ravel()
+
+    sums = block_sum(blocks, kernel, (k + 1) * (2 * d + 1)).reshape(k + 1, -1)
+    out = []
+    for part in [*(sums.sum(axis=0) - sums[1:]), sums.sum(axis=0)]:
+        n, s, q = part[0], part[1 : d + 1], part[d + 1 :]
+        spread = q - s * s / max(n, 1)
+        # what rounding leaves of a constant feature is no spread
+        spread = np.where(spread > 1e-13 * q, spread, 0.0)
+        out.append((centre + s / n if n else np.zeros(d), np.sqrt(spread / (n - ddof)) if n > ddof else np.zeros(d)))
+    return out

@@ -92,6 +92,21 @@ def _standardize(X: np.ndarray, mean, std) -> np.ndarray:
     return (X - mean) / safe
 
 
+def confusion(blocks: DataFrame, models: Sequence[LogisticModel], folds: Sequence[int | None]) -> np.ndarray:
+    """Per model: true and false positives, false and true negatives on its fold (None: all rows), in one pass."""
+
+    def kernel(X, y, fold, w):
+        out = []
+        for model, held in zip(models, folds):
+            some = slice(None) if held is None else fold == held
+            hit = _standardize(X[some], model.mean, model.std) @ model.coef + model.intercept > 0
+            true = y[some] == 1
+            out += [np.sum(hit & true), np.sum(hit & ~true), np.sum(~hit & true), np.sum(~hit & ~true)]
+        return np.array(out, dtype=float)
+
+    return block_sum(blocks, kernel, 4 * len(models)).reshape(-1, 4).astype(int)
+
+
 def _newton_kernel(specs: list[ModelSpec], thetas: list[np.ndarray], d: int):
     k = d + 1
     width = 2 + k + k * k

@@ -2,7 +2,7 @@
 
 Per-column results are computed in one aggregate over the table and turned
 into one row per column with ``inline``, so each profile is a single scan
-(plus one range shuffle for exact quartiles). NaN counts as missing in
+(and a second one for exact quartiles). NaN counts as missing in
 floating-point columns, as NULL does everywhere; empty strings are values.
 """
 
@@ -83,11 +83,11 @@ def profile_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
 def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> DataFrame:
     """Per numeric column: count, mean, std (sample), min, q25, q50, q75, max.
 
-    The columns are unpivoted into (column position, value) rows once;
-    moments and extremes are one aggregate per column, and quartiles
-    interpolate between order statistics at p * (count - 1), exactly unless
-    ``approximate`` asks for ``percentile_approx``. Statistics are NULL for
-    a column without values; std needs two values.
+    The columns are unpivoted into (column position, value) rows. One aggregate
+    gives moments, extremes and brackets for the quartiles, a second pass ranks
+    the values inside these. Quartiles interpolate between order statistics at
+    p * (count - 1), exactly unless ``approximate`` asks for ``percentile_approx``.
+    Statistics are NULL for a column without values; std needs two values.
     """
     cols = list(cols)
     long = df.select(
@@ -97,20 +97,15 @@ def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> D
     )
     names = df.sparkSession.createDataFrame(list(enumerate(cols)), "_col int, column_name string")
     v = F.col("value")
-    base = long.groupBy("_col").agg(
-        F.count(v).alias("count"),
-        F.avg(v).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
-    )
+    stats = [
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")
+    ]
     if approximate:
-        ps = list(QUARTILES.values())
-        quart = long.groupBy("_col").agg(F.percentile_approx("value", ps, 10000).alias("_q"))
-        quart = quart.select("_col", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)])
+        found = long.groupBy("_col").agg(*stats, F.percentile_approx(v, list(QUARTILES.values()), 10000).alias("_q"))
+        found = found.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)])
     else:
-        quart = exact_quantiles(long, "value", QUARTILES, ["_col"])
-    out = F.broadcast(names).join(base, "_col", "left").join(quart, "_col", "left")
+        found = exact_quantiles(long, "value", QUARTILES, ["_col"], stats)
+    out = F.broadcast(names).join(found, "_col", "left")
     return out.select(
         "column_name",
         F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"),

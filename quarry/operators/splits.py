@@ -31,15 +31,18 @@ def train_test_split(
 def kfold_assign(df: DataFrame, key: str, k: int, seed: int) -> DataFrame:
     """Add ``fold``: k folds of floor(n / k) rows each; the n mod k leftovers get NULL.
 
-    Fewer rows than folds raises an error when the plan runs.
+    Fewer rows than folds, also none, raise an error when the plan runs.
     """
     ranked, sizes = _shuffled_rank(df, key, seed, [])
     n = sizes.select(F.sum("_n")).scalar()
     size = F.floor(n / F.lit(k))
-    fold = F.when(n < k, F.raise_error(F.lit(f"k-fold needs at least {k} rows"))).otherwise(
-        F.when(F.col("_rank") < size * k, F.floor(F.col("_rank") / size))
-    )
-    return ranked.withColumn("fold", fold.cast("int")).drop("_rank")
+    fold = F.when(F.col("_rank") < size * k, F.floor(F.col("_rank") / size))
+    folds = ranked.withColumn("fold", fold.cast("int")).drop("_rank")
+    # one row even for an empty table, which raises or is dropped
+    total = sizes.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("_total"))
+    failed = F.when(F.col("_total") < k, F.raise_error(F.lit(f"k-fold needs at least {k} rows"))).isNotNull()
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in folds.schema]
+    return folds.union(total.where(failed).select(*columns))
 
 
 def stratified_kfold(df: DataFrame, key: str, label: str, k: int, seed: int) -> DataFrame:

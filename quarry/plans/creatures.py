@@ -20,7 +20,6 @@ from quarry.functions.columns import binary_label, row_sum
 from quarry.operators import blocks as blk
 from quarry.operators import encoding, logistic, profile, splits
 from quarry.operators.logistic import LogisticModel, ModelSpec
-from quarry.operators.moments import moment_columns
 from quarry.operators.scaling import fit_scaler
 from quarry.session import fresh_output_dir, materialize
 from quarry.sources.files import write_predictions
@@ -371,81 +370,19 @@ FROM c, a
 """
 
 
-def fold_scalers(
-    feats: DataFrame, d: int, fold: str, k: int, ddof: int = 1, with_all: bool = False
-) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per held-out fold, mean and std of each feature over all other rows.
-
-    One aggregate gives (n, mean, population variance) per fold and feature
-    position; the k training-set statistics are merged from those small
-    summaries (count, mean and spread combine exactly). With ``with_all`` a
-    last entry holds the statistics over every row.
-    """
-    long = feats.select(F.col(fold).alias("_fold"), F.posexplode("features").alias("j", "v"))
-    rows = long.groupBy("_fold", "j").agg(*moment_columns("v")).collect()
-    out = []
-    for held in [*range(k), *([None] if with_all else [])]:
-        mean = np.zeros(d)
-        std = np.zeros(d)
-        for j in range(d):
-            parts = [
-                (r["n"], r["mean"], r["variance"])
-                for r in rows
-                if r["j"] == j and r["n"] and (held is None or r["_fold"] != held)
-            ]
-            n = sum(p[0] for p in parts)
-            if n == 0:
-                continue
-            mu = sum(p[0] * p[1] for p in parts) / n
-            m2 = sum(p[0] * (p[2] + (p[1] - mu) ** 2) for p in parts)
-            mean[j] = mu
-            std[j] = np.sqrt(m2 / (n - ddof)) if n - ddof > 0 else 0.0
-        out.append((mean, std))
-    return out
-
-
-def cross_validated_models(
-    feats: DataFrame, d: int, fold: str, k: int, ddof: int = 1, l2: float = 0.0
-) -> list[LogisticModel]:
-    """One model per held-out fold, scaler fitted on the other rows; all share each pass."""
-    scalers = fold_scalers(feats, d, fold, k, ddof)
-    blocks = blk.to_blocks(feats, fold=fold)
-    try:
-        specs = [ModelSpec(m, *scalers[m]) for m in range(k)]
-        return logistic.newton_fit(blocks, d, specs, l2=l2)
-    finally:
-        blk.release(blocks)
-
-
-def _per_fold_predictions(feats: DataFrame, models: list[LogisticModel], fold: str) -> DataFrame:
-    """Each row scored by the model that held its fold out (NULL for leftover rows)."""
-    pred = None
-    for m, model in enumerate(models):
-        branch = model.predict("features")
-        pred = F.when(F.col(fold) == m, branch) if pred is None else pred.when(F.col(fold) == m, branch)
-    return feats.withColumn("prediction", pred)
-
-
 def legendary_cv_accuracy(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Five-fold accuracy of unpenalised logistic regression, scaler refitted per fold."""
-    feats = feature_rows(spark, data_dir)
     d = len(STATS) + len(type_list(spark, data_dir))
-    folded = splits.kfold_assign(feats, "creature_id", FOLDS, seed).persist()
+    folded = splits.kfold_assign(feature_rows(spark, data_dir), "creature_id", FOLDS, seed)
+    blocks = blk.to_blocks(folded, fold="fold")
     try:
-        models = cross_validated_models(folded, d, "fold", FOLDS)
-        scored = _per_fold_predictions(folded, models, "fold").where(F.col("fold").isNotNull())
-        out = scored.groupBy("fold").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
-        )
-        return materialize_small(out)
+        scalers = blk.fold_moments(blocks, d, FOLDS)
+        models = logistic.newton_fit(blocks, d, [ModelSpec(m, *scalers[m]) for m in range(FOLDS)])
+        counts = logistic.confusion(blocks, models, range(FOLDS)).tolist()
     finally:
-        folded.unpersist()
-
-
-def materialize_small(df: DataFrame) -> DataFrame:
-    """Turn a small result (a few rows per fold or coefficient) into a local relation."""
-    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+        blk.release(blocks)
+    rows = [(m, tp + fp + fn + tn, (tp + tn) / (tp + fp + fn + tn)) for m, (tp, fp, fn, tn) in enumerate(counts)]
+    return spark.createDataFrame(rows, "fold int, n bigint, accuracy double")
 
 
 def legendary_cv_f1(spark: SparkSession, data_dir: str, seed: int = SEED, c: float = 1.0) -> DataFrame:
@@ -455,32 +392,18 @@ def legendary_cv_f1(spark: SparkSession, data_dir: str, seed: int = SEED, c: flo
     standardised with the population std over all rows, then one model per
     held-out fold.
     """
-    raw = feature_rows(spark, data_dir, type_counts=True)
     d = len(STATS) + len(type_list(spark, data_dir))
-    folded = splits.stratified_kfold(raw, "creature_id", "label", FOLDS, seed).persist()
+    raw = feature_rows(spark, data_dir, type_counts=True)
+    blocks = blk.to_blocks(splits.stratified_kfold(raw, "creature_id", "label", FOLDS, seed), fold="fold")
     try:
-        blocks = blk.to_blocks(folded, fold="fold")
-        try:
-            mean, std = blk.block_moments(blocks, d, ddof=0)
-            specs = [ModelSpec(m, mean, std) for m in range(FOLDS)]
-            models = logistic.newton_fit(blocks, d, specs, l2=1.0 / c)
-        finally:
-            blk.release(blocks)
-        scored = _per_fold_predictions(folded, models, "fold")
-        p, y = F.col("prediction"), F.col("label")
-        agg = scored.groupBy("fold").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if((p == 1.0) & (y == 1.0)).alias("tp"),
-            F.count_if((p == 1.0) & (y == 0.0)).alias("fp"),
-            F.count_if((p == 0.0) & (y == 1.0)).alias("fn"),
-        )
-        denom = 2 * F.col("tp") + F.col("fp") + F.col("fn")
-        out = agg.select(
-            "fold", "n", F.when(denom > 0, 2 * F.col("tp") / denom).otherwise(0.0).alias("f1")
-        )
-        return materialize_small(out)
+        scaler = blk.block_moments(blocks, d, ddof=0)
+        models = logistic.newton_fit(blocks, d, [ModelSpec(m, *scaler) for m in range(FOLDS)], l2=1.0 / c)
+        counts = logistic.confusion(blocks, models, range(FOLDS)).tolist()
     finally:
-        folded.unpersist()
+        blk.release(blocks)
+    f1 = lambda tp, fp, fn: 2 * tp / (2 * tp + fp + fn) if tp + fp + fn else 0.0
+    rows = [(m, tp + fp + fn + tn, f1(tp, fp, fn)) for m, (tp, fp, fn, tn) in enumerate(counts) if tp + fp + fn + tn]
+    return spark.createDataFrame(rows, "fold int, n bigint, f1 double")
 
 
 def legendary_holdout_job(
@@ -499,41 +422,28 @@ def legendary_holdout_job(
     out = output_dir or fresh_output_dir(spark, "legendary-holdout")
     d = len(STATS) + len(type_list(spark, data_dir))
     split = materialize(splits.train_test_split(feature_rows(spark, data_dir), "creature_id", seed, 0.75))
-    train = split.where(F.col("split") == "train")
-    folded = splits.kfold_assign(train, "creature_id", FOLDS, seed).persist()
+    train = split.where(F.col("split") == "train").drop("split")
+    blocks = blk.to_blocks(splits.kfold_assign(train, "creature_id", FOLDS, seed), fold="fold")
+    held = [*range(FOLDS), None]
     try:
-        scalers = fold_scalers(folded, d, "fold", FOLDS, with_all=True)
-        blocks = blk.to_blocks(folded, fold="fold")
-        try:
-            specs = [ModelSpec(m, *scalers[m]) for m in range(FOLDS)] + [ModelSpec(None, *scalers[FOLDS])]
-            *cv_models, model = logistic.newton_fit(blocks, d, specs)
-        finally:
-            blk.release(blocks)
-        hits = (F.col("prediction") == F.col("label")).cast("double")
-        cv = (
-            _per_fold_predictions(folded, cv_models, "fold")
-            .where(F.col("fold").isNotNull())
-            .groupBy("fold")
-            .agg(F.avg(hits).alias("accuracy"))
-            .orderBy("fold")
-            .collect()
-        )
+        scalers = blk.fold_moments(blocks, d, FOLDS)
+        models = logistic.newton_fit(blocks, d, [ModelSpec(m, *s) for m, s in zip(held, scalers)])
+        counts = logistic.confusion(blocks, models, held)
     finally:
-        folded.unpersist()
-    scored = split.withColumn("prediction", model.predict("features"))
-    by_split = {r["split"]: r["accuracy"] for r in scored.groupBy("split").agg(F.avg(hits).alias("accuracy")).collect()}
-    test = scored.where(F.col("split") == "test").select("creature_id", "label", "prediction")
+        blk.release(blocks)
+    *fold_scores, train_accuracy = ((counts[:, 0] + counts[:, 3]) / counts.sum(axis=1)).tolist()
+    test = split.where(F.col("split") == "test")
+    test = test.select("creature_id", "label", models[-1].predict("features").alias("prediction"))
     write_predictions(test, f"{out}/predictions", key="creature_id")
-    fold_scores = [r["accuracy"] for r in cv]
+    test_accuracy = test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    cv_accuracy = float(np.mean(fold_scores))
     metrics = spark.createDataFrame(
-        [(fold_scores, float(np.mean(fold_scores)), by_split.get("train"), by_split.get("test"))],
+        [(fold_scores, cv_accuracy, train_accuracy, test_accuracy)],
         "cv_fold_accuracy array<double>, cv_accuracy double, train_accuracy double, test_accuracy double",
     )
     metrics.coalesce(1).write.mode("errorifexists").json(f"{out}/metrics")
-    log.info("cross-validated accuracy %s, train %s, test %s", np.mean(fold_scores), by_split.get("train"), by_split.get("test"))
-    return spark.read.schema("creature_id bigint, prediction double").csv(f"{out}/predictions").join(
-        test.drop("prediction"), "creature_id"
-    ).select("creature_id", "label", "prediction")
+    log.info("cross-validated accuracy %s, train %s, test %s", cv_accuracy, train_accuracy, test_accuracy)
+    return test
 
 
 DESCENT_STEPS = 1200

@@ -236,14 +236,8 @@ PRICE_PIVOT_DISTRICT_ROOM_SQL = "SELECT neighbourhood_group, " + ", ".join(
 def price_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per room type as written: n, mean, population variance and exact median price."""
     df = _listings(spark, data_dir)
-    stats = moments.partial_moments(df, "price", ["room_type"])
-    medians = exact_quantiles(df, "price", {"median": 0.5}, ["room_type"])
-    joined = stats.join(
-        medians.withColumnRenamed("room_type", "_rt"),
-        stats["room_type"].eqNullSafe(F.col("_rt")),
-        "left",
-    )
-    return joined.select("room_type", "n", "mean", "variance", "median")
+    found = exact_quantiles(df, "price", {"median": 0.5}, ["room_type"], moments.moment_columns("price"))
+    return found.select("room_type", "n", "mean", "variance", "median")
 
 
 PRICE_BY_ROOM_TYPE_SQL = """
@@ -300,16 +294,11 @@ LISTINGS_CSV_ROUND_TRIP_SQL = "SELECT * FROM listings"
 def price_quartiles_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact price quartiles per district (interpolated at p * (n - 1)).
 
-    The largest district holds a large share of the rows; the ranks behind
-    the quartiles are range-partitioned on (district, price, row tie-break),
-    so it is spread over many tasks. Districts whose prices are all NULL get
-    NULL quartiles.
+    Districts whose prices are all NULL get NULL quartiles.
     """
-    df = _listings(spark, data_dir)
-    districts = df.select(F.col("neighbourhood_group").alias("_district")).distinct()
-    quart = exact_quantiles(df, "price", {"q25": 0.25, "q50": 0.5, "q75": 0.75}, ["neighbourhood_group"])
-    same = F.col("_district").eqNullSafe(F.col("neighbourhood_group"))
-    return districts.join(quart, same, "left").select(F.col("_district").alias("neighbourhood_group"), "q25", "q50", "q75")
+    quartiles = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
+    found = exact_quantiles(_listings(spark, data_dir), "price", quartiles, ["neighbourhood_group"], [F.count("price").alias("n")])
+    return found.select("neighbourhood_group", *quartiles)
 
 
 PRICE_QUARTILES_BY_DISTRICT_SQL = """

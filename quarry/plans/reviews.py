@@ -197,15 +197,12 @@ def approx_distinct_review_words(spark: SparkSession, data_dir: str) -> DataFram
 def review_tfidf_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per review id, one zero-filled tfidf column per vocabulary word (prefixed ``w_``).
 
-    Rows sharing a review_id are copies and give one matrix row. The 100
-    vocabulary rows are computed once and reused for the join and as the
-    pivot's column list, so no extra job discovers the columns.
+    Rows sharing a review_id are copies and give one matrix row. The rows are in order of id,
+    the columns from the most to the least widespread word.
     """
     docs = _docs(spark, data_dir)
-    vocab_rows = tfidf.vocabulary_idf(docs, VOCABULARY_SIZE).orderBy(F.desc("df"), "word").collect()
-    vocab = spark.createDataFrame(vocab_rows, "word string, df bigint, idf double")
-    long = tfidf.tfidf_long(docs, "review_id", vocab).distinct()
-    return tfidf.tfidf_matrix(long, "review_id", [r["word"] for r in vocab_rows])
+    vocab = tfidf.vocabulary_idf(docs, VOCABULARY_SIZE).orderBy(F.desc("df"), "word").collect()
+    return tfidf.tfidf_matrix(docs, "review_id", [r["word"] for r in vocab], [r["idf"] for r in vocab])
 
 
 def review_search_job(

@@ -7,6 +7,7 @@ to them. Nothing here ever writes to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,11 @@ def fresh_output_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry-output/{name}-{uuid.uuid4().hex}"
 
 
+def fresh_run_dir(parent: str) -> str:
+    """A new folder for one run below ``parent``; the names of later runs sort after it."""
+    return f"{parent.rstrip('/')}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing the rows as a Parquet table under the checkpoint root.
 

@@ -57,6 +57,18 @@ def write_tsv(df: DataFrame, path: str, overwrite: bool = False, single_file: bo
     out.write.mode(_mode(overwrite)).option("sep", "\t").option("header", False).csv(path)
 
 
+def read_latest_tsv(spark: SparkSession, parent: str, name: str, schema: StructType | str) -> DataFrame:
+    """The tab-separated results ``name`` of the latest run below ``parent``.
+
+    Every run writes a folder of its own, so a new result takes the place of the old one
+    as soon as it is complete, and nothing below ``parent`` is ever removed.
+    """
+    rows = spark.read.schema(schema).option("sep", "\t").csv(f"{parent.rstrip('/')}/run-*/{name}")
+    run = F.regexp_extract("_metadata.file_path", r"/(run-[^/]+)/[^/]+/[^/]+$", 1)
+    rows = rows.select("*", run.alias("_run"))
+    return rows.where(F.col("_run") == rows.agg(F.max("_run")).scalar()).drop("_run")
+
+
 def write_csv(df: DataFrame, path: str, overwrite: bool = False, header: bool = True) -> None:
     """CSV with RFC 4180 quoting, so commas, quotes, line breaks and edge blanks round-trip.
 

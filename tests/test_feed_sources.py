@@ -71,6 +71,29 @@ def test_feed_matches_csv_module(spark, sf001):
     assert row["variance"] == pytest.approx(sum((p - mean) ** 2 for p in prices) / n)
 
 
+def test_price_job_runs_again_into_the_same_folder(spark, tmp_path):
+    def run(prices):
+        fields = [""] * 9 + ["{}"] + [""] * 5
+        rows = [("f", i, ",".join(fields).format(p)) for i, p in enumerate(prices)]
+        data = str(tmp_path / f"data-{len(prices)}")
+        spark.createDataFrame(rows, "feed_file string, line_no long, line string").write.parquet(f"{data}/listing_feed.parquet")
+        return feed_jobs.price_moments_job(spark, data, str(tmp_path / "out")).first()
+
+    latest = lambda: [tuple(r) for r in feed_jobs.latest_price_moments(spark, str(tmp_path / "out")).collect()]
+    (tmp_path / "out").mkdir()
+    (tmp_path / "out" / "notes.txt").write_text("kept")
+    assert tuple(run([1, 3])) == (2, 2.0, 1.0) and latest() == [(2.0, 1.0)]
+    assert tuple(run([5, 5, 5])) == (3, 5.0, 0.0) and latest() == [(5.0, 0.0)]
+    assert (tmp_path / "out" / "notes.txt").read_text() == "kept"
+
+
+def test_typed_feed_quarantines_invalid_lines(spark, sf001, tmp_path):
+    typed = feed_jobs.listing_feed_csv_typed(spark, sf001, str(tmp_path / "feed"))
+    rejects = spark.read.parquet(str(tmp_path / "feed" / "rejects"))
+    assert sorted(rejects.collect()) == sorted(feed_jobs.listing_feed_rejects(spark, sf001).collect())
+    assert typed.count() > 0 and rejects.count() > 0
+
+
 def test_crafted_lines(spark):
     # Made-up feed lines for the test, some deliberately malformed.
     header = ",".join(n for n, _ in feed.LISTING_SCHEMA)

@@ -34,6 +34,11 @@ def test_kfold_needs_k_rows(spark):
         splits.kfold_assign(df, "key", 5, 1).collect()
 
 
+def test_kfold_of_an_empty_table_raises(spark):
+    with pytest.raises(Exception, match="at least 5 rows"):
+        splits.kfold_assign(spark.range(0).withColumnRenamed("id", "key"), "key", 5, 1).collect()
+
+
 def test_stratified_folds_balance_labels(spark):
     df = spark.range(0, 503).select(F.col("id").alias("key"), (F.col("id") % 10 == 0).cast("double").alias("label"))
     out = splits.stratified_kfold(df, "key", "label", 5, 9)
@@ -239,17 +244,26 @@ def test_wrong_width_is_rejected(spark):
 
 
 def test_fold_scalers_ignore_the_held_out_fold(spark):
-    from quarry.plans.creatures import fold_scalers
-
     rng = np.random.default_rng(8)
-    X = rng.normal(5, 2, size=(60, 2))
+    X = np.column_stack([rng.normal(1e6, 2, size=60), np.full(60, 0.1)])
     folds = [i % 3 if i < 57 else None for i in range(60)]
-    df = spark.createDataFrame([([float(a), float(b)], f) for (a, b), f in zip(X, folds)], "features array<double>, fold int")
-    scalers = fold_scalers(df, 2, "fold", 3)
-    for m in range(3):
+    rows = [([float(a), float(b)], 0.0, f) for (a, b), f in zip(X, folds)]
+    df = spark.createDataFrame(rows, "features array<double>, label double, fold int").repartition(3)
+    packed = blk.to_blocks(df, fold="fold")
+    scalers = blk.fold_moments(packed, 2, 3)
+    blk.release(packed)
+    for m in range(4):
         keep = np.array([f != m for f in folds])
         mean, std = scalers[m]
-        assert np.allclose(mean, X[keep].mean(axis=0)) and np.allclose(std, X[keep].std(axis=0, ddof=1))
+        assert np.allclose(mean, X[keep].mean(axis=0)) and np.allclose(std[0], X[keep, 0].std(ddof=1))
+        assert std[1] == 0.0
+
+
+@pytest.mark.parametrize("width", [3, 40])
+def test_gradient_without_rows(spark, width):
+    empty = spark.createDataFrame([], "x array<double>, y double")
+    G, r, n = linear.gram(empty, width)
+    assert n == 0 and len(r) == width + 1 and np.isnan(linear.gradient(G, r, n, np.zeros(width + 1))).all()
 
 
 def test_cv_accuracy_agrees_with_numpy(spark, sf001):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import moments, profile
+from quarry.operators import moments, profile, quantiles
 from quarry.operators.quantiles import QUARTILES, exact_quantiles
 from quarry.operators.ranks import exact_rank, hash_rank
 
@@ -99,6 +99,34 @@ def test_grouped_quantiles_with_skew(spark):
     assert "none" not in got
 
 
+@pytest.mark.parametrize("accuracy", [10_000, 100])
+def test_quantiles_of_skewed_tied_and_missing_values(spark, monkeypatch, accuracy):
+    monkeypatch.setattr(quantiles, "ACCURACY", accuracy)
+    rng = np.random.default_rng(2)
+    groups = {
+        "skewed": rng.lognormal(0, 3, 30_000),
+        "tied": np.where(rng.random(30_000) < 0.4, 7.0, rng.normal(7, 2, 30_000)),
+        "one value": np.full(12_000, -3.5),
+        "edges": np.concatenate([rng.normal(0, 1, 20_000), [1e300, -1e300, -0.0, 0.0]]),
+        None: rng.integers(0, 9, 15_000).astype(float),
+        "pair": np.array([1.0, 2.0]),
+    }
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    rows += [("tied", None), ("skewed", float("nan"))] * 500 + [("missing", None)] * 3
+    order = rng.permutation(len(rows))
+    df = spark.createDataFrame([rows[i] for i in order], "g string, v double").repartition(6)
+    probs = {"least": 0.0, "q1": 0.01, "q50": 0.5, "q75": 0.75, "q999": 0.999, "most": 1.0}
+    found = quantiles.exact_quantiles(df, "v", probs, ["g"], [F.count("v").alias("n")])
+    found = {r["g"]: r for r in found.collect()}
+    assert found["missing"]["n"] == 0 and found["missing"]["q50"] is None
+    for g, values in groups.items():
+        assert found[g]["n"] == len(values)
+        for name, p in probs.items():
+            assert found[g][name] == pytest.approx(np.quantile(values, p), rel=1e-12), (g, name)
+    whole = quantiles.exact_quantiles(df.where("g = 'tied'"), "v", {"m": 0.5}).collect()
+    assert [r["m"] for r in whole] == [pytest.approx(np.median(groups["tied"]), rel=1e-12)]
+
+
 def test_exact_rank_is_a_permutation(spark):
     df = spark.range(0, 3000).select((F.col("id") * 7919 % 3001).alias("k"), (F.col("id") % 3).alias("g"))
     ranked = exact_rank(df, ["k"], ["g"], rank_col="r").collect()

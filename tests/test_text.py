@@ -59,9 +59,13 @@ def test_tf_sums_to_one_and_repeats_stay(spark):
 def test_matrix_and_top_terms(spark):
     docs = _docs(spark)
     vocab = tfidf.vocabulary_idf(docs, 10)
-    words = [r["word"] for r in vocab.orderBy(F.desc("df"), "word").collect()]
+    rows = vocab.orderBy(F.desc("df"), "word").collect()
+    words, idfs = [r["word"] for r in rows], [r["idf"] for r in rows]
     long = tfidf.tfidf_long(docs, "id", vocab)
-    matrix = {r["id"]: r for r in tfidf.tfidf_matrix(long, "id", words).collect()}
+    matrix = {r["id"]: r for r in tfidf.tfidf_matrix(docs.union(docs), "id", words, idfs).collect()}
+    assert list(matrix) == [0, 1, 2, 4]
+    for (i, w), v in {(r["id"], r["word"]): r["tfidf"] for r in long.collect()}.items():
+        assert matrix[i][f"w_{w}"] == v
     assert matrix[2]["w_wifi"] == pytest.approx(0.804719, abs=1e-6)
     assert matrix[2]["w_hotel"] == 0.0
     top = [(r["rank"], r["word"]) for r in tfidf.top_terms(long, "id", 3).where("id = 1").orderBy("rank").collect()]
@@ -101,7 +105,10 @@ def test_whitespace_tokens_opt_in(spark):
 def test_review_matrix_equals_pivot_of_long_form(spark, sf001):
     from quarry.plans import reviews
 
-    m = reviews.review_tfidf_matrix(spark, sf001).toPandas().set_index("review_id")
+    rows = reviews.review_tfidf_matrix(spark, sf001)
+    ids = [r["review_id"] for r in rows.select("review_id").collect()]
+    assert ids == sorted(set(ids))
+    m = rows.toPandas().set_index("review_id")
     long = reviews.review_tfidf_long(spark, sf001).toPandas().drop_duplicates()
     wide = long.pivot_table(index="review_id", columns="word", values="tfidf", aggfunc="first").fillna(0.0)
     wide.columns = ["w_" + c for c in wide.columns]
