@@ -36,3 +36,18 @@ def components(edges: DataFrame) -> DataFrame:
         onward = step.select(F.col("id").alias("component"), "to")
         result = result.join(onward, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
     return result
+
+
+def merge_components(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``found`` so far, after more ``links(a, b)`` between any nodes.
+
+    Only the components that the links join take part again.
+    """
+    if links.isEmpty():
+        return found
+    root = lambda c: found.select(F.col("id").alias(c), F.col("component").alias(f"root_{c}"))
+    roots = links.join(root("a"), "a", "left").join(root("b"), "b", "left")
+    more = components(materialize(roots.select(F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b")).distinct()))
+    onward = more.select(F.col("id").alias("component"), F.col("component").alias("to"))
+    moved = found.join(onward, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+    return materialize(moved.unionByName(more.join(found, "id", "left_anti")))

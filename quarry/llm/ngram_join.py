@@ -9,12 +9,14 @@ turns this into equality of short keys:
 - In each of the two, a hash deals the shingles to numbered segments. Of any
   (p + q) / 7 + 1 segments that a set fills, at least one is the same in a set
   it links with. So each set gives as keys its first that many filled segments.
-- The keys are allocated by cost. Shingles that a sample shows to be common make
-  frequent keys and are left out at first. A set that then fills too few segments
-  also gives its segments with each one-shingle deletion, which cover two
-  differences each. If these are too few as well, it gives segments of all its
-  shingles, and at last its single shingles. Sets that link always share a key
-  at the first of these levels where either of them has enough.
+- The keys are allocated by cost. A first pass counts the keys of all filled segments.
+  All sets then put theirs in one order, keys that no other document has first and the
+  most frequent ones last, and only the first ones of that order count. Sets that link
+  still share one of these, while documents that only share a passage mostly do not meet.
+- A set that fills too few segments also gives its segments with each one-shingle
+  deletion, which cover two differences each, and if these are too few as well its
+  rarest single shingles. Sets that link always share a key at the first of these
+  levels where either of them has enough.
 
 Documents that share a key are compared exactly: each first with the least document
 that it shares a key with. Where this leaves the documents of a key in different
@@ -36,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.bits import bit_table, may_contain
-from quarry.llm.components import components
+from quarry.llm.components import components, merge_components
 from quarry.llm.words import Words, blocks, hash_words, mix, ngrams
 from quarry.session import materialize
 
@@ -45,10 +47,10 @@ SHINGLE = 5
 SAMPLE = 10_000
 COMMON = 0.003
 
-#: Bits of a key, and bytes of a shingle in a stored set. Equal keys of different
-#: segments only cost a comparison.
+#: Bits of a key. Equal keys of different segments only cost a comparison.
 KEY_BITS = 48
-SHINGLE_BYTES = 5
+#: Documents from which on a key counts as frequent.
+FREQUENT = 8
 #: Documents of a key that may meet in pairs; those of larger keys meet by rare shingles.
 FEW = 8
 #: Parts of the hash range whose shingle counts tell most unlike sets apart.
@@ -88,18 +90,16 @@ def _profile(batches):
         )
 
 
-def _segments(row, part, h, need, n_rows):
-    """Filled segments (row, sum of shingles, size, key salt) and which of them a row needs."""
+def _segments(row, part, h, n_rows):
+    """Filled segments: their row, sum and number of shingles, key salt, the filled ones of each row, and members."""
     order = np.lexsort((part, row))
     row, part, h = row[order], part[order], h[order]
     start = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (part[1:] != part[:-1])]) if len(h) else np.empty(0, int)
     size = np.diff(np.append(start, len(h)))
     total = np.add.reduceat(h, start) if len(start) else np.empty(0, np.uint64)
-    of, part = row[start], part[start]
-    filled = np.bincount(of, minlength=n_rows)
-    rank = np.arange(len(of)) - (np.cumsum(filled) - filled)[of]
+    of = row[start]
     member = np.repeat(np.arange(len(start)), size), h
-    return of, total, size, part.astype(np.uint64), filled, rank < need[of], member
+    return of, total, size, part[start].astype(np.uint64), np.bincount(of, minlength=n_rows), member
 
 
 def _keys(total, salt, band, level):
@@ -107,15 +107,29 @@ def _keys(total, salt, band, level):
     return mix(total + tag) >> np.uint64(64 - KEY_BITS)
 
 
-def join_keys(sets: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``(row, key)``: the keys by which linked sets find each other."""
+def join_keys(sets: Words, cost=None) -> tuple[np.ndarray, np.ndarray]:
+    """``(row, key)``: the keys by which linked sets find each other.
+
+    ``cost`` gives a number for each key, by which all sets choose theirs; keys of cost 0
+    are in no other set and left out. Without it all keys that could be chosen are returned.
+    """
     n, n_rows = sets.counts, len(sets.counts)
     row_of, h = sets.row_of(), sets.hashes
-    light = np.ones(len(h), bool)
-    if len(common):
-        light = common[np.minimum(np.searchsorted(common, h), len(common) - 1)] != h
     own = np.searchsorted(BANDS, n, "right") - 1
     out = []
+
+    def give(of, key, most=None):
+        """Add keys, of each row only its ``most`` cheapest ones."""
+        if cost is not None:
+            price = cost(key)
+            if most is not None:
+                order = np.lexsort((key, price, of))
+                of, key, price = of[order], key[order], price[order]
+                first = np.arange(len(of)) - np.searchsorted(of, of) < most[of]
+                of, key, price = of[first], key[first], price[first]
+            of, key = of[price > 0], key[price > 0]
+        out.append((of, key))
+
     for lower in (0, 1):
         band = own - lower
         largest = BANDS[own] - 1 if lower else 4 * n // 3
@@ -123,32 +137,29 @@ def join_keys(sets: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         live = (n > 0) & (band >= 0)
         count = SEGMENTS[np.maximum(band, 0)].astype(np.uint64)
         part = ((h >> np.uint64(32)) * count[row_of] >> np.uint64(32)).astype(np.int64)
-
-        def level(keep):
-            return _segments(row_of[keep], part[keep], h[keep], need, n_rows)
-
-        of, total, size, salt, filled, first, _ = level(light & live[row_of])
-        out.append((of[first], _keys(total, salt, band[of], 0)[first]))
+        keep = live[row_of]
+        of, total, size, salt, filled, (segment, member) = _segments(row_of[keep], part[keep], h[keep], n_rows)
+        give(of, _keys(total, salt, band[of], 0), need)
         short = live & (filled < need)
-        of, total, size, salt, _, _, (segment, member) = level(light & short[row_of])
-        out.append((of, _keys(total, salt, band[of], 1)))
-        rest = size[segment] > 1
+        some = short[of]
+        give(of[some], _keys(total[some], salt[some], band[of[some]], 1))
+        rest = some[segment] & (size[segment] > 1)
         segment, member = segment[rest], member[rest]
-        out.append((of[segment], _keys(total[segment] - member, salt[segment], band[of[segment]], 1)))
+        give(of[segment], _keys(total[segment] - member, salt[segment], band[of[segment]], 1))
         short &= np.bincount(of[size > 1], minlength=n_rows) <= (need - 1) // 2
-        of, total, size, salt, filled, first, _ = level(short[row_of])
-        out.append((of[first], _keys(total, salt, band[of], 2)[first]))
-        short &= filled < need
         keep = short[row_of]
-        out.append((row_of[keep], _keys(h[keep], np.zeros(keep.sum(), np.uint64), band[row_of[keep]], 3)))
+        give(row_of[keep], _keys(h[keep], np.zeros(keep.sum(), np.uint64), band[row_of[keep]], 3), n // 4 + 1)
     return np.concatenate([r for r, _ in out]), np.concatenate([k for _, k in out])
 
 
-def _emit_keys(common, shared=None):
+def _emit_keys(shared=None, frequent=None):
     """Keys of each text; exact copies within a task give theirs once."""
 
     def emit(batches):
         seen = set()
+        cost = None
+        if shared is not None:
+            cost = lambda key: may_contain(shared.value, key).astype(np.int8) + may_contain(frequent.value, key)
         for batch in blocks(batches):
             sets = shingle_sets(batch.column("text"))
             prints = zip(sets.counts.tolist(), _sums(mix(sets.hashes), sets.rows).tolist())
@@ -159,29 +170,15 @@ def _emit_keys(common, shared=None):
                     fresh[i] = True
             keep = fresh[sets.row_of()]
             rows = np.concatenate([[0], np.cumsum(np.where(fresh, sets.counts, 0))])
-            row, key = join_keys(Words(sets.hashes[keep], rows), common.value)
-            if shared is not None:
-                there = may_contain(shared.value, key)
-                row, key = row[there], key[there]
+            row, key = join_keys(Words(sets.hashes[keep], rows), cost)
             keys = pa.array(key.view(np.int64))
             yield pa.RecordBatch.from_arrays([keys, batch.column("id").take(pa.array(row))], ["key", "id"])
 
     return emit
 
 
-def _pack(hashes: np.ndarray) -> np.ndarray:
-    """Each shingle cut to its first bytes."""
-    return np.ascontiguousarray(hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SHINGLE_BYTES]).view(f"V{SHINGLE_BYTES}").ravel()
-
-
-def _unpack(packed: np.ndarray) -> np.ndarray:
-    wide = np.zeros((len(packed), 8), np.uint8)
-    wide[:, :SHINGLE_BYTES] = np.ascontiguousarray(packed).view(np.uint8).reshape(-1, SHINGLE_BYTES)
-    return wide.view(np.uint64).ravel()
-
-
 def _emit_sets(wanted):
-    """Shingle sets of the wanted documents, each shingle cut to its first bytes."""
+    """Shingle sets of the wanted documents, and how many shingles lie in each part of the hash range."""
 
     def emit(batches):
         for batch in blocks(batches):
@@ -189,11 +186,12 @@ def _emit_sets(wanted):
             batch = batch.filter(there)
             if len(batch):
                 sets = shingle_sets(batch.column("text"))
-                data = _pack(sets.hashes).tobytes()
-                cuts = (sets.rows * SHINGLE_BYTES).tolist()
+                data = sets.hashes.astype("<u8").tobytes()
+                cuts = (sets.rows * 8).tolist()
                 packed = pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
                 part = sets.row_of() * PARTS + (sets.hashes >> np.uint64(56)).astype(np.int64)
-                counts = np.bincount(part, minlength=len(batch) * PARTS).astype("<u4").reshape(-1, PARTS)
+                counts = np.bincount(part, minlength=len(batch) * PARTS)
+                counts = np.minimum(counts, 2**16 - 1).astype("<u2").reshape(-1, PARTS)
                 counts = pa.array([c.tobytes() for c in counts], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column("id"), packed, counts], ["id", "shingles", "counts"])
 
@@ -206,10 +204,11 @@ def _may_link(batches):
         for begin in range(0, len(batch), 10_000):
             some = batch.slice(begin, 10_000)
             a, b = (
-                np.frombuffer(b"".join(some.column(c).to_pylist()), "<u4").reshape(-1, PARTS).astype(np.int64)
+                np.frombuffer(b"".join(some.column(c).to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int64)
                 for c in ("set_a", "set_b")
             )
-            near = 7 * np.abs(a - b).sum(axis=1) <= a.sum(axis=1) + b.sum(axis=1)
+            sizes = some.column("n_a").to_numpy() + some.column("n_b").to_numpy()
+            near = 7 * np.abs(a - b).sum(axis=1) <= sizes
             yield some.select(["a", "b"]).filter(pa.array(near))
 
 
@@ -218,8 +217,8 @@ def _similar(batches):
     for batch in batches:
         sets = [batch.column(c).to_pylist() for c in ("set_a", "set_b")]
         keep = []
-        for a, b in zip(*(map(lambda x: np.frombuffer(x, f"V{SHINGLE_BYTES}"), side) for side in sets)):
-            merged = np.sort(_unpack(np.concatenate([a, b])))
+        for a, b in zip(*(map(lambda x: np.frombuffer(x, "<u8"), side) for side in sets)):
+            merged = np.sort(np.concatenate([a, b]))
             both = int((merged[1:] == merged[:-1]).sum())
             keep.append(100 * both >= 75 * (len(merged) - both))
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
@@ -235,14 +234,14 @@ def _rarest(common):
     def emit(batches):
         for batch in blocks(batches, "shingles"):
             for doc_id, data in zip(batch.column("id"), batch.column("shingles").to_pylist()):
-                h = _unpack(np.frombuffer(data, f"V{SHINGLE_BYTES}"))
+                h = np.frombuffer(data, "<u8")
                 n = len(h)
                 h = h[np.argsort(np.isin(h, often), kind="stable")][: n - (3 * n + 3) // 4 + 1]
                 rest = n - np.arange(len(h))
                 columns = [pa.array([doc_id.as_py()] * len(h), doc_id.type), h.view(np.int64), np.full(len(h), n), rest]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "shingle", "n", "rest"])
 
-    often = _unpack(_pack(common.value))
+    often = common.value
     return emit
 
 
@@ -269,8 +268,9 @@ def _verify(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """
 
     def compare(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
-        side = lambda c: sets.select(F.col("id").alias(c), F.col(column).alias(f"set_{c}"))
-        joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "set_a", "set_b")
+        size = F.octet_length("shingles") / 8
+        side = lambda c: sets.select(F.col("id").alias(c), size.cast("bigint").alias(f"n_{c}"), F.col(column).alias(f"set_{c}"))
+        joined = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "n_a", "n_b", "set_a", "set_b")
         return materialize(joined.mapInArrow(test, pairs.select("a", "b").schema).distinct())
 
     close = compare(pairs, sets, "counts", _may_link)
@@ -295,9 +295,10 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     known = texts.where("id is not null")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(known, profile.count()))
     schema = f"key bigint, id {id_type}"
-    keys = known.mapInArrow(_emit_keys(common), schema).groupBy("key").count()
-    keys = materialize(keys.where("count > 1").select("key"))
-    dealt = materialize(known.mapInArrow(_emit_keys(common, bit_table(keys)), schema))
+    keys = known.mapInArrow(_emit_keys(), schema).groupBy("key").count()
+    keys = materialize(keys.where("count > 1"))
+    tables = bit_table(keys.select("key")), bit_table(keys.where(F.col("count") >= FREQUENT).select("key"))
+    dealt = materialize(known.mapInArrow(_emit_keys(*tables), schema))
     least, most = F.min("id").alias("low"), F.max("id").alias("high")
     owners = dealt.groupBy("key").agg(least, most, F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"))
     # of keys with the same documents, one is enough
@@ -312,8 +313,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return materialize(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
 
     tried = compare(members.groupBy(F.col("id").alias("b")).agg(F.min("low").alias("a")), None)
-    links = materialize(links.unionByName(_verify(sets, tried)))
-    found = materialize(components(links))
+    found = materialize(components(materialize(links.unionByName(_verify(sets, tried)))))
 
     sizes = profile.groupBy("id").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
 
@@ -331,8 +331,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     split = apart(members, "key")
     ends = compare(across(split.where("id = low or id = high"), split, "key"), tried)
-    links = materialize(links.unionByName(_verify(sets, ends)))
-    found = materialize(components(links))
+    found = merge_components(found, _verify(sets, ends))
     split = apart(split.select("key", "id", "docs"), "key")
     few = split.where(F.col("docs") <= FEW)
     many = split.where(F.col("docs") > FEW).select("id").distinct()
@@ -341,8 +340,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rarest = apart(materialize(rarest), "shingle")
     enough = "7 * least(rest, rest_b) >= 3 * (n + n_b) and (component_b = first or id < id_b)"
     pairs = across(few, few, "key", "id < id_b").union(across(rarest.where("component <> first"), rarest, "shingle", enough))
-    links = materialize(links.unionByName(_verify(sets, compare(pairs, tried.unionByName(ends)))))
-    found = materialize(components(links))
+    found = merge_components(found, _verify(sets, compare(pairs, tried.unionByName(ends))))
     return profile.select("id", "n_shingles").join(found, "id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
     )

@@ -47,9 +47,11 @@ def test_linked_sets_always_share_a_key():
     plain = [shingles(t) for t in texts]
     pairs = [(i, j) for i in range(len(texts)) for j in range(i) if linked(plain[i], plain[j])]
     assert len(pairs) > 100
-    values, counts = np.unique(sets.hashes, return_counts=True)
-    for common in (values[:0], values[counts > 5], values[::2], values):
-        row, key = ngram_join.join_keys(sets, common)
+    found, times = np.unique(ngram_join.join_keys(sets)[1], return_counts=True)
+    count = lambda key: times[np.searchsorted(found, key)]
+    costs = [lambda key: count(key) - 1, lambda key: (count(key) > 1) * (1 + key % 3), lambda key: 1 + (key % 2 == 0)]
+    for cost in (None, *costs):
+        row, key = ngram_join.join_keys(sets, cost)
         keys = [set() for _ in texts]
         for r, k in zip(row.tolist(), key.tolist()):
             keys[r].add(k)
