@@ -174,7 +174,9 @@ def find_benchmark_passages(
         .groupBy(F.col("id").alias("_id"))
         .agg(F.flatten(F.collect_list(places)).alias("_places"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("_near"))
     )
-    joined = docs.join(found, key == F.col("_id"), "left").drop("_id")
+    # written first, so that Spark sees its size and moves no texts where it is small
+    found = materialize(found)
+    joined = docs.join(found, key == found["_id"], "left").drop(found["_id"])
     passed = [*docs.columns, "_near"]
     schema = joined.select(*passed).schema
     schema.add("n_words", LongType()).add("n_hit", LongType())
@@ -197,9 +199,11 @@ def contaminated():
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that benchmark windows cover too far."""
-    found = find_benchmark_passages(docs, benchmark, id_col, text_col)
-    return found.where(~contaminated()).select(*docs.columns)
+    """``docs`` without the documents that benchmark windows cover too far; all columns stay as they are."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = find_benchmark_passages(texts, benchmark, "id", "text").where(contaminated())
+    gone = materialize(found.select(F.xxhash64("id", F.coalesce("text", F.lit(""))).alias("mark")).distinct())
+    return docs.join(gone, F.xxhash64(docs[id_col], F.coalesce(docs[text_col], F.lit(""))) == gone["mark"], "left_anti")
 
 
 def document_contamination(spark, data_dir: str) -> DataFrame:

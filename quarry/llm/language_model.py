@@ -40,7 +40,7 @@ SMOOTHING = 0.1
 DISCOUNT = 0.2
 END = 0x5EED0FE2D
 #: Keys that a counting task gathers before it sums them up.
-PART = 4_000_000
+PART = 1_000_000
 #: Tokens of the corpus for each shard.
 SHARD_TOKENS = 4_000_000
 #: What a rare word's shard gets: the word at the start of a text, after another word, or before a frequent one.

@@ -266,6 +266,8 @@ def _verify(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
     Counts by part of the hash range rule out most pairs before whole sets move.
     """
+    if pairs.isEmpty():
+        return pairs
 
     def compare(pairs: DataFrame, sets: DataFrame, column: str, test) -> DataFrame:
         size = F.octet_length("shingles") / 8
@@ -329,10 +331,19 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         near = "component <> component_b and 4 * most >= 3 * least_b and 4 * most_b >= 3 * least"
         return one.join(other, by).where(f"{near} and {test}").select(F.col("id").alias("a"), F.col("id_b").alias("b"))
 
+    def result() -> DataFrame:
+        return profile.select("id", "n_shingles").join(found, "id", "left").select(
+            F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
+        )
+
     split = apart(members, "key")
+    if split.isEmpty():
+        return result()
     ends = compare(across(split.where("id = low or id = high"), split, "key"), tried)
     found = merge_components(found, _verify(sets, ends))
     split = apart(split.select("key", "id", "docs"), "key")
+    if split.isEmpty():
+        return result()
     few = split.where(F.col("docs") <= FEW)
     many = split.where(F.col("docs") > FEW).select("id").distinct()
     schema = f"id {id_type}, shingle bigint, n bigint, rest bigint"
@@ -341,26 +352,27 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     enough = "7 * least(rest, rest_b) >= 3 * (n + n_b) and (component_b = first or id < id_b)"
     pairs = across(few, few, "key", "id < id_b").union(across(rarest.where("component <> first"), rarest, "shingle", enough))
     found = merge_components(found, _verify(sets, compare(pairs, tried.unionByName(ends))))
-    return profile.select("id", "n_shingles").join(found, "id", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
-    )
+    return result()
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one document, that of the least id, from each group of linked ones.
 
-    Of rows that share an id one stays. Rows without an id or without words stay.
+    Of rows that share an id the one with the least text stays. Rows without an id or without
+    words stay. All columns stay as they are.
     """
     linked = link_documents(docs, id_col, text_col)
-    ids = linked.groupBy(F.col(id_col).alias("_id")).agg(F.min("component_id").alias("_first"), F.count("*").alias("_rows"))
+    ids = linked.groupBy(F.col(id_col).alias("key")).agg(F.min("component_id").alias("first"), F.count("*").alias("rows"))
     ids = materialize(ids)
-    gone = ids.where("_id <> _first").select("_id")
-    repeated = ids.where("_id = _first and _rows > 1").select("_id")
-    rest = docs.join(gone, F.col(id_col) == F.col("_id"), "left_anti")
+    gone = ids.where("key <> first").select("key")
+    repeated = ids.where("key = first and rows > 1").select("key")
+    rest = docs.join(gone, docs[id_col] == gone["key"], "left_anti")
     if repeated.isEmpty():
         return rest
-    once = rest.join(repeated, F.col(id_col) == F.col("_id"), "left_anti")
-    return once.unionByName(rest.join(repeated, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col]))
+    once = rest.join(repeated, docs[id_col] == repeated["key"], "left_anti")
+    several = rest.join(repeated, docs[id_col] == repeated["key"], "left_semi")
+    row = F.min_by(F.struct(*docs.columns), F.coalesce(F.col(text_col), F.lit("")))
+    return once.unionByName(several.groupBy(id_col).agg(row.alias("row")).select("row.*"))
 
 
 def document_near_duplicates(spark, data_dir: str) -> DataFrame:

@@ -85,6 +85,8 @@ def test_groups_match_brute_force(spark):
     kept = ngram_join.keep_one_of_each(table)
     assert kept.columns == table.columns
     assert sorted([r.doc_id for r in kept.collect()], key=repr) == sorted({i for i, _, c in expected if i == c}, key=repr)
+    texts = dict(kept.select("doc_id", "text").collect())
+    assert texts.get(5, "") == min(t for i, t in docs if i == 5) or 5 not in texts
 
 
 def test_many_versions_of_one_text(spark):

@@ -20,13 +20,19 @@ def test_each_stage_acts_on_what_is_left(spark, sf0001):
     other = " ".join(f"other{i} text{i}" for i in range(60))
     # the password is made up for the test
     texts = [None, "too short", clean, clean + " end", f"{other} password=abcdefghijkl123", f"{item} {item[::-1]}"]
-    docs = spark.createDataFrame([(i, t, "en", None) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string")
+    # columns of the caller whose names the stages use themselves
+    own = ["_id", "n_words", "items", "key", "mark", "row"]
+    docs = spark.createDataFrame(
+        [(i, t, "en", None, *[777 + i] * len(own)) for i, t in enumerate(texts)],
+        "doc_id long, text string, lang string, source string, " + ", ".join(f"{c} long" for c in own),
+    )
     kept = []
     for _, stage in pipeline.STAGES[:-1]:
         columns = docs.columns
         docs = materialize(stage(spark, docs, sf0001))
         assert docs.columns == columns
         kept.append(sorted(r.doc_id for r in docs.collect()))
+        assert all(r[c] == 777 + r.doc_id for r in docs.collect() for c in own)
     assert kept == [[2, 3, 4, 5], [2, 4, 5], [2, 4], [2, 4]]
     assert {r.doc_id: r.text for r in docs.collect()} == {2: clean, 4: f"{other} [SECRET]"}
     packed = pipeline.STAGES[-1][1](spark, docs, sf0001).collect()
