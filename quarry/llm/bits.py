@@ -25,15 +25,23 @@ def _tables(batches):
         yield pa.RecordBatch.from_pydict({"bits": [np.packbits(seen).tobytes()]})
 
 
+def _join_tables(batches):
+    total = np.zeros(1 << (BITS - 3), np.uint8)
+    for batch in batches:
+        for bits in batch.column("bits"):
+            total |= np.frombuffer(bits.as_buffer(), np.uint8)
+    yield pa.RecordBatch.from_pydict({"bits": [total.tobytes()]})
+
+
 def bit_table(hashes: DataFrame) -> Broadcast:
     """Broadcast bit table of the one non-NULL bigint column of ``hashes``.
 
-    The driver receives one table of 8 MB from each of at most 16 tasks.
+    At most 16 tasks fill tables of 8 MB, and one more joins these, so the driver receives 8 MB.
     """
-    total = np.zeros(1 << (BITS - 3), np.uint8)
-    for row in hashes.coalesce(16).mapInArrow(_tables, "bits binary").toLocalIterator():
-        total |= np.frombuffer(row.bits, np.uint8)
-    return hashes.sparkSession.sparkContext.broadcast(total)
+    tables = hashes.coalesce(16).mapInArrow(_tables, "bits binary").repartition(1)
+    total = tables.mapInArrow(_join_tables, "bits binary").toArrow().column("bits")
+    bits = np.frombuffer(total[0].as_buffer(), np.uint8) if len(total) else np.zeros(1 << (BITS - 3), np.uint8)
+    return hashes.sparkSession.sparkContext.broadcast(bits)
 
 
 def may_contain(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:

@@ -18,11 +18,9 @@ def components(edges: DataFrame) -> DataFrame:
     """
     steps = []
     edges = edges.where("a <> b")
-    while True:
+    while not edges.isEmpty():
         both = edges.select("a", "b").union(edges.select("b", "a"))
         step = materialize(both.groupBy(F.col("a").alias("id")).agg(F.least(F.min("b"), F.first("a")).alias("to")))
-        if step.isEmpty():
-            break
         steps.append(step)
         ends = lambda c: step.select(F.col("id").alias(c), F.col("to").alias(f"to_{c}"))
         moved = edges.join(ends("a"), "a").join(ends("b"), "b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b"))
