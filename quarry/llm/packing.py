@@ -96,7 +96,7 @@ def _pack(path: str, keep_tokens: bool):
 
         for batch in blocks(batches):
             schema = schema or _schema(batch.schema.field("id").type)
-            for doc_id, ids in zip(batch.column("id").to_pylist(), load(path).encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(batch.column("id").to_pylist(), load(path).encode(batch.column("text"))):
                 put(doc_id, 0, np.append(ids, np.uint32(END)), len(ids) + 1)
             yield pieces.take(schema)
         for window in windows:

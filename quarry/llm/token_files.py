@@ -3,9 +3,10 @@
 Documents are put in ascending order of their ids, tokenized once, and coded with
 one canonical code for the whole corpus. Code lengths come from the counts of all
 ids and are limited, so that one table look-up decodes an id. A file is a Parquet
-table of independent blocks. A block holds whole documents: their ids and sizes,
-the coded bits, and the bit offset of every ``CHECKPOINT``-th token, from which all
-its stretches are decoded side by side. ``code`` beside it holds the code lengths.
+table of independent blocks, in order of document id within a file and from file to
+file. A block holds whole documents: their ids and sizes, the place of its first token
+in the corpus, the coded bits, and the bit offset of every ``CHECKPOINT``-th token, from
+which all its stretches are decoded side by side. ``code`` beside it holds the code lengths.
 
 NULL and empty texts are the end mark alone. Rows with the same id stand together,
 ordered by text; NULL ids come first. Texts are read whole.
@@ -13,16 +14,17 @@ ordered by text; NULL ids come first. Texts are read whole.
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from quarry.llm.tokens import load, vocabulary_file
 from quarry.llm.words import blocks
-from quarry.session import fresh_output_dir
+from quarry.session import checkpoint_root, fresh_output_dir
 
 END = 0
 LONGEST = 20
@@ -103,20 +105,18 @@ def decode_bits(data: bytes, checkpoints: np.ndarray, n: int, table: tuple[np.nd
 
 def _tokenize(path: str):
     def tokenize(batches):
-        part, at = TaskContext.get().partitionId(), 0
+        part = TaskContext.get().partitionId()
         for batch in blocks(batches):
-            ids = [np.append(x, np.uint32(END)) for x in load(path).encode(batch.column("text").to_pylist())]
+            ids = [np.append(x, np.uint32(END)) for x in load(path).encode(batch.column("text"))]
             small = max(int(x.max()) for x in ids) < 1 << 16
             yield pa.RecordBatch.from_pydict(
                 {
                     "part": pa.array(np.full(len(ids), part, np.int64)),
-                    "at": pa.array(np.arange(at, at + len(ids))),
                     "id": batch.column("id"),
                     "n": pa.array([len(x) for x in ids], pa.int64()),
                     "tokens": pa.array([x.astype("<u2" if small else "<u4").tobytes() for x in ids], pa.binary()),
                 }
             )
-            at += len(ids)
 
     return tokenize
 
@@ -127,37 +127,43 @@ def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def _count(batches):
-    total = np.zeros(0, np.int64)
+    """Occurrences of each token id, and as ``-1 - part`` the number of tokens of each part."""
+    total, parts = np.zeros(0, np.int64), Counter()
     for batch in batches:
+        for part, size in zip(batch.column("part").to_pylist(), batch.column("n").to_pylist()):
+            parts[-1 - part] += size
         for ids in _ids(batch):
             n = np.bincount(ids, minlength=len(total))
             n[: len(total)] += total
             total = n
     used = np.flatnonzero(total)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["token", "n"])
+    keys, sizes = np.array([*parts], np.int64), np.array([*parts.values()], np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array(np.r_[keys, used]), pa.array(np.r_[sizes, total[used]])], ["token", "n"])
 
 
 def _encode(shared):
     def encode(batches):
-        lengths, codes = shared.value
+        lengths, codes, starts = shared.value
+        part = None
         for batch in blocks(batches, "tokens"):
-            part, ids = batch.column("part").to_numpy(), _ids(batch)
-            cuts = np.flatnonzero(np.r_[True, part[1:] != part[:-1], True])
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                data, checkpoints = encode_bits(np.concatenate(ids[a:b]), lengths, codes)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([x], t) for x, t in (
-                            (part[a], pa.int64()),
-                            (batch.column("at")[int(a)].as_py(), pa.int64()),
-                            (batch.column("id").slice(a, b - a).to_pylist(), pa.list_(batch.schema.field("id").type)),
-                            (batch.column("n").slice(a, b - a).to_pylist(), pa.list_(pa.int64())),
-                            (checkpoints, pa.list_(pa.int64())),
-                            (data, pa.binary()),
-                        )
-                    ],
-                    ["part", "at", "ids", "sizes", "checkpoints", "data"],
-                )
+            if part is None:
+                part = batch.column("part")[0].as_py()
+                start = int(starts[part])
+            ids = np.concatenate(_ids(batch))
+            data, checkpoints = encode_bits(ids, lengths, codes)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([x], t) for x, t in (
+                        (start, pa.int64()),
+                        (batch.column("id").to_pylist(), pa.list_(batch.schema.field("id").type)),
+                        (batch.column("n").to_pylist(), pa.list_(pa.int64())),
+                        (checkpoints, pa.list_(pa.int64())),
+                        (data, pa.binary()),
+                    )
+                ],
+                ["start", "ids", "sizes", "checkpoints", "data"],
+            )
+            start += len(ids)
 
     return encode
 
@@ -168,19 +174,22 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: s
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
-    tokens = ordered.mapInArrow(_tokenize(tokenizer_path), f"part bigint, at bigint, id {id_type}, n bigint, tokens binary")
-    between = fresh_output_dir(spark, "tokens")
-    tokens.write.option("compression", "zstd").parquet(between)
-    tokens = spark.read.parquet(between)
-    counts = tokens.select("n", "tokens").mapInArrow(_count, "token bigint, n bigint").groupBy("token").agg(F.sum("n"))
+    tokens = ordered.mapInArrow(_tokenize(tokenizer_path), f"part bigint, id {id_type}, n bigint, tokens binary")
+    # a checkpoint, unlike a table read back, keeps every part whole and the parts in order
+    checkpoint_root(spark)
+    tokens = tokens.checkpoint()
+    counts = tokens.select("part", "n", "tokens").mapInArrow(_count, "token bigint, n bigint").groupBy("token").agg(F.sum("n"))
     token, n = (c.to_numpy() for c in counts.toArrow().columns)
-    total = np.zeros(int(token.max()) + 1 if len(token) else 1, np.int64)
-    total[token] = n
+    total = np.zeros(max(token.max(initial=0), 0) + 1, np.int64)
+    total[token[token >= 0]] = n[token >= 0]
+    parts = np.zeros(max((-token).max(initial=0), 0) + 1, np.int64)
+    parts[-token[token < 0]] = n[token < 0]
     lengths = code_lengths(total)
     code = pa.table({"token": np.arange(len(lengths)), "length": lengths})
     spark.createDataFrame(code).coalesce(1).write.parquet(f"{path}/code")
-    shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths)))
-    schema = f"part bigint, at bigint, ids array<{id_type}>, sizes array<bigint>, checkpoints array<bigint>, data binary"
+    # one code per token id and one number per task
+    shared = spark.sparkContext.broadcast((lengths, canonical_codes(lengths), np.cumsum(parts)))
+    schema = f"start bigint, ids array<{id_type}>, sizes array<bigint>, checkpoints array<bigint>, data binary"
     tokens.mapInArrow(_encode(shared), schema).write.option("compression", "none").parquet(f"{path}/blocks")
 
 
@@ -209,16 +218,9 @@ def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") ->
     blocks_table = spark.read.parquet(f"{path}/blocks")
     lengths = spark.read.parquet(f"{path}/code").orderBy("token").toArrow().column("length").to_numpy()
     shared = spark.sparkContext.broadcast(decode_table(lengths))
-    size = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    places = blocks_table.select("part", "at", size.alias("n"))
-    parts = places.groupBy("part").agg(F.sum("n").alias("n"))
-    before = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    parts = parts.select("part", before(Window.orderBy("part")).alias("of_part"))
-    places = places.select("part", "at", before(Window.partitionBy("part").orderBy("at")).alias("of_block")).join(parts, "part")
-    starts = places.select("part", "at", (F.col("of_part") + F.col("of_block")).alias("start"))
     id_type = blocks_table.schema["ids"].dataType.elementType.simpleString()
     schema = f"id {id_type}, start bigint, n_tokens bigint, tokens binary"
-    return blocks_table.join(F.broadcast(starts), ["part", "at"]).mapInArrow(_decode(shared), schema).withColumnRenamed("id", id_col)
+    return blocks_table.mapInArrow(_decode(shared), schema).withColumnRenamed("id", id_col)
 
 
 def document_token_files(spark, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the hash base and of its inverse modulo 2^64, for n positions."""
     global _powers
     if len(_powers[0]) < n:
@@ -108,7 +108,7 @@ def find_words(text: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.ndar
 def hash_words(text: pa.Array, is_word: np.ndarray = NOT_SPACE) -> Words:
     """Hash every word of a string column; NULL texts have none."""
     data, starts, ends, rows = find_words(text, is_word)
-    power, inverse = _power_tables(len(data))
+    power, inverse = power_tables(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[: len(data)], out=total[1:])
     return Words(mix((total[ends] - total[starts]) * inverse[starts]), rows)
@@ -145,7 +145,7 @@ def add_ends(words: Words, mark: int) -> Words:
 
 def run_hashes(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
     """Hashes of the ``size`` words from each start, from prefix sums."""
-    power, inverse = _power_tables(max(len(hashes), 1))
+    power, inverse = power_tables(max(len(hashes), 1))
     total = np.zeros(len(hashes) + 1, np.uint64)
     np.cumsum(hashes * power[: len(hashes)], out=total[1:])
     return mix((total[starts + size] - total[starts]) * inverse[starts])

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -68,6 +70,11 @@ def test_token_files_round_trip(spark, docs):
         start += len(ids)
     got = sorted(((r.doc_id, r.start, r.n_tokens, bytes(r.tokens)) for r in token_files.read_token_files(spark, path).collect()), key=lambda r: r[1])
     assert got == expected
+    for file in sorted(glob.glob(f"{path.removeprefix('file:')}/blocks/*.parquet")):
+        written = [i for ids in pq.read_table(file).column("ids").to_pylist() for i in ids]
+        assert written == [i for i, *_ in expected[: len(written)]]
+        expected = expected[len(written) :]
+    assert not expected
 
 
 def test_code_lengths_are_limited_and_complete():
