@@ -5,7 +5,8 @@ strings are found by pattern. Further candidates are long unbroken strings;
 one pass slides a fixed window over each, keeps the counts of the window's
 characters up to date as one character enters and one leaves, and takes the
 highest Shannon entropy seen. Hexadecimal and mixed strings have thresholds of
-their own. An allow list drops placeholders, sequences and UUIDs.
+their own. What the allow list names (placeholder words, character sequences,
+UUIDs) is left out before, so a key beside a placeholder word is still found.
 
 NULL and empty texts have no spans. Texts are read whole. Repeated rows are
 scanned one by one. An input column named ``secrets`` is replaced.
@@ -30,10 +31,11 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Least entropy in bits per character of a window, by class of the string.
 HEX_BITS = 3.0
 MIXED_BITS = 3.8
-#: Placeholders, character sequences and UUIDs are no secrets.
+#: No secrets: placeholder words, the rest of a string from a character sequence on, UUIDs,
+#: and strings that end in EXAMPLE or EXAMPLEKEY, as published sample keys do.
 ALLOWED = (
-    r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|0123456|1234567|abcdefg"
-    r"|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+    r"(?i)^.*(?-i:EXAMPLE|EXAMPLEKEY)$|^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+    r"|example|sample|dummy|placeholder|changeme|your[_-]|x{4,}|(0123456|1234567|abcdefg)[0-9a-z]*"
 )
 
 
@@ -67,10 +69,11 @@ def peak_entropy(value: Column, window: int = WINDOW) -> Column:
 
 
 def _is_random(span: Column) -> Column:
-    value = span["value"]
-    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") & ~value.rlike(ALLOWED)
-    least = F.when(value.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
-    return F.when(mixed, peak_entropy(value) >= least).otherwise(F.lit(False))
+    mixed = lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]")
+    least = lambda v: F.when(v.rlike("^-*[0-9a-fA-F]+-*$"), F.lit(HEX_BITS)).otherwise(F.lit(MIXED_BITS))
+    tested = lambda v: F.when(mixed(v), peak_entropy(v) >= least(v)).otherwise(F.lit(False))
+    rest = F.regexp_replace(span["value"], ALLOWED, "-")
+    return F.when(mixed(span["value"]), let(rest, tested)).otherwise(F.lit(False))
 
 
 def known_secrets(text: Column) -> Column:
