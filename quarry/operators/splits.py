@@ -49,3 +49,9 @@ def stratified_kfold(df: DataFrame, key: str, label: str, k: int, seed: int) ->
     """Add ``fold`` 0..k-1 to every row; within each label, fold sizes differ by at most one."""
     ranked, _ = _shuffled_rank(df, key, seed, [label])
     return ranked.withColumn("fold", (F.col("_rank") % k).cast("int")).drop("_rank")
+
+
+def even_folds(df: DataFrame, key: str, k: int, seed: int) -> DataFrame:
+    """Add ``fold`` 0..k-1 to every row; fold sizes differ by at most one."""
+    ranked, _ = _shuffled_rank(df, key, seed, [])
+    return ranked.withColumn("fold", (F.col("_rank") % k).cast("int")).drop("_rank")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import approx, ranking, tags
+from quarry.operators.bayes import classify_by_items
 from quarry.sources.tables import read_table
 
 
@@ -314,3 +315,55 @@ def approx_top_tags(spark: SparkSession, data_dir: str, k: int = 10) -> DataFram
     """The k most frequent tags from mergeable frequent-item summaries."""
     rows = tags.explode_items(_artists(spark, data_dir), "tags_lastfm", [], "tag")
     return approx.heavy_hitters(rows, "tag", k, max_error=0.001)
+
+
+def artist_country_fill_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A country for every artist without one in the catalogue, with its source.
+
+    The listening service's country comes first; otherwise the artist's tags decide, by how
+    often artists of each country carry them. Country names are trimmed, blank ones missing;
+    spellings that differ only in case are one country, named as it is most often written.
+    """
+    country = lambda c: F.nullif(tags.clean_item(F.col(c), trim=True), F.lit("")).alias(c)
+    items = F.array_distinct(F.filter(tags.split_items(F.coalesce("tags_lastfm", F.lit(""))), lambda t: t != ""))
+    rows = _artists(spark, data_dir).select("mbid", country("country_mb"), country("country_lastfm"), items.alias("items"))
+    known = rows.where("country_mb is not null").withColumn("folded", F.lower("country_mb"))
+    spellings = known.groupBy("folded", "country_mb").agg((-F.count("*")).alias("rank"))
+    spellings = spellings.groupBy("folded").agg(F.min(F.struct("rank", "country_mb"))["country_mb"].alias("label"))
+    labelled = known.where(F.size("items") > 0).select("folded", "items").join(spellings, "folded")
+    open_rows = rows.where("country_mb is null")
+    by_tags = open_rows.where("country_lastfm is null")
+    found = classify_by_items(labelled.select("label", "items"), by_tags.select("mbid", "items"), "mbid")
+    found = found.select("mbid", F.col("label").alias("country"), F.lit("tags").alias("source"), "probability")
+    filled = by_tags.select("mbid").join(found, "mbid", "left")
+    given = open_rows.where("country_lastfm is not null").select(
+        "mbid", F.col("country_lastfm").alias("country"), F.lit("lastfm").alias("source"), F.lit(None).cast("double").alias("probability")
+    )
+    return given.unionByName(filled)
+
+
+ARTIST_COUNTRY_FILL_JOB_SQL = r"""
+WITH a AS (SELECT mbid, nullif(regexp_replace(country_mb, '^\s+|\s+$', '', 'g'), '') AS mb,
+                  nullif(regexp_replace(country_lastfm, '^\s+|\s+$', '', 'g'), '') AS lastfm,
+                  list_distinct(list_filter(string_split(coalesce(tags_lastfm, ''), ';'), lambda x: x <> '')) AS tags
+           FROM artists),
+     spelling AS (SELECT lower(mb) AS folded, mb AS country,
+                         row_number() OVER (PARTITION BY lower(mb) ORDER BY count(*) DESC, mb) AS r
+                  FROM a WHERE mb IS NOT NULL GROUP BY mb),
+     learn AS (SELECT country, tags FROM a JOIN spelling ON lower(mb) = folded AND r = 1 WHERE len(tags) > 0),
+     pairs AS (SELECT country, tag, count(*) AS m_t FROM (SELECT country, unnest(tags) AS tag FROM learn) GROUP BY country, tag),
+     totals AS (SELECT (SELECT count(*) FROM learn) AS n_all, (SELECT count(DISTINCT tag) FROM pairs) AS v),
+     c AS (SELECT country, count(*) AS n, sum(len(tags)) AS m FROM learn GROUP BY country),
+     asked AS (SELECT mbid, tag FROM (SELECT mbid, unnest(tags) AS tag FROM a WHERE mb IS NULL AND lastfm IS NULL)
+               WHERE tag IN (SELECT tag FROM pairs)),
+     w AS (SELECT mbid, c.country, ln(any_value(n / n_all)) + sum(ln((coalesce(m_t, 0) + 1) / (m + v))) AS w
+           FROM asked CROSS JOIN c CROSS JOIN totals LEFT JOIN pairs ON pairs.country = c.country AND pairs.tag = asked.tag
+           GROUP BY mbid, c.country),
+     top AS (SELECT mbid, max(w) AS top FROM w GROUP BY mbid),
+     best AS (SELECT mbid, country, exp(w - top) / sum(exp(w - top)) OVER (PARTITION BY mbid) AS probability,
+                     row_number() OVER (PARTITION BY mbid ORDER BY round(w, 9) DESC, country) AS r
+              FROM w JOIN top USING (mbid))
+SELECT a.mbid, coalesce(lastfm, country) AS country,
+       CASE WHEN lastfm IS NOT NULL THEN 'lastfm' WHEN country IS NOT NULL THEN 'tags' END AS source, probability
+FROM a LEFT JOIN best ON best.mbid = a.mbid AND r = 1 WHERE mb IS NULL
+"""

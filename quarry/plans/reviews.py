@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -275,3 +278,47 @@ def review_sentiment_job(spark: SparkSession, data_dir: str, output_dir: str | N
     accuracy.write.json(path)
     log.info("accuracy: %s", spark.read.json(path).collect())
     return scored.where("split = 'test'").drop("split")
+
+
+def review_themes_job(
+    spark: SparkSession, data_dir: str, k: int = 8, tries: int = 4, output_dir: str | None = None
+) -> DataFrame:
+    """Theme of every review by k-means over its TF-IDF weights, with the distance to the theme's centre.
+
+    Weights are divided by their Euclidean length; reviews without a vocabulary word have no
+    theme, and rows sharing a review_id count once. The best of ``tries`` seeded runs is kept.
+    A theme's centre is the mean of its reviews. The ten heaviest words of each theme are
+    written as ``words`` below ``output_dir``, a fresh folder when not given.
+    """
+    docs = _docs(spark, data_dir)
+    vocab = tfidf.vocabulary_idf(docs, VOCABULARY_SIZE).orderBy(F.desc("df"), "word").collect()
+    words = [r["word"] for r in vocab]
+    if not words:
+        return spark.createDataFrame([], f"review_id {docs.schema['review_id'].dataType.simpleString()}, theme int, distance double")
+    once = docs.dropDuplicates(["review_id"])
+    weights = tfidf.vocabulary_features(once, "tokens", words, [float(r["idf"]) for r in vocab], ["review_id"], "weights")
+    weights = weights.withColumn("length", F.sqrt(F.aggregate("weights", F.lit(0.0), lambda s, w: s + w * w)))
+    vectors = weights.where("length > 0").select(
+        "review_id", array_to_vector(F.transform("weights", lambda w: w / F.col("length"))).alias("features")
+    )
+    vectors = materialize(vectors)
+    if vectors.isEmpty():
+        return vectors.select("review_id", F.lit(0).alias("theme"), F.lit(0.0).alias("distance"))
+    cached = vectors.persist()
+    try:
+        runs = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="theme").fit(cached) for seed in range(tries)]
+    finally:
+        cached.unpersist()
+    model = min(runs, key=lambda m: m.summary.trainingCost)
+    themed = materialize(model.transform(vectors))
+    centres = themed.groupBy("theme").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
+    heavy = F.arrays_zip(F.col("centre").alias("weight"), F.lit(words).alias("word"))
+    heavy = F.slice(F.array_sort(F.transform(heavy, lambda x: F.struct((-x["weight"]).alias("minus"), x["word"].alias("word")))), 1, 10)
+    top = centres.select("theme", F.posexplode(heavy).alias("rank", "x"))
+    top = top.select("theme", (F.col("rank") + 1).alias("rank"), "x.word", (-F.col("x.minus")).alias("weight"))
+    top.write.parquet(f"{output_dir or fresh_output_dir(spark, 'review-themes')}/words")
+    # one row per theme
+    apart = F.zip_with(vector_to_array("features"), "centre", lambda a, b: (a - b) * (a - b))
+    return themed.join(F.broadcast(centres), "theme").select(
+        "review_id", "theme", F.sqrt(F.aggregate(apart, F.lit(0.0), lambda s, x: s + x)).alias("distance")
+    )
