@@ -104,36 +104,38 @@ def decode_bits(data: bytes, checkpoints: np.ndarray, n: int, table: tuple[np.nd
 
 
 def _tokenize(path: str):
+    """One row per block of documents: their ids, sizes and compressed tokens."""
+
     def tokenize(batches):
         part = TaskContext.get().partitionId()
         for batch in blocks(batches):
             ids = [np.append(x, np.uint32(END)) for x in load(path).encode(batch.column("text"))]
-            small = max(int(x.max()) for x in ids) < 1 << 16
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "part": pa.array(np.full(len(ids), part, np.int64)),
-                    "id": batch.column("id"),
-                    "n": pa.array([len(x) for x in ids], pa.int64()),
-                    "tokens": pa.array([x.astype("<u2" if small else "<u4").tobytes() for x in ids], pa.binary()),
-                }
+            row = (
+                (part, pa.int64()),
+                (batch.column("id").to_pylist(), pa.list_(batch.schema.field("id").type)),
+                ([len(x) for x in ids], pa.list_(pa.int64())),
+                (pa.compress(np.concatenate(ids).astype("<u4").tobytes(), "zstd", asbytes=True), pa.binary()),
             )
+            yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in row], ["part", "ids", "sizes", "tokens"])
 
     return tokenize
 
 
-def _ids(batch: pa.RecordBatch) -> list[np.ndarray]:
-    sizes = batch.column("n").to_pylist()
-    return [np.frombuffer(b, f"<u{len(b) // n}") for b, n in zip(batch.column("tokens").to_pylist(), sizes)]
+def _blocks_of(batch: pa.RecordBatch):
+    """``(part, ids, sizes, tokens)`` of each block."""
+    for i in range(len(batch)):
+        part, ids, sizes, data = (batch.column(c)[i] for c in ("part", "ids", "sizes", "tokens"))
+        n = int(sizes.values.to_numpy().sum())
+        yield part.as_py(), ids.as_py(), sizes.as_py(), np.frombuffer(pa.decompress(data.as_py(), 4 * n, "zstd"), "<u4")
 
 
 def _count(batches):
     """Occurrences of each token id, and as ``-1 - part`` the number of tokens of each part."""
     total, parts = np.zeros(0, np.int64), Counter()
     for batch in batches:
-        for part, size in zip(batch.column("part").to_pylist(), batch.column("n").to_pylist()):
-            parts[-1 - part] += size
-        for ids in _ids(batch):
-            n = np.bincount(ids, minlength=len(total))
+        for part, _, _, tokens in _blocks_of(batch):
+            parts[-1 - part] += len(tokens)
+            n = np.bincount(tokens, minlength=len(total))
             n[: len(total)] += total
             total = n
     used = np.flatnonzero(total)
@@ -144,26 +146,19 @@ def _count(batches):
 def _encode(shared):
     def encode(batches):
         lengths, codes, starts = shared.value
-        part = None
-        for batch in blocks(batches, "tokens"):
-            if part is None:
-                part = batch.column("part")[0].as_py()
-                start = int(starts[part])
-            ids = np.concatenate(_ids(batch))
-            data, checkpoints = encode_bits(ids, lengths, codes)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([x], t) for x, t in (
-                        (start, pa.int64()),
-                        (batch.column("id").to_pylist(), pa.list_(batch.schema.field("id").type)),
-                        (batch.column("n").to_pylist(), pa.list_(pa.int64())),
-                        (checkpoints, pa.list_(pa.int64())),
-                        (data, pa.binary()),
-                    )
-                ],
-                ["start", "ids", "sizes", "checkpoints", "data"],
-            )
-            start += len(ids)
+        done = 0
+        for batch in batches:
+            kind = batch.schema.field("ids").type
+            for part, ids, sizes, tokens in _blocks_of(batch):
+                data, checkpoints = encode_bits(tokens, lengths, codes)
+                row = (
+                    (int(starts[part]) + done, pa.int64()), (ids, kind), (sizes, pa.list_(pa.int64())),
+                    (checkpoints, pa.list_(pa.int64())), (data, pa.binary()),
+                )
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([x], t) for x, t in row], ["start", "ids", "sizes", "checkpoints", "data"]
+                )
+                done += len(tokens)
 
     return encode
 
@@ -174,11 +169,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, path: str, id_col: s
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     ordered = texts.repartitionByRange("id").sortWithinPartitions("id", "text")
-    tokens = ordered.mapInArrow(_tokenize(tokenizer_path), f"part bigint, id {id_type}, n bigint, tokens binary")
+    tokens = ordered.mapInArrow(_tokenize(tokenizer_path), f"part bigint, ids array<{id_type}>, sizes array<bigint>, tokens binary")
     # a checkpoint, unlike a table read back, keeps every part whole and the parts in order
     checkpoint_root(spark)
     tokens = tokens.checkpoint()
-    counts = tokens.select("part", "n", "tokens").mapInArrow(_count, "token bigint, n bigint").groupBy("token").agg(F.sum("n"))
+    counts = tokens.mapInArrow(_count, "token bigint, n bigint").groupBy("token").agg(F.sum("n"))
     token, n = (c.to_numpy() for c in counts.toArrow().columns)
     total = np.zeros(max(token.max(initial=0), 0) + 1, np.int64)
     total[token[token >= 0]] = n[token >= 0]
