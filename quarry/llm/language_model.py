@@ -1,4 +1,4 @@
-"""Bigram language-model scores from the exact counts of all training words and bigrams.
+"""Bigram language-model scores from the counts of all training words and bigrams.
 
 The probability of a word after ``v`` is::
 
@@ -8,12 +8,15 @@ and ``unigram(w)`` at the start of a text or after a word that training never sa
 
 Words and bigrams that make up at least ``SHARE`` of all tokens are frequent;
 there can be at most ``1 / SHARE`` of either, whatever the corpus holds, so their
-counts are broadcast. All other words and bigrams go to shards: a rare word to
-that of its hash together with the bigrams it is part of, a rare bigram of
-frequent words to that of its own. A shard counts what occurs in training texts
-and scores it at once. The number of shards follows the number of tokens, and
-since its words and bigrams are rare, none fills a shard. Where both words of a
-bigram are rare, the count of the first comes from a join.
+counts are broadcast: exact ones of words, and those of bigrams in a log-frequency
+Bloom filter, which rounds them to within a tenth. All other words and bigrams go
+to shards: a rare word to that of its hash together with the bigrams it is part
+of, a rare bigram of frequent words to that of its own. A shard counts exactly
+what occurs in training texts and scores it at once. The number of shards follows
+the number of tokens, and since its words and bigrams are rare, none fills a
+shard. Where both words of a bigram are rare, the count of the first comes from a
+join. A shard returns its sums for whole groups of texts at a time, so the rows
+between the steps do not multiply with the shards.
 
 A frequent bigram is frequent in at least one part of the corpus. A first pass
 proposes the bigrams that are frequent in some part, a second counts those.
@@ -32,6 +35,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.bits import bit_table, may_contain
+from quarry.llm.count_filter import CountFilter, build_filter
 from quarry.llm.words import Words, add_ends, blocks, hash_words, mix
 from quarry.session import materialize
 
@@ -43,6 +47,8 @@ END = 0x5EED0FE2D
 PART = 1_000_000
 #: Tokens of the corpus for each shard.
 SHARD_TOKENS = 4_000_000
+#: Texts whose sums travel together, as a power of two.
+GROUP_BITS = 12
 #: What a rare word's shard gets: the word at the start of a text, after another word, or before a frequent one.
 FIRST, AFTER, BEFORE = range(3)
 
@@ -57,14 +63,13 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Model:
-    """Frequent words and bigrams with their training counts; a last count of 0 stands for all others."""
+    """Frequent words with their training counts, where a last 0 stands for all others, and frequent bigrams."""
 
     words: np.ndarray
     counts: np.ndarray
-    grams: np.ndarray
-    gram_counts: np.ndarray
     tokens: int
     types: int
+    grams: CountFilter | None = None
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each frequent word, -1 for others."""
@@ -79,6 +84,8 @@ class Model:
 
     def gain(self, both: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """What a bigram's count adds to the log10 probability of its second word."""
+        # a rounded count may exceed that of the first word
+        both = np.minimum(both, first)
         return np.log10(1 + self.odds(both, second) / np.maximum(first, 1))
 
 
@@ -150,9 +157,9 @@ def _count_bigrams(model, share, candidates=None):
     return count
 
 
-def _frequent(counts: DataFrame, key: str, floor: float) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys with at least ``floor`` uses, and their training counts with a 0 at the end."""
-    table = counts.where(F.col("uses") >= floor).select(key, "n").toArrow()
+def _frequent(words: DataFrame, floor: float) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted words with at least ``floor`` uses, and their training counts with a 0 at the end."""
+    table = words.where(F.col("uses") >= floor).select("term", "n").toArrow()
     keys, n = (c.to_numpy() for c in table.columns)
     keys = keys.view(np.uint64)
     order = np.argsort(keys)
@@ -166,12 +173,13 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame, int]:
     none = F.lit(0)
     tokens, types, uses = words.agg(F.coalesce(F.sum("n"), none), F.count_if(F.col("n") > 0), F.coalesce(F.sum("uses"), none)).first()
     floor = max(SHARE * uses, 1.0)
-    model = Model(*_frequent(words, "term", floor), np.empty(0, np.uint64), np.zeros(1, np.int64), tokens, types)
+    model = Model(*_frequent(words, floor), tokens, types)
     shared = texts.sparkSession.sparkContext.broadcast(model)
     schema = "gram bigint, n bigint, uses bigint"
     proposed = texts.mapInArrow(_count_bigrams(shared, SHARE), schema).select("gram").distinct()
     counted = texts.mapInArrow(_count_bigrams(shared, SHARE, bit_table(proposed)), schema).groupBy("gram").agg(*sums)
-    model.grams, model.gram_counts = _frequent(counted, "gram", floor)
+    counted = counted.where(F.col("uses") >= floor).select(F.col("gram").alias("key"), F.col("n").alias("count"))
+    model.grams = build_filter(materialize(counted))
     return model, words, uses
 
 
@@ -208,15 +216,15 @@ def _deal(shared, shards: int):
             pair = _pairs(tokens)
             before = pair[(at[pair] < 0) & (at[pair + 1] >= 0)]
             pair = pair[(at[pair] >= 0) & (at[pair + 1] >= 0)]
-            gram = _find(model.grams, _bigrams(at[pair], at[pair + 1]))
-            gain[pair + 1] = model.gain(model.gram_counts[gram], count[pair], count[pair + 1])
+            both = model.grams.find(_bigrams(at[pair], at[pair + 1]))
+            gain[pair + 1] = model.gain(np.maximum(both, 0), count[pair], count[pair + 1])
             sums = lambda x: pa.array(np.add.reduceat(x, tokens.rows[:-1]))
             none = [pa.nulls(len(batch), pa.binary())] * len(PACKED)
             own = [batch.column("row"), pa.array(tokens.counts), sums((count > 0).astype(np.int64)), sums(base), sums(gain)]
             names = ["shard", "row", "n_tokens", "n_known", "base", "gain", *PACKED]
             yield pa.RecordBatch.from_arrays([pa.array(n % shards), *own, *none], names)
 
-            pair = pair[gram < 0]
+            pair = pair[both < 0]
             keys = (at[pair].astype(np.uint64) << np.uint64(32)) | at[pair + 1].astype(np.uint64)
             plain = _pack((mix(keys) % np.uint64(shards)).astype(np.int64), row[pair], n, trained, keys)
             rare = np.flatnonzero(at < 0)
@@ -267,22 +275,46 @@ def _score(shared):
             known = base = np.zeros(len(key))
             odds, context = np.empty(0), open_
         texts, of = np.unique(text, return_inverse=True)
+        group = np.r_[np.flatnonzero(np.diff(texts >> GROUP_BITS, prepend=-1)), len(texts)]
         sums = [np.bincount(of, x, len(texts)) for x in (known, base, gain)]
-        n = pa.compute.struct_field(whole.column("row"), "n")
-        names = ["row", "n", "n_tokens", "n_known", "base", "gain", "context", "odds"]
-        kinds = [table.schema.field("row").type, *[pa.int64()] * 3, pa.float64(), pa.float64(), pa.int64(), pa.float64()]
-        make = lambda size, **c: pa.table([pa.array(c[k], t) if isinstance(c.get(k), np.ndarray) else c.get(k, pa.nulls(size, t)) for k, t in zip(names, kinds)], names)
+        own = pa.compute.struct_field(whole.column("row"), "n").to_numpy()
+        each = np.arange(len(own) + 1)
         return pa.concat_tables(
             [
-                make(len(whole), n=n, **{c: whole.column(c) for c in ("row", "n_tokens", "n_known", "base", "gain")}),
-                make(len(texts), n=texts, n_known=sums[0].astype(np.int64), base=sums[1], gain=sums[2]),
-                make(len(open_), n=text[open_], context=context, odds=odds),
-            ]
-        )
+                _sums(each, own, *[whole.column(c).to_numpy() for c in ("n_known", "base", "gain")], row=whole.column("row"), n_tokens=whole.column("n_tokens")),
+                _sums(group, texts, *sums),
+                _sums(np.arange(len(open_) + 1), text[open_], context=context, odds=odds),
+            ],
+            promote_options="default",
+        ).select(["row", "n_tokens", *SUMS, "context", "odds"])
 
     return score
 
 
+#: Texts of one group, and for each of them known words, unigram part and bigram part of the score.
+SUMS = {"texts": "array<bigint>", "known": "array<double>", "bases": "array<double>", "gains": "array<double>"}
+
+
+def _sums(offsets: np.ndarray, texts: np.ndarray, *sums: np.ndarray, **columns) -> pa.Table:
+    """One row for each run of texts between two offsets; sums not given are 0."""
+    sums = [*sums, *[np.zeros(len(texts))] * (3 - len(sums))]
+    values = [pa.array(texts, pa.int64()), *[pa.array(x.astype(float)) for x in sums]]
+    lists = [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), v) for v in values]
+    return pa.table({**dict(zip(SUMS, lists)), **columns})
+
+
+def _add_up(table: pa.Table) -> pa.Table:
+    """One row for each text of a group, with all that was summed up for it."""
+    whole = table.filter(pa.compute.is_valid(table.column("row")))
+    flat = lambda t, c: pa.compute.list_flatten(t.column(c)).to_numpy()
+    own = flat(whole, "texts")
+    order = np.argsort(own)
+    at = order[np.searchsorted(own[order], flat(table, "texts"))]
+    known, base, gain = (np.bincount(at, flat(table, c), len(own)) for c in list(SUMS)[1:])
+    columns = {"n_known": known.astype(np.int64), "base": base, "gain": gain}
+    return pa.table({"row": whole.column("row"), "n_tokens": whole.column("n_tokens"), **columns})
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``held_out``, token counts and log10 probabilities.
 
@@ -297,16 +329,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     rows = texts.select(F.struct("id", "held_out", F.monotonically_increasing_id().alias("n")).alias("row"), "text")
     sums = f"row {rows.schema['row'].dataType.simpleString()}, n_tokens bigint, n_known bigint, base double, gain double"
     dealt = rows.mapInArrow(_deal(shared, 1 + tokens // SHARD_TOKENS), f"shard bigint, {sums}, " + ", ".join(f"{c} binary" for c in PACKED))
-    parts = dealt.groupBy("shard").applyInArrow(_score(shared), sums.replace(", n_tokens", ", n bigint, n_tokens", 1) + ", context bigint, odds double")
-    parts = materialize(parts)
-    rest = parts.where("context is not null").select("n", "context", "odds")
-    rest = rest.join(words.select("term", F.col("n").alias("before")), F.col("context") == F.col("term"))
-    rest = rest.select("n", F.lit(0).cast("bigint").alias("n_known"), F.lit(0.0).alias("base"), F.log10(1 + F.col("odds") / F.col("before")).alias("gain"))
-    total = parts.where("context is null").select("n", "n_known", "base", "gain").unionByName(rest)
-    total = total.groupBy("n").agg(*[F.sum(c).alias(c) for c in ("n_known", "base", "gain")])
+    found = "row " + rows.schema["row"].dataType.simpleString() + ", n_tokens bigint, " + ", ".join(f"{c} {t}" for c, t in SUMS.items())
+    parts = materialize(dealt.groupBy("shard").applyInArrow(_score(shared), f"{found}, context bigint, odds double"))
+    rest = parts.where("context is not null").join(words.select("term", F.col("n").alias("before")), F.col("context") == F.col("term"))
+    rest = rest.withColumn("gains", F.array(F.log10(1 + F.col("odds") / F.col("before"))))
+    total = parts.where("context is null").unionByName(rest.select(*parts.columns)).drop("context", "odds")
+    total = total.groupBy(F.shiftright(F.col("texts")[0], GROUP_BITS).alias("group")).applyInArrow(_add_up, sums)
     # every known word but the end mark is followed by one that is discounted
     contexts = F.col("n_known") - int(model.tokens > 0)
-    return parts.where("row is not null").select("row", "n", "n_tokens").join(total, "n").select(
+    return total.select(
         F.col("row.id").alias(id_col), "row.held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("bigint").alias("train_tokens"),
         F.col("base").alias("base_score"), (F.col("base") + F.col("gain") + contexts * float(np.log10(DISCOUNT))).alias("score"),
     )

@@ -8,10 +8,12 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.llm import count_filter
 from quarry.llm import language_model as lm
 
 
@@ -53,12 +55,34 @@ def test_bigrams_predict_held_out_text_better(scored):
     assert all(r.score < 0 for r in scored[1])
 
 
-def test_frequent_bigrams_have_exact_counts(spark):
+def rounded(n):
+    """The count that the filter keeps for a frequent bigram."""
+    return round(1.2 ** round(math.log(n) / math.log(1.2))) if n else 0
+
+
+def test_filter_finds_all_its_counts_and_few_others(spark):
+    rng = np.random.default_rng(5)
+    keys = np.unique(rng.integers(-(2**63), 2**63 - 1, 150_000))
+    counts = (20 * (rng.pareto(1, len(keys)) + 1)).astype(np.int64)
+    counts[:3] = [0, 1, 7]
+    rows = spark.createDataFrame(pa.table({"key": keys, "count": counts}))
+    made = count_filter.build_filter(rows)
+    assert len(made.words) > 1
+    found = made.find(keys.view(np.uint64))
+    right = np.array([rounded(int(n)) for n in counts])
+    assert np.mean(found == right) > 0.995
+    assert found[:3].tolist() == [0, 1, 7]
+    assert np.all(np.abs(right - counts) <= 0.11 * counts)
+    others = rng.integers(-(2**63), 2**63 - 1, 200_000).view(np.uint64)
+    assert np.mean(made.find(others) >= 0) < 0.005
+
+
+def test_frequent_bigrams_have_rounded_counts(spark):
     texts = spark.createDataFrame([("a b " * 100 + "c d", False), (None, False), ("a b", True)], "text string, held_out boolean")
     model, exact, _ = lm.train(texts)
     at = model.find(lm._tokens(pa.array(["a b a c d"])).hashes)
-    got = model.gram_counts[lm._find(model.grams, lm._bigrams(at[:-1], at[1:]))]
-    assert got.tolist() == [100, 99, 0, 1, 1]
+    got = model.grams.find(lm._bigrams(at[:-1], at[1:]))
+    assert got.tolist() == [rounded(100), rounded(99), -1, 1, 1]
     assert exact.count() == 5
 
 
@@ -70,20 +94,26 @@ def test_every_bigram_counts_whatever_its_share(spark, monkeypatch, share):
     docs = [(i, " ".join(f"w{int(rng.paretovariate(0.6)) % 300}" for _ in range(rng.randrange(40)))) for i in range(150)]
     docs += [(150, None), (151, docs[3][1]), (152, "new words w1 new words")]
     held = lambda i: i % 5 == 2
-    ones, twos = Counter(), Counter()
+    ones, twos, uses = Counter(), Counter(), Counter()
     for i, t in docs:
+        uses.update(zip(words(t), words(t)[1:]))
         if not held(i):
             ones.update(words(t))
             twos.update(zip(words(t), words(t)[1:]))
     uni = lambda w: (ones[w] + 0.1) / (sum(ones.values()) + 0.1 * (len(ones) + 1))
 
-    def score(w):
-        after = lambda a, b: 0.2 * uni(b) + 0.8 * twos[a, b] / ones[a] if ones[a] else uni(b)
+    floor = max(share * sum(len(words(t)) for _, t in docs), 1)
+    kept = lambda a, b: min(rounded(twos[a, b]), ones[a]) if uses[a, b] >= floor else twos[a, b]
+
+    def score(w, both=lambda a, b: twos[a, b]):
+        after = lambda a, b: 0.2 * uni(b) + 0.8 * both(a, b) / ones[a] if ones[a] else uni(b)
         return math.log10(uni(w[0])) + sum(math.log10(after(a, b)) for a, b in zip(w, w[1:]))
 
     table = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
     got = {r.doc_id: r.score for r in lm.score_texts(table, F.col("doc_id") % 5 == 2).collect()}
-    assert got == pytest.approx({i: score(words(t)) for i, t in docs})
+    assert got == pytest.approx({i: score(words(t), kept) for i, t in docs})
+    # rounding moves no word's probability by more than a tenth or so
+    assert all(abs(got[i] - score(words(t))) <= 0.05 * len(words(t)) for i, t in docs)
 
 
 def test_empty_table(spark):
