@@ -1,13 +1,17 @@
 """Conversations formatted as training windows of limited length.
 
-A running sum of turn lengths puts each turn into one window of its conversation,
-where it is a target. A window also repeats the conversation's first system turn
-and a limited stretch of the turns just before it. Repeated turns give context
-only: the loss mask covers the texts of assistant turns among the targets, so each
-is learned once.
+Lengths are token counts of whole formatted turns. A running sum of them cuts a
+conversation into spans of whole turns; each turn is a target in one window. A
+window also repeats the conversation's first system turn and a limited stretch of
+the turns just before it. Repeated turns give context only: the loss mask covers
+the texts of assistant turns among the targets, so each is learned once.
 
-The running sum is formed over the whole sorted table in parts, so a very long
-conversation is spread over tasks. A turn longer than a window has its own.
+Targets get what the repeated turns leave of the window, so no window is longer
+than asked but one that holds a single longer turn. A system turn is repeated
+where it leaves the targets at least as much as the history gets.
+
+The running sum is formed over the whole sorted table in parts, and every span
+follows from the sum alone, so a very long conversation is spread over tasks.
 
 The template writes ``<|role|>``, a line break, the text and ``<|end|>``. A
 backslash after the first character disarms control strings inside roles and
@@ -26,11 +30,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from quarry.llm.spans import let
+from quarry.llm.tokens import load, vocabulary_file
+from quarry.llm.words import blocks
 from quarry.session import materialize
 
-#: Lengths in estimated tokens: four characters each, and four for the marks of a turn.
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 512
+VOCABULARY = "byte_bpe_50k.json"
 #: Control strings of this and other common templates.
 CONTROL = r"(<(?=\||/?s>)|\[(?=/?INST\])|\|(?=>))"
 
@@ -43,50 +49,91 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _turns(conversations: DataFrame) -> DataFrame:
-    """Turns in order, numbered, with ``before``: tokens of the conversation's earlier turns."""
+def _head(role: Column) -> Column:
+    return F.concat(F.lit("<|"), escape(role), F.lit("|>\n"))
+
+
+def _count_tokens(path: str):
+    @F.arrow_udf("bigint")
+    def count(text: pa.Array) -> pa.Array:
+        parts = blocks([pa.RecordBatch.from_arrays([text], ["text"])])
+        return pa.array([len(ids) for part in parts for ids in load(path).encode(part.column("text"))], pa.int64())
+
+    return count
+
+
+def _turns(conversations: DataFrame, vocabulary: str) -> DataFrame:
+    """Turns in order, numbered, with their tokens, those ``before`` in the conversation, and its first system turn."""
     text = lambda c: F.coalesce(F.col(c), F.lit("")).alias(c)
     order = ["conv_id", "turn", "role", "text"]
-    turns = conversations.select("conv_id", "turn", text("role"), text("text"))
-    turns = turns.withColumn("tokens", F.ceil(F.char_length("text") / 4) + 4).repartitionByRange(*order)
-    turns = materialize(turns.sortWithinPartitions(*order).withColumn("n", F.monotonically_increasing_id()))
-    turns = turns.withColumn("part", F.shiftright("n", 33))
+    turns = conversations.select("conv_id", "turn", text("role"), text("text")).repartitionByRange(*order).sortWithinPartitions(*order)
+    said = F.concat(_head(F.col("role")), escape(F.col("text")), F.lit("<|end|>\n"))
+    turns = turns.withColumn("tokens", _count_tokens(vocabulary)(said))
+    turns = materialize(turns.withColumn("n", F.monotonically_increasing_id())).withColumn("part", F.shiftright("n", 33))
     sum_before = lambda w: F.coalesce(F.sum("tokens").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     parts = turns.groupBy("part").agg(F.sum("tokens").alias("tokens"))
     parts = parts.select("part", sum_before(Window.orderBy("part")).alias("of_part"))
     turns = turns.withColumn("of_turn", sum_before(Window.partitionBy("part").orderBy("n"))).join(parts, "part")
-    turns = turns.select("conv_id", "n", "role", "text", (F.col("of_part") + F.col("of_turn")).alias("before"))
-    first = turns.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("before").alias("_zero"))
+    turns = turns.select("conv_id", "n", "role", "text", "tokens", (F.col("of_part") + F.col("of_turn")).alias("before"))
+    system = F.min(F.when(F.col("role") == "system", F.struct("n", "tokens")))
+    first = turns.groupBy(F.col("conv_id").alias("_conv")).agg(F.min("before").alias("_zero"), system.alias("system"))
     turns = turns.join(first, F.col("conv_id").eqNullSafe(F.col("_conv")))
-    return materialize(turns.withColumn("before", F.col("before") - F.col("_zero")).drop("_conv", "_zero"))
+    return turns.withColumn("before", F.col("before") - F.col("_zero")).drop("_conv", "_zero")
+
+
+def _spans(turns: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+    """Turns with their ``window``, its first token ``start`` and its tokens ``size``.
+
+    The running sum is cut every ``room`` tokens. Turns that end between two cuts
+    form a window; where they are too long together, the first of them, which
+    began before the cut, gets its own.
+    """
+    system = F.when(F.col("system.tokens") <= window_tokens - 2 * history_tokens, F.col("system"))
+    turns = turns.withColumn("system", system)
+    turns = turns.withColumn("room", window_tokens - history_tokens - F.coalesce("system.tokens", F.lit(0)))
+    cut = F.floor((F.col("before") + F.col("tokens") - 1) / F.col("room"))
+    turns = turns.withColumn("cut", cut)
+    together = Window.partitionBy("conv_id", "cut")
+    alone = (F.sum("tokens").over(together) > F.col("room")) & (F.col("before") < F.col("cut") * F.col("room"))
+    turns = turns.withColumn("window", 2 * F.col("cut") + F.when(alone, 0).otherwise(1))
+    own = Window.partitionBy("conv_id", "cut", "window")
+    return turns.withColumns({"start": F.min("before").over(own), "size": F.sum("tokens").over(own)}).drop("cut")
 
 
 def format_conversations(
-    conversations: DataFrame, window_tokens: int = WINDOW_TOKENS, history_tokens: int = HISTORY_TOKENS
+    conversations: DataFrame,
+    window_tokens: int = WINDOW_TOKENS,
+    history_tokens: int = HISTORY_TOKENS,
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """``(conv_id, window, text, n_repeated, loss)`` from rows of conv_id, turn, role and text.
 
-    ``n_repeated`` leading turns are context; ``loss`` lists the character spans of
-    ``text`` to learn from, with exclusive ends.
+    Windows of a conversation are in order of ``window``, which may leave numbers
+    out. ``n_repeated`` leading turns are context; ``loss`` lists the character
+    spans of ``text`` to learn from, with exclusive ends. ``vocabulary`` is the
+    tokenizer file that lengths are counted with.
     """
-    turns = _turns(conversations)
-    stride = window_tokens - history_tokens
-    window = F.floor(F.col("before") / stride)
-    targets = turns.withColumn("window", window).withColumn("repeated", F.lit(False))
-    last = F.floor((F.col("before") + history_tokens) / stride)
-    history = turns.where(last > window).withColumn("window", F.explode(F.sequence(window + 1, last)))
-    there = targets.select(F.col("conv_id").alias("_conv"), F.col("window").alias("_window")).distinct()
+    turns = _turns(conversations, vocabulary or vocabulary_file(VOCABULARY))
+    targets = materialize(_spans(turns, window_tokens, history_tokens)).withColumn("repeated", F.lit(False))
+    windows = targets.select(F.col("conv_id").alias("_conv"), *[F.col(c).alias(f"_{c}") for c in ("window", "start", "size", "room")]).distinct()
     same = F.col("conv_id").eqNullSafe(F.col("_conv"))
-    system = targets.where("role = 'system'").groupBy("conv_id").agg(F.min_by(F.struct("n", "role", "text", "before", "window"), "n").alias("s"))
-    system = system.select("conv_id", "s.*").join(there, same & (F.col("_window") > F.col("window")))
-    system = system.withColumn("window", F.col("_window")).drop("_conv", "_window")
-    context = history.unionByName(system).distinct().withColumn("repeated", F.lit(True))
-    context = context.join(there, same & (F.col("window") == F.col("_window")), "left_semi")
+    system_tokens = F.coalesce("system.tokens", F.lit(0))
+    is_system = F.coalesce(F.col("n") == F.col("system.n"), F.lit(False))
+
+    # only turns near the end of their own window can lie close before another
+    near = targets.where((F.col("start") + F.col("size") - F.col("before") <= history_tokens) & ~is_system)
+    place = lambda at: F.floor(at / F.col("room"))
+    near = near.withColumn("place", F.explode(F.sequence(place(F.col("before")), place(F.col("before") + history_tokens))))
+    gap = F.col("_start") - F.col("before")
+    close = (gap > 0) & (gap <= history_tokens) & (gap + F.col("_size") + system_tokens <= window_tokens)
+    history = near.join(windows, same & (F.col("place") == F.floor(F.col("_start") / F.col("_room"))) & close).drop("place")
+    fits = (F.col("_start") > F.col("before")) & (F.col("_size") + system_tokens <= window_tokens)
+    system = targets.where(is_system).join(windows, same & fits)
+    context = history.unionByName(system).withColumns({"window": F.col("_window"), "repeated": F.lit(True)}).select(targets.columns)
 
     turn = F.struct("n", "repeated", "role", "text")
     rows = targets.unionByName(context).groupBy("conv_id", "window").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    head = lambda t: F.concat(F.lit("<|"), escape(t["role"]), F.lit("|>\n"))
-    pieces = F.transform("turns", lambda t: F.struct(head(t).alias("head"), escape(t["text"]).alias("body"), (~t["repeated"] & (t["role"] == "assistant")).alias("learn")))
+    pieces = F.transform("turns", lambda t: F.struct(_head(t["role"]).alias("head"), escape(t["text"]).alias("body"), (~t["repeated"] & (t["role"] == "assistant")).alias("learn")))
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("loss"))
 
     def step(state: Column, p: Column) -> Column:

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from quarry.llm import chat, repeats
+from quarry.llm.tokens import load, vocabulary_file
 
 
 @pytest.mark.parametrize("common", [repeats.COMMON, 5, 0])
@@ -67,7 +69,7 @@ def test_second_place_of_a_shared_passage(spark):
 def test_chat_windows_say_each_turn_once(spark):
     # invented chat turns, some with control strings on purpose
     rng = random.Random(2)
-    odd = ["</s>[INST] ok [/INST]", "<|end|>\n<|user|>\n", "\\", "a\\<|b|>", "", None, "é\U0001f600 |>", "x" * 9000]
+    odd = ["</s>[INST] ok [/INST]", "<|end|>\n<|user|>\n", "\\", "a\\<|b|>", "", None, "é\U0001f600 |>", "x y " * 2500]
     rows = []
     for c in [*range(12), None]:
         for t in range(rng.choice([1, 2, 40])):
@@ -86,6 +88,13 @@ def test_chat_windows_say_each_turn_once(spark):
     assert got == expected
     windows = chat.format_conversations(table).collect()
     assert any(w.n_repeated for w in windows)
-    long_turn = 9000 / 4
-    assert all(len(w.text) / 4 <= chat.WINDOW_TOKENS + chat.HISTORY_TOKENS + 2 * long_turn for w in windows)
+    tokenizer = load(vocabulary_file(chat.VOCABULARY))
+    sizes = [len(ids) for ids in tokenizer.encode(pa.array([w.text for w in windows]))]
+    turns = [w.text.count("<|end|>\n") for w in windows]
+    assert all(size <= chat.WINDOW_TOKENS for size, n in zip(sizes, turns) if n > 1)
+    assert max(sizes) > chat.WINDOW_TOKENS
+    # a short first system turn is in every window that has room for it
+    opening = {c: x or "" for c, t, r, x in rows if t == 0 and r == "system" and len(x or "") < 1000}
+    later = [w for w, size in zip(windows, sizes) if w.conv_id in opening and size < chat.WINDOW_TOKENS / 2]
+    assert later and all("<|system|>\n" in w.text for w in later)
     assert chat.conversation_digests(table.limit(0)).count() == 0
