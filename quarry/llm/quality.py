@@ -3,8 +3,9 @@
 Each rule rejects a document by measures of its text. A bounded sample gives
 every rule's run time and the share of documents it rejects; the cascade then
 tries the rules in falling order of rejections per second inside one
-``CASE WHEN``, so most bad documents never reach the expensive rules. The order
-changes only the speed and which rule is named first, never the verdict.
+``CASE WHEN``, so most bad documents never reach the expensive rules. Each text
+is split into words once for all rules. The order changes only the speed, never
+the verdict nor the rule that is named.
 
 A NULL or empty text has no words and fails the length rule. Repeated rows are
 judged one by one. Input columns pass through; a column of the input that has
@@ -25,6 +26,8 @@ from quarry.llm.spans import let
 SPACE = r"\x20\x09-\x0D"
 #: Length in words of the windows that count as repeated text.
 REPEAT_WINDOW = 8
+#: Runs of each rule over the sample.
+TIMINGS = 3
 
 
 def words(text: Column) -> Column:
@@ -93,33 +96,44 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    Rule("word_length", lambda m: (m("word_chars") < 2 * m("n_words")) | (m("word_chars") > 15 * m("n_words"))),
+    Rule("word_length", lambda m: let(m("word_chars"), lambda c: (c < 2 * m("n_words")) | (c > 15 * m("n_words")))),
     Rule("symbols", lambda m: 10 * m("n_symbols") > m("n_words")),
     Rule("repeated_lines", lambda m: 20 * m("n_dup_lines") > m("n_words")),
 )
 
 
-def _from_text(text: Column) -> Callable[[str], Column]:
-    clean = F.coalesce(text, F.lit(""))
-    return lambda name: MEASURES[name](clean, words(clean)).cast("bigint")
+def _measures(text: Column, tokens: Column) -> Callable[[str], Column]:
+    return lambda name: MEASURES[name](text, tokens).cast("bigint")
 
 
 def rank_rules(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> list[Rule]:
     """Order rules by rejected sample documents per second of run time.
 
-    Each rule runs alone over the same cached sample of ``sample_rows`` rows.
+    Each rule runs alone over the same cached sample of ``sample_rows`` rows and
+    their words. The fastest of ``TIMINGS`` runs counts, less that of an empty job.
     """
-    sample = docs.select(F.col(text_col).alias("text")).limit(sample_rows).cache()
-    gain = {}
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    sample = docs.select(text.alias("text")).limit(sample_rows).withColumn("tokens", words(F.col("text"))).cache()
+
+    def run(test: Column) -> tuple[int, float]:
+        job, seconds = sample.agg(F.count_if(test)), []
+        for _ in range(TIMINGS):
+            began = time.perf_counter()
+            rejected = job.first()[0]
+            seconds.append(time.perf_counter() - began)
+        return rejected, min(seconds)
+
     try:
         sample.count()
+        idle = run(F.col("text").isNull())[1]
+        order = {}
         for rule in rules:
-            began = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.rejects(_from_text(F.col("text"))))).first()[0]
-            gain[rule.name] = rejected / (time.perf_counter() - began)
+            rejected, seconds = run(rule.rejects(_measures(F.col("text"), F.col("tokens"))))
+            cost = max(seconds - idle, 1e-3)
+            order[rule.name] = (-rejected / cost, cost)
     finally:
         sample.unpersist()
-    return sorted(rules, key=lambda r: -gain[r.name])
+    return sorted(rules, key=lambda r: order[r.name])
 
 
 def _cascade(rules: Sequence[Rule], measure: Callable[[str], Column]) -> Column:
@@ -134,16 +148,18 @@ def _cascade(rules: Sequence[Rule], measure: Callable[[str], Column]) -> Column:
 def keep_good(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> DataFrame:
     """The documents that no rule rejects, with their own columns only."""
     order = rank_rules(docs, text_col, rules, sample_rows)
-    return docs.where(_cascade(order, _from_text(F.col(text_col))).isNull())
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.where(let(words(text), lambda tokens: _cascade(order, _measures(text, tokens))).isNull())
 
 
 def judge(docs: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES, sample_rows: int = 500) -> DataFrame:
-    """All documents with every measure and ``failed_rule``, NULL for good ones."""
+    """All documents with every measure and ``failed_rule``, the first of ``rules`` that rejects, NULL for good ones."""
     order = rank_rules(docs, text_col, rules, sample_rows)
     text = F.coalesce(F.col(text_col), F.lit(""))
     tokens = docs.withColumn("_tokens", words(text))
     measured = tokens.withColumns({n: f(text, F.col("_tokens")).cast("bigint") for n, f in MEASURES.items()})
-    return measured.drop("_tokens").withColumn("failed_rule", _cascade(order, F.col))
+    rejected = _cascade(order, F.col).isNotNull()
+    return measured.drop("_tokens").withColumn("failed_rule", F.when(rejected, _cascade(rules, F.col)))
 
 
 def document_quality(spark, data_dir: str) -> DataFrame:
