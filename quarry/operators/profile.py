@@ -104,7 +104,7 @@ def describe(df: DataFrame, cols: Sequence[str], approximate: bool = False) -> D
         found = long.groupBy("_col").agg(*stats, F.percentile_approx(v, list(QUARTILES.values()), 10000).alias("_q"))
         found = found.select("*", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUARTILES)])
     else:
-        found = exact_quantiles(long, "value", QUARTILES, ["_col"], stats)
+        found = exact_quantiles(long, "value", QUARTILES, ["_col"], stats, few_groups=True)
     out = F.broadcast(names).join(found, "_col", "left")
     return out.select(
         "column_name",

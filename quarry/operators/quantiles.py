@@ -22,13 +22,16 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 ACCURACY = 10_000
 
 
-def _join_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str], how: str) -> DataFrame:
-    """Join on equal groups, where NULL is a group too."""
+def _join_groups(left: DataFrame, right: DataFrame, group_cols: Sequence[str], few_groups: bool) -> DataFrame:
+    """Add each group's one row of ``right``, where NULL is a group too.
+
+    As a left join it never broadcasts ``left``, which may hold all values of the table.
+    """
     if not group_cols:
-        return left.join(F.broadcast(right), how=how)
+        return left.join(F.broadcast(right), how="left")
     renamed = right.withColumnsRenamed({g: f"_right_{g}" for g in group_cols})
     same = reduce(Column.__and__, [F.col(g).eqNullSafe(F.col(f"_right_{g}")) for g in group_cols])
-    return left.join(renamed, same, how).drop(*[f"_right_{g}" for g in group_cols])
+    return left.join(F.broadcast(renamed) if few_groups else renamed, same, "left").drop(*[f"_right_{g}" for g in group_cols])
 
 
 def exact_quantiles(
@@ -37,11 +40,13 @@ def exact_quantiles(
     probs: dict[str, float],
     group_cols: Sequence[str] = (),
     aggregates: Sequence[Column] = (),
+    few_groups: bool = False,
 ) -> DataFrame:
     """One row per group that has values, with one column per named quantile.
 
     NULL and NaN values are skipped. ``aggregates`` over ``value_col`` are computed in the
     first pass and added to the row; with them, groups without values have a row too.
+    With ``few_groups`` the groups are so few that a row of each fits in every task, and the values stay in place.
     """
     v = F.col(value_col).cast("double")
     values = df.select(*group_cols, F.when(~F.isnan(v), v).alias(value_col))
@@ -56,7 +61,7 @@ def exact_quantiles(
     edge = lambda i: F.when(few, F.col("_max" if i % 2 else "_min")).otherwise(F.col("_edges")[i])
     brackets = bounds.select(*group_cols, "_n", *[edge(i).alias(f"_e{i}") for i in range(len(edges))])
 
-    placed = _join_groups(values.where(v.isNotNull()), brackets, group_cols, "inner")
+    placed = _join_groups(values.where(v.isNotNull()), brackets, group_cols, few_groups)
     sides = [(F.col(f"_e{i}"), F.col(f"_e{i + 1}")) for i in range(0, len(edges), 2)]
     inside = reduce(Column.__or__, [v.between(low, high) for low, high in sides])
     # a value between brackets counts after the highest bracket below it
@@ -77,4 +82,4 @@ def exact_quantiles(
     found = counts.groupBy(*group_cols).agg(*[quantile(p).alias(name) for name, p in probs.items()])
     if not aggregates:
         return found.where(F.col(next(iter(probs))).isNotNull())
-    return _join_groups(bounds.drop("_n", "_min", "_max", "_edges"), found, group_cols, "left")
+    return _join_groups(bounds.drop("_n", "_min", "_max", "_edges"), found, group_cols, few_groups)

@@ -186,3 +186,12 @@ def test_array_scaler_matches_numpy(spark):
         scaled = np.array([r[0] for r in df.select(sc.scaled_array("features")).collect()])
         assert np.allclose(scaled[:, :2], (X[:, :2] - X[:, :2].mean(axis=0)) / X[:, :2].std(axis=0, ddof=ddof))
         assert np.all(scaled[:, 2] == 0.0)
+
+
+@pytest.mark.parametrize("few_groups", [False, True])
+def test_quantiles_never_broadcast_the_values(spark, capsys, few_groups):
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 5.0), (None, 3.0)], "g string, v double")
+    found = exact_quantiles(df, "v", {"m": 0.5}, ["g"], few_groups=few_groups)
+    found.explain()
+    assert "BuildLeft" not in capsys.readouterr().out
+    assert {r["g"]: r["m"] for r in found.collect()} == {"a": 1.5, "b": 5.0, None: 3.0}
