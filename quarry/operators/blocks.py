@@ -1,8 +1,9 @@
 """Matrix blocks for iterative optimisers.
 
 Rows of (features, label[, fold, weight]) are packed, without a shuffle, into
-blocks of a few thousand rows each: one DataFrame row per block holding the
-row-major float64 matrix as bytes. The blocks are cached once; every
+blocks that fit in a processor cache: one DataFrame row per block holding the
+row-major matrix as bytes, in the narrowest number type that keeps every
+value exactly (kernels always get float64). The blocks are cached once; every
 optimiser pass then runs a NumPy kernel over each block (level-3 BLAS instead
 of per-row work) and sums the kernels' fixed-size partial results. Only those
 partial sums, never rows, reach the driver.
@@ -19,12 +20,31 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 19
 _COLLECT_PARTIALS_UP_TO = 64
 
 BLOCK_SCHEMA = "n int, d int, x binary, y binary, fold binary, w binary"
 
 
+#: Number types of a stored array, told apart by their size.
+_TYPES = {np.dtype(t).itemsize: np.dtype(t) for t in ("<i1", "<i2", "<f4", "<f8")}
+
+
+def _narrow(values: np.ndarray) -> bytes:
+    """The float64 values in the smallest type that holds all of them exactly."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        for dtype in _TYPES.values():
+            small = values.astype(dtype)
+            if np.array_equal(small, values):
+                return small.tobytes()
+    return values.tobytes()
+
+
+def _widen(data, n: int) -> np.ndarray:
+    """The ``n`` stored values as float64."""
+    return np.frombuffer(data, _TYPES[len(data) // n]).astype(np.float64)
+
+
 def _packer(d_hint: int | None):
     def pack(batches):
         for pdf in batches:
@@ -43,10 +63,10 @@ def _packer(d_hint: int | None):
                     (
                         e - s,
                         d,
-                        np.ascontiguousarray(X[s:e]).tobytes(),
-                        y[s:e].tobytes(),
+                        _narrow(X[s:e]),
+                        _narrow(y[s:e]),
                         fold[s:e].tobytes(),
-                        w[s:e].tobytes(),
+                        _narrow(w[s:e]),
                     )
                 )
             yield pd.DataFrame(out, columns=["n", "d", "x", "y", "fold", "w"])
@@ -63,9 +83,10 @@ def to_blocks(
 ) -> DataFrame:
     """Pack rows into cached matrix blocks; call ``release`` when done.
 
-    The cached blocks are coalesced (without a shuffle) to about Spark's
-    advisory partition size, so a small feature table is not spread over
-    more tasks than its size warrants and a large one keeps many.
+    The cached blocks are coalesced (without a shuffle) to at most Spark's
+    advisory partition size, and to an eighth of it while the cluster has cores
+    left, so a small feature table is not spread over more tasks than its size
+    warrants and a large one keeps many.
     """
     rows = df.select(
         F.col(features).cast("array<double>").alias("features"),
@@ -74,9 +95,11 @@ def to_blocks(
         (F.col(weight).cast("double") if weight else F.lit(1.0)).alias("weight"),
     )
     packed = rows.mapInPandas(_packer(None), BLOCK_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK)
-    size = packed.agg(F.sum(F.length("x") + F.length("y") + F.length("fold") + F.length("w"))).first()[0] or 0
+    size = packed.agg(F.sum(F.col("n") * (8 * F.col("d") + 20).cast("long"))).first()[0] or 0
     current = packed.rdd.getNumPartitions()
-    wanted = max(1, min(current, math.ceil(size / _partition_bytes(packed.sparkSession))))
+    share = size / _partition_bytes(packed.sparkSession)
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    wanted = max(1, min(current, max(math.ceil(share), min(cores, math.ceil(8 * share)))))
     if wanted < current:
         blocks = packed.coalesce(wanted).persist(StorageLevel.MEMORY_AND_DISK)
         blocks.count()
@@ -102,12 +125,8 @@ def release(blocks: DataFrame) -> None:
 
 
 def unpack(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    n, d = int(row.n), int(row.d)
-    X = np.frombuffer(row.x, dtype=np.float64).reshape(n, d)
-    y = np.frombuffer(row.y, dtype=np.float64)
-    fold = np.frombuffer(row.fold, dtype=np.int32)
-    w = np.frombuffer(row.w, dtype=np.float64)
-    return X, y, fold, w
+    n, d, x, y, fold, w = row
+    return _widen(x, n * d).reshape(n, d), _widen(y, n), np.frombuffer(fold, dtype=np.int32), _widen(w, n)
 
 
 Kernel = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
@@ -176,10 +195,10 @@ def fold_moments(blocks: DataFrame, d: int, k: int, ddof: int = 1) -> list[tuple
     One pass sums every fold's values and squares, both around one row of the table, which
     keeps the sums small; the rows outside a fold are the total without that fold's sums.
     """
-    some = blocks.select("n", "d", F.expr(f"substring(x, 1, {8 * d})").alias("x")).first()
+    some = blocks.select("n", "d", F.expr("substring(x, 1, int(octet_length(x) div n))").alias("x")).first()
     if some is None:
         return [(np.zeros(d), np.zeros(d))] * (k + 1)
-    centre = np.frombuffer(some["x"], dtype=np.float64)
+    centre = _widen(some["x"], d)
 
     def kernel(X, y, fold, w):
         Z = X - centre

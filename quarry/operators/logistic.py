@@ -216,15 +216,21 @@ def fixed_step_descent(
     after step t comes from the pass that takes step t + 1.
     """
 
+    width = d - 1 if append_ones else d
+    scale = np.ones(width) if mean is None else np.where((std > 0) & np.isfinite(std), 1 / np.where(std > 0, std, 1), 0.0)
+
     def make(theta):
+        # dividing d numbers by the deviations does for dividing every row
+        coef, constant = theta[:width] * scale, theta[width:].sum()
+
         def kernel(X, y, fold, w):
-            X = _standardize(X, mean, std)
-            if append_ones:
-                X = np.hstack([X, np.ones((X.shape[0], 1))])
-            z = X @ theta
-            p = _expit(z)
-            loss = np.sum(np.maximum(z, 0) + np.log1p(np.exp(-np.abs(z))) - y * z)
-            return np.concatenate([[loss, len(y)], X.T @ (p - y)])
+            if mean is not None:
+                X -= mean
+            z = X @ coef + constant
+            e = np.exp(-np.abs(z))
+            loss = np.sum(np.maximum(z, 0) + np.log1p(e) - y * z)
+            miss = np.where(z > 0, 1.0, e) / (1.0 + e) - y
+            return np.concatenate([[loss, len(y)], (miss @ X) * scale, [miss.sum()] if append_ones else []])
 
         return kernel
 

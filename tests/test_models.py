@@ -401,3 +401,14 @@ def test_unconverged_fit_raises(spark):
     blocks = blk.to_blocks(spark.createDataFrame(rows, "features array<double>, label double"))
     with pytest.raises(RuntimeError, match="not converged"):
         logistic.newton_fit(blocks, 1, [ModelSpec()], max_iter=1)
+
+
+def test_blocks_store_narrow_numbers_exactly(spark):
+    rows = [([1.0, 300.0], 1.0), ([2.0, -7.0], 0.0)], [([0.1, 1e300], 1.0)], [([0.5, float("nan")], 0.0)], [([1e6, 0.25], 0.0)]
+    for some, bytes_each in zip(rows, (2, 8, 8, 4)):
+        blocks = blk.to_blocks(spark.createDataFrame(some, "features array<double>, label double").coalesce(1))
+        stored = blocks.collect()
+        assert sum(len(r["x"]) for r in stored) == bytes_each * 2 * len(some)
+        got = [x for r in stored for x in blk.unpack(r)[0].tolist()]
+        np.testing.assert_array_equal(got, [x for x, _ in some])
+        blk.release(blocks)
