@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -159,6 +159,30 @@ def block_sum(blocks: DataFrame, kernel: Kernel, width: int) -> np.ndarray:
     return np.sum([np.frombuffer(r["v"], dtype=np.float64) for r in rows], axis=0) if rows else np.zeros(width)
 
 
+def as_rdd(blocks: DataFrame) -> RDD:
+    """The blocks as a cached RDD for ``rdd_sum``; unpersist it when done.
+
+    A pass over it needs no query plan and no Arrow conversion, which pays off over
+    hundreds of passes.
+    """
+    return blocks.select("n", "d", "x", "y", "fold", "w").rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def rdd_sum(rows: RDD, kernel: Kernel, width: int) -> np.ndarray:
+    """Same as ``block_sum`` over the RDD that ``as_rdd`` returns."""
+
+    def run(part):
+        acc = np.zeros(width)
+        for row in part:
+            acc += kernel(*unpack(row))
+        yield acc
+
+    partials = rows.mapPartitions(run)
+    if rows.getNumPartitions() > _COLLECT_PARTIALS_UP_TO:
+        return partials.treeReduce(np.add)
+    return np.sum(partials.collect(), axis=0) if rows.getNumPartitions() else np.zeros(width)
+
+
 def _add_partials(width: int):
     def add(batches):
         acc = np.zeros(width)

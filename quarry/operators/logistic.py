@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import log_loss, sigmoid
-from quarry.operators.blocks import block_sum
+from quarry.operators.blocks import as_rdd, block_sum, rdd_sum
 
 
 @dataclass
@@ -237,16 +237,20 @@ def fixed_step_descent(
     theta = np.zeros(d) if start is None else np.asarray(start, dtype=float).copy()
     losses: list[float] = []
     n = 0
-    for t in range(steps + 1):
-        sums = block_sum(blocks, make(theta), d + 2)
-        n = int(round(sums[1]))
-        if n == 0:
-            raise ValueError("no rows to descend on")
-        if t > 0:
-            losses.append(float(sums[0] / n))
-            if tol is not None and len(losses) > 1 and abs(losses[-2] - losses[-1]) < tol:
+    rows = as_rdd(blocks)
+    try:
+        for t in range(steps + 1):
+            sums = rdd_sum(rows, make(theta), d + 2)
+            n = int(round(sums[1]))
+            if n == 0:
+                raise ValueError("no rows to descend on")
+            if t > 0:
+                losses.append(float(sums[0] / n))
+                if tol is not None and len(losses) > 1 and abs(losses[-2] - losses[-1]) < tol:
+                    break
+            if t == steps:
                 break
-        if t == steps:
-            break
-        theta = theta - (learning_rate / n) * (sums[2:] + l2 * theta)
+            theta = theta - (learning_rate / n) * (sums[2:] + l2 * theta)
+    finally:
+        rows.unpersist()
     return theta, losses, n
