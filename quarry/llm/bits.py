@@ -17,12 +17,15 @@ _MASK = np.uint64((1 << BITS) - 1)
 
 
 def _tables(batches):
-    seen = np.zeros(1 << BITS, bool)
+    seen = np.zeros(1 << (BITS - 3), np.uint8)
     for batch in batches:
-        hashes = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-        seen[(hashes & _MASK).astype(np.int64)] = True
+        at = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64) & int(_MASK)
+        byte, bit = at >> 3, at & 7
+        # one bit at a time, since a byte named twice in an assignment keeps one value
+        for i in range(8):
+            seen[byte[bit == i]] |= np.uint8(128 >> i)
     if seen.any():
-        yield pa.RecordBatch.from_pydict({"bits": [np.packbits(seen).tobytes()]})
+        yield pa.RecordBatch.from_pydict({"bits": [seen.tobytes()]})
 
 
 def _join_tables(batches):

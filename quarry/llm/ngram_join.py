@@ -47,6 +47,9 @@ SHINGLE = 5
 SAMPLE = 10_000
 COMMON = 0.003
 
+#: Bytes of text that are hashed at a time. Every shingle gives several keys, each with its own working arrays.
+TEXT_BYTES = 400_000
+
 #: Bits of a key. Equal keys of different segments only cost a comparison.
 KEY_BITS = 48
 #: Documents from which on a key counts as frequent.
@@ -82,7 +85,7 @@ def _sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
 
 
 def _profile(batches):
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=TEXT_BYTES):
         sets = shingle_sets(batch.column("text"))
         prints = [_sums(x, sets.rows).view(np.int64) for x in (sets.hashes, mix(sets.hashes))]
         yield pa.RecordBatch.from_arrays(
@@ -160,7 +163,7 @@ def _emit_keys(shared=None, frequent=None):
         cost = None
         if shared is not None:
             cost = lambda key: may_contain(shared.value, key).astype(np.int8) + may_contain(frequent.value, key)
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=TEXT_BYTES):
             sets = shingle_sets(batch.column("text"))
             prints = zip(sets.counts.tolist(), _sums(mix(sets.hashes), sets.rows).tolist())
             fresh = np.zeros(len(batch), bool)
@@ -181,7 +184,7 @@ def _emit_sets(wanted):
     """Shingle sets of the wanted documents, and how many shingles lie in each part of the hash range."""
 
     def emit(batches):
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=TEXT_BYTES):
             there = pa.array(may_contain(wanted.value, batch.column("mark").to_numpy().view(np.uint64)))
             batch = batch.filter(there)
             if len(batch):
@@ -246,7 +249,7 @@ def _rarest(common):
 
 
 def _all_shingles(batches):
-    for batch in blocks(batches):
+    for batch in blocks(batches, size=TEXT_BYTES):
         yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("text")).hashes.view(np.int64))], ["shingle"])
 
 

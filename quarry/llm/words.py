@@ -69,8 +69,8 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), self.counts)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts have about ``BLOCK_BYTES`` at most."""
+def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``size`` bytes at most."""
     for batch in batches:
         text = batch.column(column)
         if not len(text):
@@ -79,7 +79,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         begin = 0
         while begin < len(text):
             used = ends[begin - 1] if begin else 0
-            end = max(begin + 1, int(np.searchsorted(ends, used + BLOCK_BYTES, "right")))
+            end = max(begin + 1, int(np.searchsorted(ends, used + size, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
 

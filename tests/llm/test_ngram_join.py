@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm import ngram_join
+from quarry.llm import bits, ngram_join
 
 
 def shingles(text):
@@ -108,3 +108,25 @@ def test_many_versions_of_one_text(spark):
 
 def test_empty_table(spark):
     assert ngram_join.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_tasks_need_little_memory():
+    import tracemalloc
+
+    rng = np.random.default_rng(4)
+    words = [" ".join(f"w{x}" for x in rng.integers(0, 10**6, 300)) for _ in range(2000)]
+    texts = pa.RecordBatch.from_pydict({"id": pa.array(range(len(words))), "text": pa.array(words)})
+    hashes = pa.RecordBatch.from_pydict({"hash": pa.array([-1, 0, 0, 9, 12, 1 << 40], pa.int64())})
+    tracemalloc.start()
+    try:
+        (table,) = bits._tables(iter([hashes]))
+        table_peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.reset_peak()
+        n_keys = sum(len(batch) for batch in ngram_join._emit_keys()(iter([texts])))
+        keys_peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    table = np.frombuffer(table.column("bits")[0].as_py(), np.uint8)
+    assert np.flatnonzero(np.unpackbits(table)).tolist() == [0, 9, 12, (1 << bits.BITS) - 1]
+    assert n_keys > 0
+    assert table_peak < 30e6 and keys_peak < 60e6
