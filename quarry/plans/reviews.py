@@ -295,20 +295,18 @@ def review_themes_job(
     words = [r["word"] for r in vocab]
     if not words:
         return spark.createDataFrame([], f"review_id {docs.schema['review_id'].dataType.simpleString()}, theme int, distance double")
-    once = docs.dropDuplicates(["review_id"])
+    # texts take far less room in the shuffle than their tokens
+    once = _reviews(spark, data_dir).select("review_id", "Review").dropDuplicates(["review_id"])
+    once = once.select("review_id", space_tokens(normalize_text("Review")).alias("tokens"))
     weights = tfidf.vocabulary_features(once, "tokens", words, [float(r["idf"]) for r in vocab], ["review_id"], "weights")
     weights = weights.withColumn("length", F.sqrt(F.aggregate("weights", F.lit(0.0), lambda s, w: s + w * w)))
-    vectors = weights.where("length > 0").select(
-        "review_id", array_to_vector(F.transform("weights", lambda w: w / F.col("length"))).alias("features")
-    )
-    vectors = materialize(vectors)
+    unit = array_to_vector(F.transform("weights", lambda w: w / F.col("length")))
+    vectors = materialize(weights.select("review_id", F.when(F.col("length") > 0, unit).alias("features")))
+    vectors = vectors.where("features is not null")
     if vectors.isEmpty():
         return vectors.select("review_id", F.lit(0).alias("theme"), F.lit(0.0).alias("distance"))
-    cached = vectors.persist()
-    try:
-        runs = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="theme").fit(cached) for seed in range(tries)]
-    finally:
-        cached.unpersist()
+    # k-means keeps the vectors in memory itself, unless its input is cached already
+    runs = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-6, predictionCol="theme").fit(vectors) for seed in range(tries)]
     model = min(runs, key=lambda m: m.summary.trainingCost)
     themed = materialize(model.transform(vectors))
     centres = themed.groupBy("theme").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))

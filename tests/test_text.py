@@ -115,3 +115,10 @@ def test_review_matrix_equals_pivot_of_long_form(spark, sf001):
     wide = wide.reindex(columns=m.columns).fillna(0.0).reindex(m.index)
     assert m.shape[1] == 100 and len(m) == long["review_id"].nunique()
     assert float((m - wide).abs().max().max()) < 1e-12
+
+
+def test_vocabulary_features_need_no_shuffle(spark):
+    docs = spark.createDataFrame([(1, ["a", "b", "a", "x"]), (1, []), (2, None), (3, ["x"])], "id long, tokens array<string>")
+    feats = tfidf.vocabulary_features(docs, "tokens", ["a", "b"], [2.0, 3.0], ["id"])
+    assert "Exchange" not in feats._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["id"], r["features"]) for r in feats.collect()) == [(1, [0.0, 0.0]), (1, [1.0, 0.75]), (2, [0.0, 0.0]), (3, [0.0, 0.0])]
