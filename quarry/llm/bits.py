@@ -10,7 +10,8 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 BITS = 26
 _MASK = np.uint64((1 << BITS) - 1)
@@ -50,3 +51,22 @@ def bit_table(hashes: DataFrame) -> Broadcast:
 def may_contain(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     at = hashes & _MASK
     return (table[(at >> np.uint64(3)).astype(np.int64)] >> (7 - (at & np.uint64(7))).astype(np.uint8)) & 1 > 0
+
+
+def maybe_in(table: Broadcast, key: Column) -> Column:
+    """Whether the table may contain the bigint ``key``."""
+
+    @F.arrow_udf("boolean")
+    def found(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_contain(table.value, hashes.to_numpy(zero_copy_only=False).view(np.uint64)))
+
+    return found(key)
+
+
+def split_rows(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose bigint ``key`` may be in the one column of ``keys``, and all others.
+
+    Only the first part needs a join with ``keys``, so wide rows that have no match are not shuffled.
+    """
+    there = maybe_in(bit_table(keys), key)
+    return rows.where(there), rows.where(~there)

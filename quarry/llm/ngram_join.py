@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.bits import bit_table, may_contain
+from quarry.llm.bits import bit_table, may_contain, split_rows
 from quarry.llm.components import components, merge_components
 from quarry.llm.words import Words, blocks, hash_words, mix, ngrams
 from quarry.session import materialize
@@ -56,6 +56,8 @@ KEY_BITS = 48
 FREQUENT = 8
 #: Documents of a key that may meet in pairs; those of larger keys meet by rare shingles.
 FEW = 8
+#: Keys that a task sorts at a time, and about as many as are counted together.
+SORTED_KEYS = 500_000
 #: Parts of the hash range whose shingle counts tell most unlike sets apart.
 PARTS = 256
 
@@ -180,6 +182,44 @@ def _emit_keys(shared=None, frequent=None):
     return emit
 
 
+def _key_lists(ranges: int):
+    """The keys of all texts as sorted lists, one for each of equal ranges of keys and some texts.
+
+    Nearly all keys are in one text only, so rows of their own would cost far more than they hold.
+    A list has a key ``FREQUENT`` times at most.
+    """
+
+    def pack(keys: list[np.ndarray]) -> pa.RecordBatch:
+        key, times = np.unique(np.concatenate(keys), return_counts=True)
+        key = np.repeat(key, np.minimum(times, FREQUENT))
+        part = (key >> (KEY_BITS - 32)) * ranges >> 32
+        start = np.flatnonzero(np.diff(part, prepend=-1))
+        data = key.astype("<i8").tobytes()
+        cuts = (np.append(start, len(key)) * 8).tolist()
+        lists = pa.array([data[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(part[start]), lists], ["part", "keys"])
+
+    def emit(batches):
+        some, n = [], 0
+        for batch in _emit_keys()(batches):
+            some.append(batch.column("key").to_numpy())
+            n += len(batch)
+            if n >= SORTED_KEYS:
+                yield pack(some)
+                some, n = [], 0
+        if n:
+            yield pack(some)
+
+    return emit
+
+
+def _shared_keys(lists: pa.Table) -> pa.Table:
+    """The keys that the lists of a range have more than once, with their number."""
+    keys = np.concatenate([np.frombuffer(x.as_buffer(), "<i8") for x in lists.column("keys")])
+    key, times = np.unique(keys, return_counts=True)
+    return pa.table({"key": key[times > 1], "count": times[times > 1]})
+
+
 def _emit_sets(wanted):
     """Shingle sets of the wanted documents, and how many shingles lie in each part of the hash range."""
 
@@ -298,10 +338,11 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = filled.join(copies, same).where("id <> b").select(F.col("id").alias("a"), "b")
 
     known = texts.where("id is not null")
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(known, profile.count()))
+    n_texts, n_shingles = profile.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(known, n_texts))
+    lists = known.mapInArrow(_key_lists(1 + n_shingles // SORTED_KEYS), "part bigint, keys binary")
+    keys = materialize(lists.groupBy("part").applyInArrow(_shared_keys, "key bigint, count bigint"))
     schema = f"key bigint, id {id_type}"
-    keys = known.mapInArrow(_emit_keys(), schema).groupBy("key").count()
-    keys = materialize(keys.where("count > 1"))
     tables = bit_table(keys.select("key")), bit_table(keys.where(F.col("count") >= FREQUENT).select("key"))
     dealt = materialize(known.mapInArrow(_emit_keys(*tables), schema))
     least, most = F.min("id").alias("low"), F.max("id").alias("high")
@@ -369,11 +410,12 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ids = materialize(ids)
     gone = ids.where("key <> first").select("key")
     repeated = ids.where("key = first and rows > 1").select("key")
-    rest = docs.join(gone, docs[id_col] == gone["key"], "left_anti")
+    some, rest = split_rows(docs, F.xxhash64(id_col), gone.union(repeated).select(F.xxhash64("key")))
+    some = some.join(gone, some[id_col] == gone["key"], "left_anti")
     if repeated.isEmpty():
-        return rest
-    once = rest.join(repeated, docs[id_col] == repeated["key"], "left_anti")
-    several = rest.join(repeated, docs[id_col] == repeated["key"], "left_semi")
+        return rest.unionByName(some)
+    once = rest.unionByName(some.join(repeated, some[id_col] == repeated["key"], "left_anti"))
+    several = some.join(repeated, some[id_col] == repeated["key"], "left_semi")
     row = F.min_by(F.struct(*docs.columns), F.coalesce(F.col(text_col), F.lit("")))
     return once.unionByName(several.groupBy(id_col).agg(row.alias("row")).select("row.*"))
 

@@ -130,3 +130,19 @@ def test_tasks_need_little_memory():
     assert np.flatnonzero(np.unpackbits(table)).tolist() == [0, 9, 12, (1 << bits.BITS) - 1]
     assert n_keys > 0
     assert table_peak < 30e6 and keys_peak < 60e6
+
+
+def test_keys_are_counted_in_few_rows():
+    texts = corpus(3) * 2
+    half = len(texts) // 2 + 9
+    parts = [pa.RecordBatch.from_pydict({"id": range(len(t)), "text": t}) for t in (texts[:half], texts[half:])]
+    keys = [np.concatenate([b.column("key").to_numpy() for b in ngram_join._emit_keys()(iter([p]))]) for p in parts]
+    key, times = np.unique(np.concatenate(keys), return_counts=True)
+    expected = dict(zip(key[times > 1].tolist(), (times[times > 1] >= ngram_join.FREQUENT).tolist()))
+    lists = pa.Table.from_batches([b for p in parts for b in ngram_join._key_lists(7)(iter([p]))])
+    assert len(lists) == 14 and len(key) > 5_000
+    found = {}
+    for part in range(7):
+        table = ngram_join._shared_keys(lists.filter(pa.compute.equal(lists.column("part"), part)))
+        found |= dict(zip(table.column("key").to_pylist(), [n >= ngram_join.FREQUENT for n in table.column("count").to_pylist()]))
+    assert found == expected
