@@ -23,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 from pyspark.sql.window import Window
 
-from quarry.llm.bits import bit_table, may_contain
+from quarry.llm.bits import bit_table, may_contain, maybe_in, split_rows
 from quarry.llm.words import LETTERS, blocks, hash_words, ragged
 from quarry.session import materialize
 
 WINDOW = 13
 ANCHORS = 3
 NEAR_WORDS = 4
+#: Bytes of text that are hashed at a time; the working arrays take many times as much.
+TEXT_BYTES = 400_000
 
 
 def _item_words(batches):
@@ -41,7 +43,7 @@ def _item_words(batches):
 
 def _count_words(known):
     def count(batches):
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=TEXT_BYTES):
             hashes = hash_words(batch.column("text"), LETTERS).hashes
             terms, times = np.unique(hashes[may_contain(known.value, hashes)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(times)], ["term", "n"])
@@ -51,7 +53,7 @@ def _count_words(known):
 
 def _postings(known):
     def index(batches):
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=TEXT_BYTES):
             words = hash_words(batch.column("text"), LETTERS)
             at = np.flatnonzero(may_contain(known.value, words.hashes))
             row = np.searchsorted(words.rows, at, "right") - 1
@@ -90,11 +92,19 @@ def anchors(texts: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFra
     )
 
 
-def _verify(columns: list[str], text_col: str, window: int):
-    """Compare proposed places with the text; count the words inside matching windows."""
+def _verify(columns: list[str], text_col: str, window: int, joins):
+    """Compare proposed places with the text; count the words inside matching windows.
+
+    Rows whose mark ``_alone`` is in the table ``joins`` come a second time with their places, and are left out.
+    """
 
     def verify(batches):
-        for batch in blocks(batches, text_col):
+        for batch in blocks(batches, text_col, TEXT_BYTES):
+            alone = batch.column("_alone")
+            again = may_contain(joins.value, pa.compute.fill_null(alone, 0).to_numpy().view(np.uint64))
+            batch = batch.filter(pa.compute.or_(alone.is_null(), pa.array(~again)))
+            if not len(batch):
+                continue
             words = hash_words(batch.column(text_col), LETTERS)
             places = batch.column("_places")
             per_row = pa.compute.fill_null(pa.compute.list_value_length(places), 0).to_numpy(zero_copy_only=False)
@@ -157,13 +167,12 @@ def find_benchmark_passages(
     postings = texts.mapInArrow(_postings(known), "term bigint, id bigint, position bigint")
     begin = F.col("position") - F.col("place")
     meets = postings.join(marks, "term").select("id", "item", begin.alias("begin"), "place", "enough")
-    agree = F.count_distinct("place") >= F.first("enough")
     cell = F.floor(F.col("begin") / NEAR_WORDS)
     close = (
         meets.withColumn("cell", F.explode(F.array(cell, cell + 1)))
         .groupBy("id", "item", "cell")
-        .agg(agree.alias("agree"), F.collect_set(F.struct("begin", "place")).alias("meets"), F.first("enough").alias("enough"))
-        .where("agree")
+        .agg(F.collect_set(F.struct("begin", "place")).alias("meets"), F.first("enough").alias("enough"))
+        .where(F.size(F.array_distinct("meets.place")) >= F.col("enough"))
     )
     begins = F.array_distinct(F.transform("meets", lambda m: m["begin"]))
     exact = F.filter(begins, lambda b: F.size(F.filter("meets", lambda m: m["begin"] == b)) >= F.col("enough"))
@@ -174,16 +183,19 @@ def find_benchmark_passages(
         .groupBy(F.col("id").alias("_id"))
         .agg(F.flatten(F.collect_list(places)).alias("_places"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("_near"))
     )
-    # written first, so that Spark sees its size and moves no texts where it is small
     found = materialize(found)
-    joined = docs.join(found, key == found["_id"], "left").drop(found["_id"])
+    # Most documents have no such place, so their texts stay where they are. The others
+    # are written first, so that no task runs two Python workers.
+    joins = bit_table(found.select("_id"))
+    some = materialize(docs.where(maybe_in(joins, key))).join(found, key == found["_id"], "left").drop("_id")
+    joined = some.unionByName(docs.withColumn("_alone", key), allowMissingColumns=True)
     passed = [*docs.columns, "_near"]
     schema = joined.select(*passed).schema
     schema.add("n_words", LongType()).add("n_hit", LongType())
     schema.add("_matched", ArrayType(ArrayType(StringType())))
     none = F.array().cast("array<string>")
     matched = F.flatten("_matched")
-    return joined.mapInArrow(_verify(passed, text_col, window), schema).select(
+    return joined.mapInArrow(_verify(passed, text_col, window, joins), schema).select(
         *docs.columns, "n_words", "n_hit",
         F.sort_array(F.array_distinct(matched)).alias("items"),
         F.sort_array(F.array_except(F.coalesce("_near", none), matched)).alias("near_items"),
@@ -202,8 +214,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """``docs`` without the documents that benchmark windows cover too far; all columns stay as they are."""
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = find_benchmark_passages(texts, benchmark, "id", "text").where(contaminated())
-    gone = materialize(found.select(F.xxhash64("id", F.coalesce("text", F.lit(""))).alias("mark")).distinct())
-    return docs.join(gone, F.xxhash64(docs[id_col], F.coalesce(docs[text_col], F.lit(""))) == gone["mark"], "left_anti")
+    mark = lambda i, t: F.xxhash64(i, F.coalesce(t, F.lit("")))
+    gone = materialize(found.select(mark("id", F.col("text")).alias("mark")).distinct())
+    some, rest = split_rows(docs, mark(id_col, F.col(text_col)), gone)
+    return rest.unionByName(some.join(gone, mark(some[id_col], some[text_col]) == gone["mark"], "left_anti"))
 
 
 def document_contamination(spark, data_dir: str) -> DataFrame:

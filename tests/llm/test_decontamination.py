@@ -7,8 +7,10 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import decontamination
+from quarry.llm.bits import split_rows
 from quarry.llm.words import LETTERS, NOT_SPACE, hash_words, ngrams
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
@@ -94,3 +96,21 @@ def test_empty_tables(spark, empty):
     benchmark = spark.createDataFrame([] if empty == "benchmark" else [(1, "a b")], "item_id long, text string")
     rows = decontamination.find_benchmark_passages(docs, benchmark).collect()
     assert [tuple(r) for r in rows] == ([] if empty == "docs" else [(1, "a b", 2, 0, [], [])])
+
+
+def test_texts_without_matches_are_not_shuffled(spark):
+    """Also where the matches are too many for a broadcast."""
+    phrase = " ".join(f"p{i}" for i in range(13))
+    docs = spark.createDataFrame([(i, phrase if i < 5 else f"text {i}") for i in range(400)], "doc_id long, text string").repartition(4)
+    items = spark.createDataFrame([(1, phrase)], "item_id long, text string")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        some, rest = split_rows(docs, F.xxhash64("doc_id"), docs.where("doc_id < 5").select(F.xxhash64("doc_id")))
+        assert some.count() == 5 and rest.count() == 395
+        found = decontamination.find_benchmark_passages(docs, items)
+        assert found.where("n_hit = 13").count() == 5 and found.count() == 400
+        assert decontamination.drop_contaminated(docs, items).count() == 395
+    finally:
+        spark.conf.set(key, before)
