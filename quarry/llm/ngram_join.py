@@ -22,8 +22,8 @@ Documents that share a key are compared exactly: each first with the least docum
 that it shares a key with. Where this leaves the documents of a key in different
 components, they are compared with its least and greatest document. Those of keys
 that are still apart are compared in pairs where a key has few documents. Elsewhere they
-meet once more by their rarest shingles, so that documents which only share a common
-passage do not become pairs.
+meet once more by their rarest shingles, by exact counts, so that documents which only
+share a passage do not become pairs.
 
 NULL and empty texts have no shingles and link with nothing; a text of fewer than
 five words is one shingle. Repeated rows and copies link. A row with a NULL id is
@@ -34,7 +34,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.bits import bit_table, may_contain, split_rows
@@ -43,10 +43,6 @@ from quarry.llm.words import Words, blocks, hash_words, mix, ngrams
 from quarry.session import materialize
 
 SHINGLE = 5
-#: Documents in the sample that finds common shingles, and the share that makes one common.
-SAMPLE = 10_000
-COMMON = 0.003
-
 #: Bytes of text that are hashed at a time. Every shingle gives several keys, each with its own working arrays.
 TEXT_BYTES = 400_000
 
@@ -267,41 +263,24 @@ def _similar(batches):
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _rarest(common):
-    """The shingles of each set of which a linked set has at least one among its own.
-
-    In an order that all sets share, common ones last, linked sets meet before either
-    has fewer shingles left than they must have in common. ``rest`` is what is left.
-    """
-
-    def emit(batches):
-        for batch in blocks(batches, "shingles"):
-            for doc_id, data in zip(batch.column("id"), batch.column("shingles").to_pylist()):
-                h = np.frombuffer(data, "<u8")
-                n = len(h)
-                h = h[np.argsort(np.isin(h, often), kind="stable")][: n - (3 * n + 3) // 4 + 1]
-                rest = n - np.arange(len(h))
-                columns = [pa.array([doc_id.as_py()] * len(h), doc_id.type), h.view(np.int64), np.full(len(h), n), rest]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "shingle", "n", "rest"])
-
-    often = common.value
-    return emit
-
-
-def _all_shingles(batches):
-    for batch in blocks(batches, size=TEXT_BYTES):
-        yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(batch.column("text")).hashes.view(np.int64))], ["shingle"])
+def _list_shingles(batches):
+    """One row for each shingle of each set, with the set's other columns."""
+    for batch in blocks(batches, "shingles", TEXT_BYTES):
+        sets = batch.column("shingles").to_pylist()
+        row = np.repeat(np.arange(len(sets)), [len(x) // 8 for x in sets])
+        others = batch.drop_columns("shingles").take(pa.array(row))
+        yield others.append_column("shingle", pa.array(np.frombuffer(b"".join(sets), "<i8")))
 
 
-def common_shingles(texts: DataFrame, n_texts: int) -> np.ndarray:
-    """Sorted shingles of at least ``COMMON`` of a sample of about ``SAMPLE`` texts.
+def _rarest(shingles: DataFrame) -> DataFrame:
+    """The shingles of each set of which a linked set has at least one among its own.
 
-    They steer the choice of keys only; no result depends on the sample.
+    ``shingles`` are those that other components have too, with their number of ``rows``. In the
+    order of this number, linked sets meet before either has fewer shingles left than they must
+    have in common. ``rest`` is what is left. A set with too few shared shingles has none here.
     """
-    sample = texts.select("text").sample(min(1.0, SAMPLE / max(n_texts, 1)), seed=1)
-    counts = sample.mapInArrow(_all_shingles, "shingle bigint").groupBy("shingle").count()
-    found = counts.where(F.col("count") >= max(COMMON * min(n_texts, SAMPLE), 8)).orderBy(F.desc("count")).limit(500_000)
-    return np.sort(found.select("shingle").toArrow().column(0).to_numpy().view(np.uint64))
+    from_last = Window.partitionBy("id", "of").orderBy(F.desc("rows"), F.desc("shingle"))
+    return shingles.withColumn("rest", F.dense_rank().over(from_last)).where("4 * rest >= 3 * n")
 
 
 def _verify(sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -338,8 +317,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = filled.join(copies, same).where("id <> b").select(F.col("id").alias("a"), "b")
 
     known = texts.where("id is not null")
-    n_texts, n_shingles = profile.agg(F.count("*"), F.coalesce(F.sum("n_shingles"), F.lit(0))).first()
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(known, n_texts))
+    n_shingles = profile.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
     lists = known.mapInArrow(_key_lists(1 + n_shingles // SORTED_KEYS), "part bigint, keys binary")
     keys = materialize(lists.groupBy("part").applyInArrow(_shared_keys, "key bigint, count bigint"))
     schema = f"key bigint, id {id_type}"
@@ -365,9 +343,14 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def apart(rows: DataFrame, by: str) -> DataFrame:
         """The rows of groups whose documents are in different components, each with the least of these."""
+        first, last = F.min("component").alias("first"), F.max("component").alias("last")
+        groups = rows.groupBy(by).agg(first, last, F.count("*").alias("rows")).where("first <> last")
+        return rows.join(groups.select(by, "first", "rows"), by)
+
+    def members_apart(rows: DataFrame) -> DataFrame:
+        """The documents of keys that are still in different components, with these and their sizes."""
         rows = rows.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        groups = rows.groupBy(by).agg(F.min("component").alias("first"), F.max("component").alias("last"))
-        return materialize(rows.join(groups.where("first <> last").select(by, "first"), by).join(sizes, "id"))
+        return materialize(apart(rows, "key").join(sizes, "id"))
 
     def across(one: DataFrame, rows: DataFrame, by: str, test: str = "true") -> DataFrame:
         """Pairs of a group's documents that are in different components and near in size."""
@@ -380,19 +363,21 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id")
         )
 
-    split = apart(members, "key")
+    split = members_apart(members)
     if split.isEmpty():
         return result()
     ends = compare(across(split.where("id = low or id = high"), split, "key"), tried)
     found = merge_components(found, _verify(sets, ends))
-    split = apart(split.select("key", "id", "docs"), "key")
+    split = members_apart(split.select("key", "id", "docs"))
     if split.isEmpty():
         return result()
     few = split.where(F.col("docs") <= FEW)
-    many = split.where(F.col("docs") > FEW).select("id").distinct()
-    schema = f"id {id_type}, shingle bigint, n bigint, rest bigint"
-    rarest = sets.join(many, "id", "left_semi").select("id", "shingles").mapInArrow(_rarest(common), schema)
-    rarest = apart(materialize(rarest), "shingle")
+    many = split.where(F.col("docs") > FEW).select("id", "component", "least", "most").distinct()
+    size = (F.octet_length("shingles") / 8).cast("bigint").alias("n")
+    # the hash tells sets with the same id apart
+    many = many.join(sets, "id").select(*many.columns, F.xxhash64("shingles").alias("of"), size, "shingles")
+    schema = many.select(*many.columns[:-1], F.lit(0).cast("bigint").alias("shingle")).schema
+    rarest = materialize(_rarest(apart(materialize(many.mapInArrow(_list_shingles, schema)), "shingle")))
     enough = "7 * least(rest, rest_b) >= 3 * (n + n_b) and (component_b = first or id < id_b)"
     pairs = across(few, few, "key", "id < id_b").union(across(rarest.where("component <> first"), rarest, "shingle", enough))
     found = merge_components(found, _verify(sets, compare(pairs, tried.unionByName(ends))))

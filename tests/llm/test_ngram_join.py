@@ -106,6 +106,27 @@ def test_many_versions_of_one_text(spark):
     assert sorted([tuple(r) for r in ngram_join.link_documents(table).collect()], key=repr) == expected
 
 
+def test_only_nearly_equal_sets_meet_by_their_rarest_shingles(spark):
+    """Sets that share 60 of 100 shingles never meet, however many they are; linked ones always do."""
+    rng = random.Random(6)
+    apart = [{*range(60), *range(1000 * i, 1000 * i + 40)} for i in range(1, 41)]
+    base = range(100_000, 100_100)
+    near = [{x if rng.random() < 0.93 else rng.randrange(200_000, 10**6) for x in base} for _ in range(20)]
+    sets = apart + near
+    count = {x: sum(x in s for s in sets) for x in set().union(*sets)}
+    rows = [(i, 0, x, len(s), count[x]) for i, s in enumerate(sets) for x in s if count[x] > 1]
+    found = ngram_join._rarest(spark.createDataFrame(rows, "id long, of long, shingle long, n long, rows long")).collect()
+    kept = [{} for _ in sets]
+    for r in found:
+        kept[r["id"]][r["shingle"]] = r["rest"]
+    assert not any(kept[: len(apart)])
+    pairs = [(i, j) for i in range(len(sets)) for j in range(i) if linked(sets[i], sets[j])]
+    assert len(pairs) > 50
+    for i, j in pairs:
+        rest = max(min(kept[i][x], kept[j][x]) for x in kept[i].keys() & kept[j].keys())
+        assert 7 * rest >= 3 * (len(sets[i]) + len(sets[j]))
+
+
 def test_empty_table(spark):
     assert ngram_join.link_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
