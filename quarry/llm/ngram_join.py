@@ -44,7 +44,9 @@ from quarry.session import materialize
 
 SHINGLE = 5
 #: Bytes of text that are hashed at a time. Every shingle gives several keys, each with its own working arrays.
-TEXT_BYTES = 400_000
+TEXT_BYTES = 200_000
+#: Pairs that are compared by their counts at a time; each takes some 8 kB.
+PAIRS = 1000
 
 #: Bits of a key. Equal keys of different segments only cost a comparison.
 KEY_BITS = 48
@@ -240,8 +242,8 @@ def _emit_sets(wanted):
 def _may_link(batches):
     """Drop pairs whose counts alone differ by more than linked sets can."""
     for batch in batches:
-        for begin in range(0, len(batch), 10_000):
-            some = batch.slice(begin, 10_000)
+        for begin in range(0, len(batch), PAIRS):
+            some = batch.slice(begin, PAIRS)
             a, b = (
                 np.frombuffer(b"".join(some.column(c).to_pylist()), "<u2").reshape(-1, PARTS).astype(np.int64)
                 for c in ("set_a", "set_b")
@@ -253,7 +255,7 @@ def _may_link(batches):
 
 def _similar(batches):
     """The pairs whose sets overlap enough, counted exactly."""
-    for batch in batches:
+    for batch in blocks(batches, "set_a"):
         sets = [batch.column(c).to_pylist() for c in ("set_a", "set_b")]
         keep = []
         for a, b in zip(*(map(lambda x: np.frombuffer(x, "<u8"), side) for side in sets)):

@@ -28,6 +28,8 @@ LENGTH = 2048
 OPEN_WINDOWS = 64
 #: A window with fewer free tokens is padded, not topped up with a small piece.
 LEAST_PIECE = 16
+#: Bytes of text that are tokenized at a time. Workers keep much of the memory that this takes.
+TEXT_BYTES = 500_000
 #: Tasks whose open windows are merged together.
 MERGED_TASKS = 64
 END = 1
@@ -94,7 +96,7 @@ def _pack(path: str, keep_tokens: bool):
                     pieces.close(windows.pop(at))
                     free.pop(at)
 
-        for batch in blocks(batches):
+        for batch in blocks(batches, size=TEXT_BYTES):
             schema = schema or _schema(batch.schema.field("id").type)
             for doc_id, ids in zip(batch.column("id").to_pylist(), load(path).encode(batch.column("text"))):
                 put(doc_id, 0, np.append(ids, np.uint32(END)), len(ids) + 1)

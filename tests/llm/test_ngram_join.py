@@ -153,6 +153,24 @@ def test_tasks_need_little_memory():
     assert table_peak < 30e6 and keys_peak < 60e6
 
 
+def test_pairs_are_compared_in_little_memory():
+    import tracemalloc
+
+    counts = np.random.default_rng(5).integers(0, 3, (10_000, ngram_join.PARTS)).astype("<u2")
+    sides = [[c.tobytes() for c in x] for x in (counts, np.r_[counts[:5000], counts[:5000]])]
+    n = counts.sum(axis=1)
+    columns = {"a": range(10_000), "b": range(10_000), "n_a": n, "n_b": n, "set_a": sides[0], "set_b": sides[1]}
+    pairs = pa.RecordBatch.from_pydict(columns)
+    tracemalloc.start()
+    try:
+        near = [x for batch in ngram_join._may_link(iter([pairs])) for x in batch.column("a").to_pylist()]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert near == list(range(5000))
+    assert peak < 20e6
+
+
 def test_keys_are_counted_in_few_rows():
     texts = corpus(3) * 2
     half = len(texts) // 2 + 9
