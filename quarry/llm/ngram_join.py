@@ -39,12 +39,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bits import bit_table, may_contain, split_rows
 from quarry.llm.components import components, merge_components
+from quarry.llm.tokens import drop_tokenizers
 from quarry.llm.words import Words, blocks, hash_words, mix, ngrams
 from quarry.session import materialize
 
 SHINGLE = 5
 #: Bytes of text that are hashed at a time. Every shingle gives several keys, each with its own working arrays.
 TEXT_BYTES = 200_000
+#: Bytes of text after which a task gives free memory back.
+RELEASE_BYTES = 2_000_000
 #: Pairs that are compared by their counts at a time; each takes some 8 kB.
 PAIRS = 1000
 
@@ -84,8 +87,14 @@ def _sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total[rows[1:]] - total[rows[:-1]]
 
 
+def _texts(batches):
+    """The texts of a task in small blocks. Its worker may have tokenized before, and would keep that memory."""
+    drop_tokenizers()
+    return blocks(batches, size=TEXT_BYTES, release=RELEASE_BYTES)
+
+
 def _profile(batches):
-    for batch in blocks(batches, size=TEXT_BYTES):
+    for batch in _texts(batches):
         sets = shingle_sets(batch.column("text"))
         prints = [_sums(x, sets.rows).view(np.int64) for x in (sets.hashes, mix(sets.hashes))]
         yield pa.RecordBatch.from_arrays(
@@ -163,7 +172,7 @@ def _emit_keys(shared=None, frequent=None):
         cost = None
         if shared is not None:
             cost = lambda key: may_contain(shared.value, key).astype(np.int8) + may_contain(frequent.value, key)
-        for batch in blocks(batches, size=TEXT_BYTES):
+        for batch in _texts(batches):
             sets = shingle_sets(batch.column("text"))
             prints = zip(sets.counts.tolist(), _sums(mix(sets.hashes), sets.rows).tolist())
             fresh = np.zeros(len(batch), bool)
@@ -222,7 +231,7 @@ def _emit_sets(wanted):
     """Shingle sets of the wanted documents, and how many shingles lie in each part of the hash range."""
 
     def emit(batches):
-        for batch in blocks(batches, size=TEXT_BYTES):
+        for batch in _texts(batches):
             there = pa.array(may_contain(wanted.value, batch.column("mark").to_numpy().view(np.uint64)))
             batch = batch.filter(there)
             if len(batch):

@@ -20,6 +20,8 @@ from quarry.llm.words import NOT_SPACE, mix, power_tables, ragged
 WIDE_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Pieces kept per worker; all are dropped when there are more.
 KEPT = 1_500_000
+#: New pieces that are tokenized at a time; the model's own results take far more memory than their ids.
+LEARNED = 10_000
 #: Longer pieces are tokenized anew each time.
 LONG = 64
 #: Places of the worker's table of known pieces; a later piece takes the place of an earlier one.
@@ -80,10 +82,15 @@ class Tokenizer:
 
     def learn(self, pieces: list[str]) -> None:
         """Append the pieces' ids to those kept."""
-        found = self.model.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(pieces))
-        self.ids = np.concatenate([self.ids, np.array(found.ids, np.uint32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+        ids, sizes = [], []
+        for begin in range(0, len(pieces), LEARNED):
+            some = pieces[begin : begin + LEARNED]
+            found = self.model.encode(some, is_pretokenized=True, add_special_tokens=False)
+            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+            ids.append(np.array(found.ids, np.uint32))
+            del found
+        self.ids = np.concatenate([self.ids, *ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
 
     def encode(self, text: pa.Array) -> list[np.ndarray]:
         """Ids of each text of a string column; NULL counts as empty."""
@@ -116,6 +123,11 @@ def load(path: str) -> Tokenizer:
     return Tokenizer(path)
 
 
+def drop_tokenizers() -> None:
+    """Free the worker's tokenizers and the pieces they know, for a task that needs the memory and no tokens."""
+    load.cache_clear()
+
+
 def vocabulary_file(name: str, folder: str | None = None) -> str:
     """A file in ``folder``, by default the one that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

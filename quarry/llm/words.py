@@ -8,6 +8,7 @@ block of its own and is never cut.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -69,8 +70,26 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), self.counts)
 
 
-def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts have about ``size`` bytes at most."""
+def release_memory() -> None:
+    """Give memory that is free, but kept for later use, back to the system.
+
+    Workers live on between tasks, and several share a machine with Spark's own process.
+    """
+    pa.default_memory_pool().release_unused()
+    # only the GNU C library has and needs this
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
+def blocks(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES, release: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about ``size`` bytes at most.
+
+    Free memory is given back at the end, and after every ``release`` bytes of text if given.
+    """
+    passed = 0
     for batch in batches:
         text = batch.column(column)
         if not len(text):
@@ -82,6 +101,12 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
             end = max(begin + 1, int(np.searchsorted(ends, used + size, "right")))
             yield batch.slice(begin, end - begin)
             begin = end
+            passed += int(ends[end - 1] - used)
+            if release and passed >= release:
+                release_memory()
+                passed = 0
+    batch = text = None
+    release_memory()
 
 
 def find_words(text: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+import weakref
 
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm import bits, ngram_join
+from quarry.llm import bits, ngram_join, tokens
 
 
 def shingles(text):
@@ -185,3 +186,11 @@ def test_keys_are_counted_in_few_rows():
         table = ngram_join._shared_keys(lists.filter(pa.compute.equal(lists.column("part"), part)))
         found |= dict(zip(table.column("key").to_pylist(), [n >= ngram_join.FREQUENT for n in table.column("count").to_pylist()]))
     assert found == expected
+
+
+def test_workers_drop_tokenizers_that_they_no_longer_need():
+    known = weakref.ref(tokens.load(tokens.vocabulary_file("word_bpe_49k.json")))
+    assert known() is not None
+    texts = pa.RecordBatch.from_pydict({"id": [1, 2], "text": ["one two three", None]})
+    assert [b.column("n_shingles").to_pylist() for b in ngram_join._profile(iter([texts]))] == [[1, 0]]
+    assert known() is None

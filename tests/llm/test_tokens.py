@@ -7,11 +7,12 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm import packing, token_files
+from quarry.llm import packing, token_files, tokens
 from quarry.llm.tokens import vocabulary_file
 
 ODD = [
@@ -87,3 +88,13 @@ def test_code_lengths_are_limited_and_complete():
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert packing.pack_documents(empty, vocabulary_file("word_bpe_49k.json")).count() == 0
+
+
+def test_new_pieces_are_learned_in_several_parts(monkeypatch):
+    monkeypatch.setattr(tokens, "LEARNED", 7)
+    path = vocabulary_file("word_bpe_49k.json")
+    plain = Tokenizer.from_file(path)
+    plain.encode_special_tokens = True
+    texts = ODD + [" ".join(f"w{i * j}" for i in range(20)) for j in range(9)]
+    found = tokens.Tokenizer(path).encode(pa.array(texts))
+    assert [x.tolist() for x in found] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
